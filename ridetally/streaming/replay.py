@@ -1,0 +1,51 @@
+"""Running a streaming job over a stored table, as if its rows were arriving."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridetally.sources import storage
+from ridetally.sources.tables import parquet_writer
+from ridetally.streaming.job import StreamJob
+
+BATCHES = 3
+
+
+def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Stream the job's input table through it in about `batches` batches; return its result.
+
+    A table of enough files is streamed where it lies. One of fewer files is first cut into
+    deliveries, because Spark never splits a file between batches.
+    """
+    table = job.source.read(job.spark, data_dir).select(*job.schema.names)
+    n_files = len(table.inputFiles())
+    if n_files >= max(batches, 2):
+        job.catch_up(job.source.path(data_dir), math.ceil(n_files / batches))
+    else:
+        _deliver_in_parts(job, table, batches)
+    return job.result()
+
+
+def _deliver_in_parts(job: StreamJob, table: DataFrame, parts: int) -> None:
+    """Release one part after the other, stopping the job and resuming it in between."""
+    spark, folder = job.spark, f"{job.progress_dir}/deliveries"
+    if not storage.exists(spark, f"{folder}/_CUT"):
+        _cut(table, job.source.sequence, parts, folder)
+        storage.write_text(spark, f"{folder}/_CUT")
+    inbox = f"{folder}/released-*"
+    if storage.find(spark, inbox):
+        job.catch_up(inbox)
+    for waiting in sorted(storage.find(spark, f"{folder}/part=*")):
+        storage.move(spark, waiting, f"{folder}/released-{waiting.rpartition('=')[2]}")
+        job.catch_up(inbox)
+
+
+def _cut(table: DataFrame, sequence: str, parts: int, folder: str) -> None:
+    first, last = table.agg(F.min(sequence), F.max(sequence)).first()
+    if first == last:
+        parquet_writer(table).parquet(f"{folder}/part=0")
+        return
+    bucket = F.least(F.width_bucket(sequence, F.lit(first), F.lit(last), parts), F.lit(parts))
+    numbered = table.withColumn("part", F.lpad(bucket.cast("string"), len(str(parts)), "0"))
+    parquet_writer(numbered).parquet(folder, partitionBy="part")
