@@ -11,6 +11,11 @@ from pathlib import Path
 _PACKAGE = Path(__file__).parent
 
 
+def defined_names() -> set[str]:
+    """The names of all statements. One named like a job states that job's result."""
+    return {path.stem for path in _PACKAGE.glob("*/sql/*.sql")}
+
+
 def sql_for(name: str) -> str:
     """The statement of that name, made self-contained."""
     parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in [*_uses(name), name])

@@ -45,8 +45,8 @@ CODE_RANGES = {
 
 def label(code: str, names: Mapping[int, str]) -> Column:
     """The name of a code; null if the code is null or has no name."""
-    lookup = F.create_map(*(F.lit(part) for entry in names.items() for part in entry))
-    return F.try_element_at(lookup, F.col(code))
+    entries = ", ".join(f"{value}, {name!r}" for value, name in names.items())
+    return F.expr(f"try_element_at(map({entries}), `{code}`)")
 
 
 def is_peak_hour(hr: str = "hr", hours: Sequence[int] = PEAK_HOURS) -> Column:
@@ -70,4 +70,4 @@ def has_null_code() -> Column:
 
 
 def _is_one_of(code: str, values: Sequence[int]) -> Column:
-    return F.coalesce(F.col(code).isin(*values), F.lit(False))
+    return F.expr(f"coalesce(`{code}` IN ({', '.join(map(str, values))}), false)")

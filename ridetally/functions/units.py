@@ -14,7 +14,7 @@ SCALES = {
 
 def nan_to_null(reading: str) -> Column:
     """A reading with NaN turned into null, so that aggregates and comparisons skip it."""
-    return F.nanvl(reading, F.lit(None))
+    return F.expr(f"nanvl(`{reading}`, NULL)")
 
 
 def physical(measure: str) -> Column:

@@ -38,9 +38,8 @@ def backtest(daily: DataFrame, horizon: int = 7, min_history: int = 14) -> DataF
     day_type = Window.partitionBy("station_id", F.weekday("date") >= 5)
     weekday = Window.partitionBy("station_id", F.weekday("date"))
     age, known = F.col("age"), F.col("known")
-    pattern = (F.zeroifnull(F.sum(known).over(day_type)) + PRIOR_DAYS * F.avg(known).over(station)) / (
-        F.count(known).over(day_type) + PRIOR_DAYS
-    )
+    alike = F.zeroifnull(F.sum(known).over(day_type)) + PRIOR_DAYS * F.avg(known).over(station)
+    pattern = alike / (F.count(known).over(day_type) + PRIOR_DAYS)
     weight = F.when(age >= 0, 0.5 ** (age / HALF_LIFE))
     level = F.try_divide(
         F.sum(weight * known).over(station), F.sum(weight * F.col("pattern")).over(station)

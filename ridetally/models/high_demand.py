@@ -78,7 +78,8 @@ def _with_margin(predictions: DataFrame) -> DataFrame:
     """Add the threshold's `size` and the prediction's `margin` over it, both as logarithms."""
     size = F.log1p(F.floor(HIGH * F.col("station_mean")))
     margin = F.log(F.col("predicted") + 0.5) - size
-    return predictions.withColumns({"margin": F.rint(margin * 20) / 20, "size": F.rint(size * 4) / 4})
+    in_steps = {"margin": F.rint(margin * 20) / 20, "size": F.rint(size * 4) / 4}
+    return predictions.withColumns(in_steps)
 
 
 def _features() -> list[Column]:
@@ -99,4 +100,5 @@ def _fit_odds(predictions: DataFrame) -> GeneralizedLinearRegressionModel:
     regression = GeneralizedLinearRegression(
         family="binomial", weightCol="rows", regParam=1e-4, tol=1e-3
     )
-    return regression.fit(observations.withColumn("features", array_to_vector(F.array(*_features()))))
+    features = array_to_vector(F.array(*_features()))
+    return regression.fit(observations.withColumn("features", features))

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.functions.codes import is_known
 from ridetally.models.evaluation import hold_out_latest, report_error
 from ridetally.operators.reshape import named
@@ -34,7 +34,7 @@ CONDITIONS = ("weathersit", *TYPICAL_READINGS)
 def hourly_demand_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train on each station's earlier days, store the model and predict the latest fifth with it."""
+    """Train on each station's earlier days, store the model and predict the latest fifth."""
     out_dir = out_dir or new_folder(spark, "hourly-model")
     with scratch_folder(spark, "examples") as scratch:
         examples = write_table(build_examples(load_hourly(spark, data_dir)), scratch)
@@ -167,7 +167,8 @@ def _fit_weather(examples: DataFrame) -> GeneralizedLinearRegressionModel:
     regression = GeneralizedLinearRegression(
         family="poisson", offsetCol="offset", regParam=1e-4, tol=1e-3
     )
-    return regression.fit(observations.withColumns({"features": features, "offset": F.log("usual")}))
+    inputs = {"features": features, "offset": F.log("usual")}
+    return regression.fit(observations.withColumns(inputs))
 
 
 def _fit_levels(examples: DataFrame, weather_factor: Column) -> DataFrame:

@@ -28,7 +28,8 @@ def smooth(daily: DataFrame, level_gain: float = 0.3, weekday_gain: float = 0.1)
         current, level, offsets = None, 0.0, []
         for batch in batches:
             expectations, levels = [], []
-            days = (batch[name].to_numpy().tolist() for name in ("station_id", "day", "total_rentals"))
+            columns = batch.select(["station_id", "day", "total_rentals"]).columns
+            days = (column.to_numpy().tolist() for column in columns)
             for station, day, rentals in zip(*days, strict=True):
                 if station == current:
                     expected = level + offsets[day]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.aggregates import total
 from ridetally.operators.dedup import keep_first
-from ridetally.operators.features import enrich
 from ridetally.operators.summaries import dated
 from ridetally.schemas import HOUR_KEY
 
@@ -30,11 +29,6 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return keep_first(corrections.where(names_an_hour()), HOUR_KEY, latest_first)
 
 
-def replacement_rows(latest: DataFrame) -> DataFrame:
-    """The hourly rows that the corrections bring, with derived columns computed afresh."""
-    return enrich(latest.where(~F.col("withdrawn")))
-
-
 def restated_days(hourly: DataFrame, latest: DataFrame) -> DataFrame:
     """The station days whose row count or total would change if `latest` were applied."""
     day = ["station_id", "dteday"]

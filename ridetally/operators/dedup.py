@@ -30,4 +30,4 @@ def first_reports(feed: DataFrame) -> DataFrame:
         if name not in (*HOUR_KEY, "row_no")
     ]
     firsts = feed.groupBy(*HOUR_KEY).agg(F.min("row_no").alias("row_no"), *picked)
-    return firsts.select(*feed.columns)
+    return firsts.selectExpr(*(f"`{name}`" for name in feed.columns))

@@ -31,7 +31,7 @@ def fit_least_squares(
     values = rows.select(*by, *(F.when(complete, F.col(n).cast("double")).alias(n) for n in names))
     moments = values.groupBy(*by).agg(
         F.count(target).alias("n"),
-        F.array(*map(F.avg, names)).alias("means"),
+        F.array(*(F.try_divide(F.sum(name), F.count(target)) for name in names)).alias("means"),
         _scatter_matrix(names, penalties or {}).alias("scatter"),
     )
 
@@ -56,7 +56,7 @@ def fit_least_squares(
 
 def _scatter_matrix(names: Sequence[str], penalties: Mapping[str, float]) -> Column:
     """The sums of centred products, row by row. A constant column gets an exact zero."""
-    n = F.count(names[0])
+    n = F.count(names[-1])
     cells = {}
     for name in names:
         variance = F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0)

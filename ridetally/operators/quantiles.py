@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.operators.ranking import with_running_total
+from ridetally.operators.reshape import as_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -44,8 +45,9 @@ def quantile(share: float) -> Column:
 
 def describe(rows: DataFrame, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per group and measure."""
-    values = rows.select(*by, *(F.col(name).cast("double") for name in measures)).unpivot(
-        list(by), list(measures), "measure", "value"
+    # Not `unpivot`: above it, Spark would count the values anew for each use instead of once.
+    values = rows.select(
+        *by, as_rows({"measure": name, "value": F.col(name).cast("double")} for name in measures)
     )
     group = [*by, "measure"]
     n, lowest, highest = F.max("n"), F.min("value"), F.max("value")

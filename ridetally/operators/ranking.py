@@ -2,11 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ridetally.operators.joins import join_nulls_equal
-
 Order = Sequence[Column | str]
 
 
@@ -46,23 +44,30 @@ def with_running_total(
     blocked = rows.withColumns({"_block": block, "_weight": weight})
     group = Window.partitionBy(*by)
 
-    def preceding(window) -> Column:
-        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return F.sum("_weight").over(so_far) - F.col("_weight")
+    def preceding(window: WindowSpec) -> Column:
+        return F.sum("_weight").over(_so_far(window)) - F.col("_weight")
 
-    offsets = (
+    # Each block is opened by an extra row that weighs as much as all earlier blocks together.
+    openers = (
         blocked.groupBy(*by, "_block")
         .agg(F.sum("_weight").alias("_weight"), *(F.sum(v).alias(k) for k, v in sums.items()))
-        .select(
-            *by,
-            "_block",
-            preceding(group.orderBy("_block")).alias("_offset"),
-            *(F.sum(name).over(group).alias(name) for name in sums),
+        .withColumns(
+            {
+                "_opens": F.lit(True),
+                "_weight": preceding(group.orderBy("_block")),
+                **{name: F.sum(name).over(group) for name in sums},
+            }
         )
     )
-    within_block = preceding(Window.partitionBy(*by, "_block").orderBy(*order))
+    in_block = Window.partitionBy(*by, "_block").orderBy(F.asc_nulls_last("_opens"), *order)
+    carried = {name: F.first(name).over(_so_far(in_block)) for name in sums}
     return (
-        join_nulls_equal(blocked, offsets, [*by, "_block"])
-        .withColumn("preceding", F.col("_offset") + within_block)
-        .drop("_block", "_weight", "_offset")
+        blocked.unionByName(openers, allowMissingColumns=True)
+        .withColumns({"preceding": preceding(in_block), **carried})
+        .where(F.isnull("_opens"))
+        .drop("_block", "_weight", "_opens")
     )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -30,11 +30,9 @@ def dated(hourly: DataFrame) -> DataFrame:
 
 def summarise_days(hourly: DataFrame) -> DataFrame:
     """The daily table: rentals, mean weather, prevailing weather and flags per station and day."""
-    key = ["station_id", "date"]
-    # A station's day has a row per hour at most, so one shuffle can serve both aggregations.
     return _summarise_with_weather(
-        dated(hourly).repartition(*key),
-        key,
+        dated(hourly),
+        ["station_id", "date"],
         partial=[F.count_if("is_peak_hour").alias("peak"), F.max("is_weekend").alias("weekend")],
         final=[F.sum("peak").alias("peak_hours_count"), F.max("weekend").alias("is_weekend")],
     )

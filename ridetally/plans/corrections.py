@@ -7,13 +7,8 @@ for corrections that trickle in out of order.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridetally.concurrency import run_together
-from ridetally.operators.corrections import (
-    latest_corrections,
-    replacement_rows,
-    restated_days,
-    unusable_corrections,
-)
+from ridetally.execution import run_together
+from ridetally.operators.corrections import latest_corrections, restated_days, unusable_corrections
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.schemas import HOUR_KEY
 from ridetally.sources.feed import load_hourly
@@ -68,12 +63,12 @@ def restate(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
 
 
 def merge_corrections(hourly: PartitionedTable, latest: DataFrame, months: set[int]) -> None:
-    """Apply one correction per hour, all of them dated within `months`."""
-    hourly.merge(months, latest.select(*HOUR_KEY), replacement_rows(latest))
+    """Apply one correction per hour, all dated within `months`. Derived columns follow."""
+    hourly.merge(months, latest.select(*HOUR_KEY), latest.where("NOT withdrawn"))
 
 
 def _settle(warehouse: Warehouse, corrections: DataFrame) -> tuple[DataFrame, set[int]]:
-    """Store the corrections that hold and those that are unusable; return the former's months too."""
+    """Quarantine unusable corrections; store and return those that hold, with their months."""
     folder = warehouse.folder
     latest, _ = run_together(
         warehouse.spark,

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.operators.quantiles import describe
 from ridetally.operators.ranking import first_rows
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse

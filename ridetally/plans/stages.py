@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.functions.aggregates import total
 from ridetally.functions.codes import has_null_code
 from ridetally.operators.dedup import first_reports
@@ -43,7 +43,8 @@ def clean_and_denormalize(
         lambda: write_table(failed, f"{out_dir}/failed_stations"),
         report.agg(total("duplicates_removed")).first,
     )
-    log.log(logging.WARNING if duplicates else logging.INFO, "%d duplicate rows removed", duplicates)
+    level = logging.WARNING if duplicates else logging.INFO
+    log.log(level, "%d duplicate rows removed", duplicates)
     return cleaned
 
 

@@ -1,22 +1,27 @@
 """The hourly, daily and weekly tables of one output folder, and how they follow each other."""
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally import schemas
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.functions.aggregates import total
 from ridetally.functions.dates import week_key
+from ridetally.operators.features import enrich
 from ridetally.operators.summaries import dated, summarise_days, summarise_weeks
 from ridetally.sources.periods import month_of, months_sharing_a_week, year_of, years_of
-from ridetally.sources.tables import Layout, PartitionedTable
+from ridetally.sources.storage import scratch_folder
+from ridetally.sources.tables import Layout, PartitionedTable, write_table
 
-HOURLY = Layout("hourly", schemas.HOURLY, month_of)
-UPLOADED_HOURLY = Layout("hourly", schemas.UPLOADED_HOURLY, month_of)
+HOURLY = Layout(
+    "hourly", schemas.HOURLY, month_of, derived=tuple(schemas.DERIVED.names), derive=enrich
+)
+UPLOADED_HOURLY = replace(HOURLY, schema=schemas.UPLOADED_HOURLY)
 # Reads either of the two above, and keeps their origin columns when it rewrites a month.
-AMENDED_HOURLY = Layout("hourly", schemas.AMENDED_HOURLY, month_of, optional=schemas.ORIGINS)
+AMENDED_HOURLY = replace(HOURLY, schema=schemas.AMENDED_HOURLY, optional=schemas.ORIGINS)
 DAILY = Layout("daily", schemas.DAILY, partial(month_of, "date"))
 WEEKLY = Layout("weekly", schemas.WEEKLY, year_of)
 
@@ -33,7 +38,7 @@ class Warehouse:
         self.tables = {"hourly": self.hourly, "daily": self.daily, "weekly": self.weekly}
 
     def load(self, hourly: DataFrame) -> None:
-        """Replace all three tables, given enriched rows with one row per station hour."""
+        """Replace all three tables, given one row per station hour."""
         self.hourly.overwrite(hourly)
         self.rebuild_summaries()
 
@@ -54,19 +59,13 @@ class Warehouse:
 
         `months` must cover those dates. A day or week without hourly rows left is deleted.
         """
-        days = changed.select("station_id", "dteday").dropna().distinct()
-        weeks = days.withColumns(week_key("dteday")).drop("dteday").distinct()
-
-        def refresh_daily() -> None:
-            hours = self.hourly.read(months).join(days, days.columns, "left_semi")
-            self.daily.merge(months, dated(days), summarise_days(hours))
-
-        def refresh_weekly() -> None:
-            nearby = self.hourly.read(months_sharing_a_week(months))
-            hours = nearby.join(weeks, weeks.columns, "left_semi")
-            self.weekly.merge(years_of(months), weeks, summarise_weeks(hours))
-
-        run_together(self.spark, refresh_daily, refresh_weekly)
+        with scratch_folder(self.spark, "changed-days") as scratch:
+            days = write_table(changed.select("station_id", "dteday").dropna().distinct(), scratch)
+            run_together(
+                self.spark,
+                lambda: self._refresh_days(days, months),
+                lambda: self._refresh_weeks(days, months),
+            )
 
     def recover(self) -> None:
         """Finish any merge that an earlier process left half done."""
@@ -113,3 +112,13 @@ class Warehouse:
             total("total_rentals", within["daily"]).alias("daily_rentals"),
             total("total_rentals", within["weekly"]).alias("weekly_rentals"),
         )
+
+    def _refresh_days(self, days: DataFrame, months: set[int]) -> None:
+        hours = self.hourly.read(months).join(days, days.columns, "left_semi")
+        self.daily.merge(months, dated(days), summarise_days(hours))
+
+    def _refresh_weeks(self, days: DataFrame, months: set[int]) -> None:
+        weeks = days.withColumns(week_key("dteday")).drop("dteday")
+        nearby = self.hourly.read(months_sharing_a_week(months))
+        hours = nearby.join(weeks, weeks.columns, "left_semi")
+        self.weekly.merge(years_of(months), weeks, summarise_weeks(hours))

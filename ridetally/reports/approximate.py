@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ridetally.functions.codes import is_known
 from ridetally.functions.dates import SERVICE_YEARS, Years, in_years, month_label
 from ridetally.operators.quantiles import QUARTILES
+from ridetally.operators.reshape import aggregate_to_rows
 from ridetally.reports.statistics import HOURLY_MEASURES
-from ridetally.schemas import HOUR_KEY
+from ridetally.schemas import CITY, HOUR_KEY
 from ridetally.sources.feed import load_hourly
 from ridetally.sources.inputs import RENTALS
 
@@ -46,17 +47,19 @@ def approx_active_stations(
 
 def sketch_measures(hourly: DataFrame) -> DataFrame:
     """Exact count, mean and extremes with sketched quartiles; a null city stands for all."""
-    cities = (
-        hourly.unpivot(["city_id"], list(HOURLY_MEASURES), "measure", "value")
-        .groupBy("city_id", "measure")
-        .agg(
-            F.count("value").alias("n"),
-            F.sum("value").alias("sum"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-            F.kll_sketch_agg_double("value", KLL_SIZE).alias("sketch"),
-        )
+    values = {measure: F.col(measure).cast("double") for measure in HOURLY_MEASURES}
+    sketches = (
+        {
+            "measure": measure,
+            "n": F.count(value),
+            "sum": F.sum(value),
+            "min": F.min(value),
+            "max": F.max(value),
+            "sketch": F.kll_sketch_agg_double(value, KLL_SIZE),
+        }
+        for measure, value in values.items()
     )
+    cities = aggregate_to_rows(hourly, CITY, sketches)
     return (
         _with_all_cities(cities)
         .groupBy("city_id", "measure")

@@ -1,5 +1,8 @@
 """Filling what the stations did not send: whole hours and single weather readings."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from ridetally.functions.codes import is_known
 from ridetally.functions.dates import hour_number
 from ridetally.operators.joins import join_nulls_equal
 from ridetally.operators.quantiles import count_values, quantile, rank_values
+from ridetally.operators.reshape import as_rows
 from ridetally.schemas import MEASURES
 from ridetally.sources.feed import load_hourly
 
@@ -72,19 +76,29 @@ def complete_days(hourly: DataFrame, max_span_hours: int = 12) -> DataFrame:
 
 def propose_readings(hourly: DataFrame) -> DataFrame:
     """For each missing reading, the exact median of those sent in its city for the same hour."""
-    group = ["city_id", "dteday", "hr", "measure"]
-    readings = hourly.unpivot(
-        ["row_no", "station_id", "city_id", "dteday", "hr"], list(MEASURES), "measure", "value"
+    city_hour = ["city_id", "dteday", "hr"]
+    group = [*city_hour, "measure"]
+    incomplete = hourly.where(reduce(or_, map(F.isnull, MEASURES)))
+    missing = incomplete.unpivot(
+        ["row_no", "station_id", *city_hour], list(MEASURES), "measure", "value"
+    ).where(F.isnull("value"))
+    timed = F.isnotnull("dteday") & F.isnotnull("hr")
+    needs = incomplete.groupBy(*city_hour).agg(
+        *(F.max(timed & F.isnull(measure)).alias(f"needs_{measure}") for measure in MEASURES)
     )
-    missing = readings.where(F.isnull("value")).drop("value")
-    donors = readings.where(F.isnotnull("value")).join(
-        missing.select(*group).distinct(), group, "left_semi"
+    offers = ({"measure": m, "value": F.when(F.col(f"needs_{m}"), F.col(m))} for m in MEASURES)
+    donors = (
+        join_nulls_equal(hourly, needs, city_hour)
+        .select(*city_hour, as_rows(offers))
+        .where(F.isnotnull("value"))
     )
     medians = (
         rank_values(count_values(donors, group), group)
         .groupBy(*group)
         .agg(F.max("n").alias("n_donors"), quantile(0.5).alias("filled_value"))
     )
-    return join_nulls_equal(missing, medians, group, "left").select(
-        "row_no", "measure", "station_id", F.zeroifnull("n_donors").alias("n_donors"), "filled_value"
+    return (
+        join_nulls_equal(missing, medians, group, "left")
+        .withColumn("n_donors", F.zeroifnull("n_donors"))
+        .select("row_no", "measure", "station_id", "n_donors", "filled_value")
     )

@@ -46,11 +46,12 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's first five hours in feed order, and its first ten days and ten weeks."""
     hourly = load_hourly(spark, data_dir)
     daily = daily_totals(hourly)
+    weekly = weekly_totals(daily)
     no_hour = F.lit(None).cast("int")
     datasets = {
         "hourly": (hourly, ["row_no"], ["dteday", "hr", "cnt"]),
         "daily": (daily, ["date"], ["date", no_hour, "total_rentals"]),
-        "weekly": (weekly_totals(daily), ["year", "week"], ["week_start", no_hour, "total_rentals"]),
+        "weekly": (weekly, ["year", "week"], ["week_start", no_hour, "total_rentals"]),
     }
     openings = (
         first_rows(rows, STATION, order, PREVIEW_ROWS[dataset])

@@ -32,7 +32,7 @@ def row_quality_audit(
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each station's raw rows only repeat an hour, and its most repeated hour's rows."""
+    """How many of each station's raw rows only repeat an hour that it had already sent."""
     return count_duplicates(RENTALS.read(spark, data_dir))
 
 
@@ -47,7 +47,7 @@ def reporting_gaps(spark: SparkSession, data_dir: str, years: Years = SERVICE_YE
 
 
 def arrival_delays(spark: SparkSession, data_dir: str, years: Years = SERVICE_YEARS) -> DataFrame:
-    """How long after their end each city's hours first arrive, to judge a daily run's coverage."""
+    """How long after their end each city's hours first arrive, which a daily run must wait for."""
     return measure_delays(first_reports(RENTALS.read(spark, data_dir)), years=years)
 
 
@@ -142,7 +142,7 @@ def find_gaps(feed: DataFrame, min_hours: int = 6, years: Years = SERVICE_YEARS)
 def measure_delays(
     hours: DataFrame, by: Sequence[str] = CITY, years: Years = SERVICE_YEARS
 ) -> DataFrame:
-    """Statistics of the time from the end of an hour to its `received_at`, which may be negative."""
+    """Statistics of the time, possibly negative, from the end of an hour to its arrival."""
     delay = hours_between(hour_start(hour_number() + 1), F.col("received_at"))
     return (
         _in_service(hours, years)

@@ -68,7 +68,8 @@ def rank_day_names(hourly: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
 
 def hour_totals(hourly: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     """Rentals per group and hour of the day. Unknown hours such as 24 stay as they are."""
-    return hourly.where(F.isnotnull("hr")).groupBy(*by, "hr").agg(total("cnt").alias("total_rentals"))
+    with_hour = hourly.where(F.isnotnull("hr"))
+    return with_hour.groupBy(*by, "hr").agg(total("cnt").alias("total_rentals"))
 
 
 def rank_hours(hourly: DataFrame, by: Sequence[str] = CITY, limit: int = 5) -> DataFrame:

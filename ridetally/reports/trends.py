@@ -62,7 +62,9 @@ def summarise_iso_weeks(hourly: DataFrame) -> DataFrame:
 def build_heatmap(hourly: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
     """A full grid of weekdays and hours per group. Rows with unknown codes fall in no cell."""
     cell = F.when(is_known("weekday") & is_known("hr"), F.col("weekday") * 24 + F.col("hr"))
-    figures = F.struct(F.count("*").alias("n"), total("cnt").alias("sum"), F.avg("cnt").alias("avg"))
+    figures = F.struct(
+        F.count("*").alias("n"), total("cnt").alias("sum"), F.avg("cnt").alias("avg")
+    )
     found = F.try_element_at("cells", F.col("cell"))
     return (
         hourly.groupBy(*by, cell.otherwise(-1).alias("cell"))

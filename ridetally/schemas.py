@@ -78,9 +78,7 @@ CITIES = schema_of(fields(LONG, "city_id"), fields(STRING, "city_name", "area_na
 
 MEASURES = ("temp_celsius", "atemp_celsius", "humidity_pct", "windspeed_kmh")
 
-_ENRICHED = schema_of(
-    SENDER,
-    SOURCE,
+DERIVED = schema_of(
     fields(DOUBLE, *MEASURES),
     fields(BOOLEAN, "is_peak_hour", "is_weekend"),
     fields(STRING, "season_name", "weather_desc", "day_name", "month_name"),
@@ -88,8 +86,8 @@ _ENRICHED = schema_of(
 )
 
 # The hourly table names the origin of each row: the feed, an uploaded line or a correction.
-HOURLY = schema_of(fields(LONG, "row_no"), _ENRICHED)
-UPLOADED_HOURLY = schema_of(fields(LONG, "file_id", "line_no"), _ENRICHED)
+HOURLY = schema_of(fields(LONG, "row_no"), SENDER, SOURCE, DERIVED)
+UPLOADED_HOURLY = schema_of(fields(LONG, "file_id", "line_no"), SENDER, SOURCE, DERIVED)
 AMENDED_HOURLY = schema_of(HOURLY, fields(LONG, "file_id", "line_no", "correction_id"))
 ORIGINS = ("row_no", "file_id", "line_no", "correction_id")
 

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # A streaming job repeats several hundred generated classes in every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression costs more than most plans take to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

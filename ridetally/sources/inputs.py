@@ -10,7 +10,7 @@ from ridetally import schemas
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input table, and the numeric column that gives the order in which its rows arrived."""
+    """An input table. `sequence` is a numeric SQL expression for the order of arrival."""
 
     name: str
     schema: StructType
@@ -31,6 +31,6 @@ class InputTable:
 
 RENTALS = InputTable("hourly_rentals", schemas.RENTALS, "row_no")
 UPLOADS = InputTable("hourly_files", schemas.UPLOADS, "file_id")
-CORRECTIONS = InputTable("hourly_corrections", schemas.CORRECTIONS, "correction_id")
+CORRECTIONS = InputTable("hourly_corrections", schemas.CORRECTIONS, "unix_date(date(issued_at))")
 STATIONS = InputTable("stations", schemas.STATIONS)
 CITIES = InputTable("cities", schemas.CITIES)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridetally.schemas import INT, fields, schema_of
 from ridetally.sources import storage
 from ridetally.sources.periods import NO_PERIOD, PERIOD, clustered, periods_named
 
@@ -30,18 +29,24 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows in the given folders under a declared schema; no folders give no rows."""
     if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return spark.range(1).drop("id").to(schema).limit(0)
     return spark.read.schema(schema).parquet(*paths)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's folder name, columns and period. Writers may leave out `optional` columns."""
+    """A table's folder name, its columns and the period that a row belongs to.
+
+    Writers may leave out the `optional` columns. The `derived` ones are added by `derive` as the
+    last step of every write, so they are never shuffled and never stale.
+    """
 
     name: str
     schema: StructType
     period: Callable[[], Column]
     optional: tuple[str, ...] = ()
+    derived: tuple[str, ...] = ()
+    derive: Callable[[DataFrame], DataFrame] | None = None
 
 
 class PartitionedTable:
@@ -63,7 +68,7 @@ class PartitionedTable:
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
         """All rows, or those of some periods; other periods' files are not even listed."""
         if periods is None:
-            return self._read_with_period(self.path).drop(PERIOD)
+            return read_table(self.spark, self.layout.schema, self.path).drop(PERIOD)
         present = sorted(self.periods().intersection(periods))
         return read_table(self.spark, self.layout.schema, *map(self._folder, present))
 
@@ -88,11 +93,20 @@ class PartitionedTable:
 
     def replace(self, periods: set[int], rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, the content of `periods`."""
-        if periods:
-            self._publish(periods, self._arranged(rows))
+        old_files = {
+            period: f"{self._folder(period)}/{name}"
+            for period in periods
+            for name in storage.list_names(self.spark, self._folder(period), limit=1)
+        }
+        writer = parquet_writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, partitionBy=PERIOD)
+        # Spark only replaces periods for which it has rows; the others still hold their old files.
+        for period, old_file in old_files.items():
+            if storage.exists(self.spark, old_file):
+                self._write_empty(period)
 
     def merge(self, periods: set[int], outdated: DataFrame, rows: DataFrame) -> None:
-        """Within `periods`, drop the rows that match a key in `outdated`, then add `rows`.
+        """Within `periods`, drop the rows that match a non-null key in `outdated`; add `rows`.
 
         The periods' new content is stored in full before any of it is published. If the process
         dies while folders are being swapped, `recover` finishes the work from that copy.
@@ -100,14 +114,14 @@ class PartitionedTable:
         if not periods:
             return
         untouched = self.read(periods).join(outdated, outdated.columns, "left_anti")
-        merged = self._arranged(untouched.unionByName(self._conformed(rows)))
+        merged = self._given(untouched).unionByName(self._given(rows))
         with storage.scratch_folder(self.spark, "merge", self._staging) as staged:
-            parquet_writer(merged).parquet(staged, partitionBy=PERIOD)
+            parquet_writer(merged).parquet(staged)
             storage.write_text(self.spark, f"{staged}/_PERIODS", json.dumps(sorted(periods)))
             self._publish_staged(staged)
 
     def recover(self) -> None:
-        """Finish a merge that was interrupted. Call it before reading rows in order to change them."""
+        """Finish an interrupted merge. Call it before reading rows in order to change them."""
         for name in storage.list_names(self.spark, self._staging):
             markers = storage.list_names(self.spark, f"{self._staging}/{name}")
             if "_PERIODS" in markers and "_PUBLISHED" not in markers:
@@ -115,36 +129,25 @@ class PartitionedTable:
 
     def _publish_staged(self, staged: str) -> None:
         periods = set(json.loads(storage.read_text(self.spark, f"{staged}/_PERIODS")))
-        self._publish(periods, self._read_with_period(staged))
+        self.replace(periods, read_table(self.spark, self.layout.schema, staged))
         storage.write_text(self.spark, f"{staged}/_PUBLISHED")
 
-    def _publish(self, periods: set[int], arranged: DataFrame) -> None:
-        old_files = {
-            period: f"{self._folder(period)}/{name}"
-            for period in periods
-            for name in storage.list_names(self.spark, self._folder(period), limit=1)
-        }
-        writer = parquet_writer(arranged).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=PERIOD)
-        # Spark only replaces periods for which it has rows; the others still hold their old files.
-        for period, old_file in old_files.items():
-            if storage.exists(self.spark, old_file):
-                self._write_empty(period)
-
     def _write_empty(self, period: int) -> None:
         parquet_writer(read_table(self.spark, self.layout.schema)).parquet(self._folder(period))
 
-    def _conformed(self, rows: DataFrame) -> DataFrame:
+    def _given(self, rows: DataFrame) -> DataFrame:
+        """The table's columns other than the derived ones."""
         schema = self.layout.schema
         absent = set(self.layout.optional) - set(rows.columns)
         filled = rows.withColumns({n: F.lit(None).cast(schema[n].dataType) for n in absent})
-        return filled.selectExpr(*schema.names)
+        return filled.selectExpr(*(n for n in schema.names if n not in self.layout.derived))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        return clustered(self._conformed(rows).withColumn(PERIOD, self.layout.period()))
-
-    def _read_with_period(self, path: str) -> DataFrame:
-        return read_table(self.spark, schema_of(self.layout.schema, fields(INT, PERIOD)), path)
+        """Complete rows with their period, in the tasks and the order in which to write them."""
+        rows = clustered(self._given(rows).withColumn(PERIOD, self.layout.period()))
+        if self.layout.derive:
+            rows = self.layout.derive(rows.sortWithinPartitions(PERIOD))
+        return rows.selectExpr(*self.layout.schema.names, PERIOD)
 
     def _folder(self, period: int) -> str:
         return f"{self.path}/{PERIOD}={period}"

@@ -65,10 +65,11 @@ class SilentStations(StreamJob):
 
     def update(self, batch: Batch) -> None:
         # No silence fits inside a block of the tolerated length, so its two ends stand for it.
-        block = F.window("received_at", f"{self.max_silent_hours} hours")
+        heard = F.col("received_at")
+        block = F.window(heard, f"{self.max_silent_hours} hours")
         pieces = (
             batch.rows.groupBy("station_id", block)
-            .agg(F.min("received_at").alias("first_heard"), F.max("received_at").alias("last_heard"))
+            .agg(F.min(heard).alias("first_heard"), F.max(heard).alias("last_heard"))
             .drop("window")
         )
         if batch.number > 0:

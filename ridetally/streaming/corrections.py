@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.functions.aggregates import total
 from ridetally.operators.corrections import PRECEDENCE, names_an_hour, unusable_corrections
 from ridetally.operators.summaries import dated

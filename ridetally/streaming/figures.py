@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.functions.aggregates import percent
 from ridetally.functions.codes import is_known, is_peak_hour
 from ridetally.functions.dates import SERVICE_YEARS, Years, hour_number, hour_start, in_years

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridetally.sources import storage
@@ -11,6 +11,9 @@ from ridetally.streaming.job import StreamJob
 
 BATCHES = 3
 
+_FILES_PER_PART = 8
+_MIN_ROWS_PER_FILE = 65_000
+
 
 def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Stream the job's input table through it in about `batches` batches; return its result.
@@ -31,21 +34,24 @@ def _deliver_in_parts(job: StreamJob, table: DataFrame, parts: int) -> None:
     """Release one part after the other, stopping the job and resuming it in between."""
     spark, folder = job.spark, f"{job.progress_dir}/deliveries"
     if not storage.exists(spark, f"{folder}/_CUT"):
-        _cut(table, job.source.sequence, parts, folder)
+        _cut(table, F.expr(job.source.sequence), parts, folder)
         storage.write_text(spark, f"{folder}/_CUT")
     inbox = f"{folder}/released-*"
     if storage.find(spark, inbox):
         job.catch_up(inbox)
-    for waiting in sorted(storage.find(spark, f"{folder}/part=*")):
-        storage.move(spark, waiting, f"{folder}/released-{waiting.rpartition('=')[2]}")
-        job.catch_up(inbox)
+    for part in range(parts):
+        if storage.exists(spark, f"{folder}/part={part}"):
+            storage.move(spark, f"{folder}/part={part}", f"{folder}/released-{part}")
+            job.catch_up(inbox)
 
 
-def _cut(table: DataFrame, sequence: str, parts: int, folder: str) -> None:
-    first, last = table.agg(F.min(sequence), F.max(sequence)).first()
+def _cut(table: DataFrame, sequence: Column, parts: int, folder: str) -> None:
+    """Write equal ranges of the arrival order as folders, each split into a few files."""
+    first, last, n_rows = table.agg(F.min(sequence), F.max(sequence), F.count("*")).first()
     if first == last:
         parquet_writer(table).parquet(f"{folder}/part=0")
         return
-    bucket = F.least(F.width_bucket(sequence, F.lit(first), F.lit(last), parts), F.lit(parts))
-    numbered = table.withColumn("part", F.lpad(bucket.cast("string"), len(str(parts)), "0"))
-    parquet_writer(numbered).parquet(folder, partitionBy="part")
+    part = F.least(F.width_bucket(sequence, F.lit(first), F.lit(last), parts), F.lit(parts)) - 1
+    writer = parquet_writer(table.withColumn("part", part))
+    rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // (parts * _FILES_PER_PART) + 1)
+    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="part")

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ridetally.concurrency import run_together
+from ridetally.execution import run_together
 from ridetally.functions.aggregates import total
 from ridetally.functions.dates import SERVICE_YEARS, Years
-from ridetally.operators.features import enrich
 from ridetally.operators.uploads import LINE_COLUMNS, LINE_ORDER
 from ridetally.operators.validation import is_accepted
 from ridetally.plans.uploads import checked_delivery
@@ -59,7 +58,7 @@ class FileIngest(StreamJob):
                 lambda: self.log.advance(replace(batch, rows=delivery.accepted_lines)),
                 lambda: write_table(delivery.verdicts, f"{self._ledger_path}/batch={batch.number}"),
             )
-        changes.apply_to(self.hourly, enrich)
+        changes.apply_to(self.hourly)
 
     def ledger(self) -> DataFrame:
         """Each file's verdict and figures, with the `batch` in which it came."""

@@ -1,12 +1,14 @@
 """Small input tables full of nulls, repeats, ties and contradictions. All of it is made up."""
 
 import random
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from ridetally.schemas import CODES, COUNTS, READINGS
 from tests.support import HEADER, correction, csv_line, csv_text, feed, hour, upload
 
 NAN = float("nan")
+# Stations with identical feeds, so that every ranking between them is a tie.
+TWINS = (11, 12, 13, 14)
 
 # Runs of days across both turns of the year, a leap day and changes to and from summer time.
 FIRST_DAYS = ("2011-01-01", "2011-03-05", "2011-12-26", "2012-02-27", "2012-12-22")
@@ -65,7 +67,7 @@ def _rentals(rng: random.Random) -> list[dict]:
         *(hour(day, 9, 8, city_id=4) for day in ("2012-12-31", "2013-01-01", "2150-06-01")),
         *(hour(day, 8, 9, city_id=5, casual=0, registered=0, cnt=0) for day in DAYS[:12]),
         {**hour("2011-05-05", 1, 10, city_id=6), **nothing_known},
-        *(hour(day, 17, twin, city_id=7, temp=0.1) for day in DAYS[:9] for twin in (11, 12, 13, 14)),
+        *(hour(day, 17, twin, city_id=7, temp=0.1) for day in DAYS[:9] for twin in TWINS),
     ]
     rng.shuffle(rows)
     return feed(*rows)
@@ -73,23 +75,27 @@ def _rentals(rng: random.Random) -> list[dict]:
 
 def _uploads(rng: random.Random) -> list[dict]:
     def random_text(day: date) -> str:
-        rows = [_random_hour(rng, rng.choice([day] * 9 + [None]), rng.randrange(25), 0) for _ in range(15)]
+        days = [day] * 9 + [None]
+        rows = [_random_hour(rng, rng.choice(days), rng.randrange(25), 0) for _ in range(15)]
         return csv_text(*rows).replace("nan", "")
 
     good = csv_line(hour())
     # The damaged files are deliberately corrupted for the test.
+    wrong_headers = (HEADER + ",", HEADER + ",cnt", HEADER[:-4], HEADER.upper())
+    swaps = ((",", ";"), ("hr,", " hr,"), ("yr,mnth", '"yr,mnth"'))
+    odd_lines = (" ", "junk", good + ",1", good[:-3], "," * 16)
     texts = [
         None,
         "",
         "\r\n\n",
         HEADER,
         good,
-        f"﻿\r\n{HEADER}\r\n\r\n{good}\r\n{csv_line(hour(hr=9))}",
+        f"\ufeff\r\n{HEADER}\r\n\r\n{good}\r\n{csv_line(hour(hr=9))}",
         "\n".join('"' + line.replace(",", '","') + '"' for line in (HEADER, good)),
         csv_text(hour(hum='""', cnt=None)),
-        *(f"{header}\n{good}" for header in (HEADER + ",", HEADER + ",cnt", HEADER[:-4], HEADER.upper())),
-        *(csv_text(hour()).replace(*swap) for swap in ((",", ";"), ("hr,", " hr,"), ("yr,mnth", '"yr,mnth"'))),
-        *(f"{HEADER}\n{good}\n{line}\n{good}" for line in (" ", "junk", good + ",1", good[:-3], "," * 16)),
+        *(f"{header}\n{good}" for header in wrong_headers),
+        *(csv_text(hour()).replace(*swap) for swap in swaps),
+        *(f"{HEADER}\n{good}\n{line}\n{good}" for line in odd_lines),
         *(csv_text(hour(dteday=day)) for day in ("2011-02-29", "2011-1-1", "2011-01-01 00:00:00")),
         *(csv_text(hour(season=code)) for code in ("1.5", " 1", "x", "99999999999", '"1', None)),
         *(csv_text(hour(temp=reading)) for reading in ("1e-1", "NaN", "1.2.3", "-3")),
@@ -131,7 +137,7 @@ def _stations() -> list[dict]:
         (3, 1, "Pier", None, 7),
         (4, 2, "Pier", 2, -5),
         (9, 5, "Idle", 3, 6),
-        *((twin, 7, "Twin", 10, twin) for twin in (11, 12, 13, 14)),
+        *((twin, 7, "Twin", 10, twin) for twin in TWINS),
         (40, 1, "Never heard", 5, 3),
     ]
     names = ("station_id", "city_id", "station_name", "docks", "bikes")

@@ -3,12 +3,13 @@ import os
 import pytest
 
 from ridetally.session import build_session
+from ridetally.sources.storage import SHARED_FOLDER_SETTING
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, which no result may depend on."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -16,6 +17,8 @@ def spark():
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -42,3 +45,9 @@ def empty_dir(tmp_path_factory):
 def out_dir(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Both the realistic and the awkward tables."""
+    return request.getfixturevalue(request.param)

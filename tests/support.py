@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ridetally import schemas
 from ridetally.definitions import sql_for
+from ridetally.operators.summaries import summarise_days, summarise_weeks
+from ridetally.plans.warehouse import Warehouse
 from ridetally.sources import inputs
 
 TABLES = {
@@ -136,3 +138,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), f"values differ in {name}"
+
+
+def assert_summaries_follow_hours(warehouse: Warehouse) -> None:
+    """Both stored summaries must equal those computed afresh from the stored hourly rows."""
+    assert_same_rows(warehouse.daily.read(), summarise_days(warehouse.hourly.read()))
+    assert_same_rows(warehouse.weekly.read(), summarise_weeks(warehouse.hourly.read()))
