@@ -1,12 +1,14 @@
 """Usage types: stations grouped by the shape of their demand over the day."""
 
 import logging
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridetally.execution import run_together
 from ridetally.functions.aggregates import total
 from ridetally.functions.codes import is_known
 from ridetally.sources.feed import load_hourly
@@ -17,6 +19,8 @@ log = logging.getLogger(__name__)
 
 HOURS = range(24)
 MAX_ITERATIONS = 200
+# A centre that moves less than this has settled.
+STILL = 1e-7
 
 
 def station_profile_clusters(
@@ -59,10 +63,11 @@ def assign_clusters(profiles: DataFrame, n_clusters: int = 4, starts: int = 3) -
     if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.select(array_to_vector("profile").alias("features"))
-    fits = [
-        KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-7).fit(points)
-        for seed in range(starts)
-    ]
+
+    def search(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=STILL).fit(points)
+
+    fits = run_together(profiles.sparkSession, *(partial(search, seed) for seed in range(starts)))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return settle(profiles, [centre.tolist() for centre in best.clusterCenters()], n_clusters)
 
@@ -86,7 +91,7 @@ def settle(profiles: DataFrame, centres: list[list[float]], n_clusters: int) ->
             if apart > 1e-12:
                 centres.append(farthest)
                 continue
-        if moved <= 1e-7:
+        if moved <= STILL:
             return members
     log.warning("clusters had not settled after %d iterations", MAX_ITERATIONS)
     return members

@@ -21,6 +21,8 @@ from ridetally.sources.tables import write_table
 
 # An hour is high if its rentals exceed this multiple of the station's mean.
 HIGH = 2
+# Training rows are counted in steps of these sizes, so the regression sees a small table.
+STEPS = {"margin": 0.05, "size": 0.25}
 
 
 def high_demand_classifier(
@@ -77,9 +79,7 @@ class HighDemandClassifier:
 def _with_margin(predictions: DataFrame) -> DataFrame:
     """Add the threshold's `size` and the prediction's `margin` over it, both as logarithms."""
     size = F.log1p(F.floor(HIGH * F.col("station_mean")))
-    margin = F.log(F.col("predicted") + 0.5) - size
-    in_steps = {"margin": F.rint(margin * 20) / 20, "size": F.rint(size * 4) / 4}
-    return predictions.withColumns(in_steps)
+    return predictions.withColumns({"margin": F.log(F.col("predicted") + 0.5) - size, "size": size})
 
 
 def _features() -> list[Column]:
@@ -91,7 +91,8 @@ def _fit_odds(predictions: DataFrame) -> GeneralizedLinearRegressionModel:
     """Fit to the share of high hours at each step of margin and size, weighted by their rows."""
     steps = (
         _with_margin(predictions)
-        .groupBy("margin", "size")
+        .withColumns({name: F.rint(F.col(name) / step) * step for name, step in STEPS.items()})
+        .groupBy(*STEPS)
         .agg(F.avg(F.col("is_high").cast("double")).alias("label"), F.count("*").alias("rows"))
     )
     # One undecided observation keeps the fit defined where no hour is high.

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.execution import run_together
-from ridetally.operators.quantiles import describe
 from ridetally.operators.ranking import first_rows
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.reports import profiles, rankings, shares, statistics
@@ -68,10 +67,10 @@ def _report_parts(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     arrival = [F.asc_nulls_last(origin) for origin in ORIGINS]
     shown = profiles.PREVIEW_ROWS
     return {
-        "hourly/statistics": lambda: describe(hourly, STATION, statistics.HOURLY_MEASURES),
         "hourly/shape": lambda: catalogue(warehouse.hourly),
         "hourly/profile": lambda: profiles.profile_rows(hourly),
         "hourly/preview": lambda: first_rows(hourly, STATION, arrival, shown["hourly"]),
+        "hourly/statistics": lambda: statistics.describe_station_hours(hourly),
         "hourly/weather_counts": lambda: rankings.count_labels(hourly, STATION, ["weather_desc"]),
         "hourly/day_means": lambda: rankings.rank_day_names(hourly, STATION),
         "hourly/top_hours": lambda: rankings.rank_hours(hourly, STATION),

@@ -57,7 +57,9 @@ def hourly_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the daily table: rentals and weather for each station and day."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "daily-summary"))
-    return warehouse.daily.overwrite(summarise_days(load_hourly(spark, data_dir)))
+    # Deduplication scatters a day's few hours, so partial sums would not shrink this shuffle.
+    days_together = load_hourly(spark, data_dir).repartition("station_id", "dteday")
+    return warehouse.daily.overwrite(summarise_days(days_together))
 
 
 def weekly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

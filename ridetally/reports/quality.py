@@ -1,4 +1,4 @@
-"""How far the feed can be trusted: broken rows, repeats, gaps and delays."""
+"""How far the feed can be trusted: broken rows, repeats, gaps, delays and faulty senders."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -20,8 +20,10 @@ from ridetally.functions.dates import (
 from ridetally.functions.units import nan_to_null
 from ridetally.operators.dedup import first_reports
 from ridetally.operators.reshape import aggregate_to_rows
-from ridetally.schemas import CITY, CODES, COUNTS, HOUR_KEY, READINGS, SOURCE
-from ridetally.sources.inputs import RENTALS
+from ridetally.operators.summaries import dated
+from ridetally.schemas import CITY, CODES, COUNTS, HOUR_KEY, MEASURES, READINGS, SOURCE
+from ridetally.sources.feed import load_hourly
+from ridetally.sources.inputs import RENTALS, STATIONS
 
 
 def row_quality_audit(
@@ -51,6 +53,16 @@ def arrival_delays(spark: SparkSession, data_dir: str, years: Years = SERVICE_YE
     return measure_delays(first_reports(RENTALS.read(spark, data_dir)), years=years)
 
 
+def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which one of a station's weather readings never changed."""
+    return find_stuck_readings(load_hourly(spark, data_dir))
+
+
+def register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the feed and the station register disagree about who sends rows, and from where."""
+    return compare_with_register(RENTALS.read(spark, data_dir), STATIONS.read(spark, data_dir))
+
+
 def quality_rules(years: Years = SERVICE_YEARS) -> dict[str, Column]:
     """Each rule, as the condition that breaks it. A comparison with a missing value breaks none."""
     readings = [nan_to_null(reading) for reading in READINGS]
@@ -158,6 +170,48 @@ def measure_delays(
     )
 
 
+def find_stuck_readings(hourly: DataFrame, min_readings: int = 12) -> DataFrame:
+    """Consecutive days that each have `min_readings` or more of a measure, all with one value.
+
+    Such values lie in range and are not missing, so no check on single rows can find them.
+    """
+    measures = (
+        {"measure": m, "n": F.count(m), "stuck_value": F.when(F.min(m) == F.max(m), F.min(m))}
+        for m in MEASURES
+    )
+    sensor = ["station_id", "measure", "stuck_value"]
+    days_so_far = F.row_number().over(Window.partitionBy(*sensor).orderBy("date"))
+    return (
+        aggregate_to_rows(dated(hourly), ["station_id", "date"], measures)
+        .where(F.isnotnull("stuck_value") & (F.col("n") >= min_readings))
+        .withColumn("run", F.unix_date("date") - days_so_far)
+        .groupBy(*sensor, "run")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.sum("n").alias("n_readings"),
+        )
+        .drop("run")
+    )
+
+
+def compare_with_register(feed: DataFrame, stations: DataFrame) -> DataFrame:
+    """One `finding` per silent station, and per station and city that the register lacks."""
+    senders = feed.groupBy("station_id", F.col("city_id").alias("reported_city_id")).count()
+    register = stations.select("station_id", F.col("city_id").alias("registered_city_id"))
+    finding = (
+        F.when(F.isnull("reported_city_id"), "never_reported")
+        .when(F.isnull("registered_city_id"), "unregistered")
+        .when(F.col("reported_city_id") != F.col("registered_city_id"), "other_city")
+    )
+    return (
+        register.join(senders, "station_id", "full")
+        .withColumns({"finding": finding, "n_rows": F.zeroifnull("count")})
+        .where(F.isnotnull("finding"))
+        .drop("count")
+    )
+
+
 def _in_service(rows: DataFrame, years: Years) -> DataFrame:
     return rows.where(in_years("dteday", years) & is_known("hr"))
 

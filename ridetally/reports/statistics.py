@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.quantiles import QUARTILES, describe
+from ridetally.operators.reshape import aggregate_to_rows, named
 from ridetally.operators.summaries import daily_totals, weekly_totals
 from ridetally.schemas import CITY, MEASURES, STATION
 from ridetally.sources.feed import load_hourly
@@ -30,13 +31,24 @@ def describe_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_totals(summary: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     """Statistics of `total_rentals`, for groups that have one row per day or week."""
-    rentals = F.col("total_rentals").cast("double")
-    quartiles = F.percentile(rentals, list(QUARTILES.values()))
-    return summary.groupBy(*by).agg(
-        F.count(rentals).alias("n"),
-        F.avg(rentals).alias("mean"),
-        F.stddev_samp(rentals).alias("std"),
-        F.min(rentals).alias("min"),
-        *(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)),
-        F.max(rentals).alias("max"),
-    )
+    return summary.groupBy(*by).agg(*named(_small_group_statistics("total_rentals")))
+
+
+def describe_station_hours(hourly: DataFrame) -> DataFrame:
+    """Statistics of the weather measures and hourly rentals of each station."""
+    measures = ({"measure": name, **_small_group_statistics(name)} for name in HOURLY_MEASURES)
+    return aggregate_to_rows(hourly, STATION, measures)
+
+
+def _small_group_statistics(measure: str) -> dict[str, Column]:
+    """Holds a group's distinct values in memory, so it is for groups that the calendar bounds."""
+    value = F.col(measure).cast("double")
+    quartiles = F.percentile(value, list(QUARTILES.values()))
+    return {
+        "n": F.count(value),
+        "mean": F.avg(value),
+        "std": F.stddev_samp(value),
+        "min": F.min(value),
+        **{name: quartiles[index] for index, name in enumerate(QUARTILES)},
+        "max": F.max(value),
+    }

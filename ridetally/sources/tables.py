@@ -77,12 +77,20 @@ class PartitionedTable:
         return self.spark.read.parquet(self.path).drop(PERIOD).columns
 
     def size_in_bytes(self) -> int:
-        """The space that the table takes."""
-        return storage.size_in_bytes(self.spark, self.path)
+        """The space that the table's periods take."""
+        return sum(storage.size_in_bytes(self.spark, self._folder(p)) for p in self.periods())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, and return the stored copy."""
-        parquet_writer(self._arranged(rows)).parquet(self.path, partitionBy=PERIOD)
+        """Replace the whole table, and return the stored copy.
+
+        An earlier table stays readable until all new files are written, so a failed job leaves it
+        as it was.
+        """
+        self.recover()
+        if earlier := self.periods():
+            self.replace(earlier, rows)
+        else:
+            self.append(rows)
         if not self.periods():
             self._write_empty(NO_PERIOD)
         return self.read()

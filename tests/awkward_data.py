@@ -68,6 +68,7 @@ def _rentals(rng: random.Random) -> list[dict]:
         *(hour(day, 8, 9, city_id=5, casual=0, registered=0, cnt=0) for day in DAYS[:12]),
         {**hour("2011-05-05", 1, 10, city_id=6), **nothing_known},
         *(hour(day, 17, twin, city_id=7, temp=0.1) for day in DAYS[:9] for twin in TWINS),
+        *(hour(DAYS[n], hr, 15, hum=0.0, temp=n / 9) for n in (0, 1, 3) for hr in range(12)),
     ]
     rng.shuffle(rows)
     return feed(*rows)

@@ -86,8 +86,9 @@ def test_every_first_row_is_either_stored_or_quarantined(spark, awkward_dir):
     stored = defined_result(awkward_dir, "stream_hourly_table")
     assert_same_rows(job.result(), stored)
     quarantined = values(job.quarantine.read(), "row_no", "reason")
-    others = set(defined_result(awkward_dir, "kept_rows")["row_no"].to_pylist())
-    assert [row_no for row_no, _ in quarantined] == sorted(others - set(stored["row_no"].to_pylist()))
+    first_rows = set(defined_result(awkward_dir, "kept_rows")["row_no"].to_pylist())
+    not_stored = first_rows - set(stored["row_no"].to_pylist())
+    assert [row_no for row_no, _ in quarantined] == sorted(not_stored)
     assert {reason for _, reason in quarantined} == {"out_of_range", "null_code"}
 
 

@@ -4,6 +4,8 @@ from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ridetally.schemas import DATE, LONG, fields, schema_of
 from ridetally.sources.periods import month_of
@@ -41,6 +43,13 @@ def test_overwrite_drops_earlier_periods_and_pools_implausible_dates(table, rows
     assert values(table.read([0, 201105]), "cnt") == [(1,), (2,), (3,)]
 
 
+def test_a_failed_overwrite_leaves_the_earlier_table(table, rows):
+    broken = rows((1, 1, MAY)).repartition(2).where(F.assert_true(F.col("cnt") > 1).isNull())
+    with pytest.raises(PySparkException):
+        table.overwrite(broken)
+    assert values(table.read(), "cnt") == [(10,), (20,), (30,)]
+
+
 def test_an_empty_table_still_has_its_columns(table, rows):
     assert table.overwrite(rows()).count() == 0
     assert table.stored_columns() == SCHEMA.names
