@@ -43,7 +43,8 @@ def explore(spark: SparkSession, tables_dir: str, report_dir: str | None = None)
         return write_table(parts[name](), f"{report_dir}/{name}")
 
     written = run_together(spark, *(partial(write_part, name) for name in parts))
-    return _headlines(dict(zip(parts, written, strict=True)))
+    headlines = _headlines(dict(zip(parts, written, strict=True)))
+    return write_table(headlines, f"{report_dir}/insights/headlines")
 
 
 def catalogue(table: PartitionedTable) -> DataFrame:

@@ -1,6 +1,7 @@
 """Results stored as plain, snappy-compressed Parquet that any tool can read."""
 
 import json
+import secrets
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -91,13 +92,15 @@ class PartitionedTable:
             self.replace(earlier, rows)
         else:
             self.append(rows)
-        if not self.periods():
-            self._write_empty(NO_PERIOD)
+            self._keep_schema_on_file()
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching any stored file."""
-        parquet_writer(self._arranged(rows), "append").parquet(self.path, partitionBy=PERIOD)
+        writer = parquet_writer(self._arranged(rows), "append")
+        # Under the default id, the commit would also publish what a killed job had written.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**30) + 1)
+        writer.parquet(self.path, partitionBy=PERIOD)
 
     def replace(self, periods: set[int], rows: DataFrame) -> None:
         """Make `rows`, which must not be read from this table, the content of `periods`."""
@@ -111,7 +114,8 @@ class PartitionedTable:
         # Spark only replaces periods for which it has rows; the others still hold their old files.
         for period, old_file in old_files.items():
             if storage.exists(self.spark, old_file):
-                self._write_empty(period)
+                self._replace_with_nothing(period)
+        self._keep_schema_on_file()
 
     def merge(self, periods: set[int], outdated: DataFrame, rows: DataFrame) -> None:
         """Within `periods`, drop the rows that match a non-null key in `outdated`; add `rows`.
@@ -140,8 +144,18 @@ class PartitionedTable:
         self.replace(periods, read_table(self.spark, self.layout.schema, staged))
         storage.write_text(self.spark, f"{staged}/_PUBLISHED")
 
-    def _write_empty(self, period: int) -> None:
-        parquet_writer(read_table(self.spark, self.layout.schema)).parquet(self._folder(period))
+    def _replace_with_nothing(self, period: int) -> None:
+        self.spark.sql(
+            f"INSERT OVERWRITE {{table}} PARTITION ({PERIOD} = {period}) SELECT * FROM {{nothing}}",
+            table=read_table(self.spark, self.layout.schema, self.path),
+            nothing=read_table(self.spark, self.layout.schema),
+        )
+
+    def _keep_schema_on_file(self) -> None:
+        """Give a table without rows one empty file, so that other tools can still open it."""
+        if not self.periods():
+            nothing = read_table(self.spark, self.layout.schema)
+            parquet_writer(nothing, "append").parquet(self._folder(NO_PERIOD))
 
     def _given(self, rows: DataFrame) -> DataFrame:
         """The table's columns other than the derived ones."""

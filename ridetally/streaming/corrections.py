@@ -14,7 +14,7 @@ from ridetally.plans.warehouse import AMENDED_HOURLY, DAILY
 from ridetally.schemas import DATE, LONG, fields, schema_of
 from ridetally.sources.feed import load_hourly
 from ridetally.sources.inputs import CORRECTIONS
-from ridetally.sources.tables import Layout, PartitionedTable, write_table
+from ridetally.sources.tables import Layout, PartitionedTable
 from ridetally.streaming.job import Batch, StreamJob
 from ridetally.streaming.replay import replay
 from ridetally.streaming.winners import WinnerLog
@@ -60,11 +60,10 @@ class CorrectionStream(StreamJob):
     def update(self, batch: Batch) -> None:
         self.hourly.recover()
         self.totals.recover()
-        quarantine = f"{self.out_dir}/quarantined_corrections/batch={batch.number}"
         changes, _ = run_together(
             self.spark,
             lambda: self.log.advance(replace(batch, rows=batch.rows.where(names_an_hour()))),
-            lambda: write_table(unusable_corrections(batch.rows), quarantine),
+            lambda: self.record("quarantined_corrections", unusable_corrections(batch.rows), batch),
         )
         latest = changes.winners()
         merge_corrections(self.hourly, latest, changes.months)

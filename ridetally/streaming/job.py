@@ -4,11 +4,13 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ridetally.sources import storage
 from ridetally.sources.inputs import RENTALS, InputTable
+from ridetally.sources.tables import parquet_writer
 
 
 @dataclass(frozen=True)
@@ -84,6 +86,14 @@ class StreamJob(ABC):
         self.update(Batch(rows, number, is_retry))
         storage.write_text(self.spark, finished)
 
+    def record(self, name: str, rows: DataFrame, batch: Batch) -> None:
+        """Store rows as the batch's own folder of a table, so that a retry cannot double them."""
+        path = f"{self.out_dir}/{name}"
+        if batch.number == 0 and storage.exists(self.spark, path):
+            no_batches = rows.limit(0).withColumn("batch", F.lit(0))
+            parquet_writer(no_batches).parquet(path, partitionBy="batch")
+        parquet_writer(rows).parquet(f"{path}/batch={batch.number}")
+
     def has_started(self) -> bool:
         """Whether any batch was ever begun with this progress folder."""
         return storage.exists(self.spark, self._markers)

@@ -32,26 +32,34 @@ def replay(job: StreamJob, data_dir: str, batches: int = BATCHES) -> DataFrame:
 
 def _deliver_in_parts(job: StreamJob, table: DataFrame, parts: int) -> None:
     """Release one part after the other, stopping the job and resuming it in between."""
-    spark, folder = job.spark, f"{job.progress_dir}/deliveries"
-    if not storage.exists(spark, f"{folder}/_CUT"):
-        _cut(table, F.expr(job.source.sequence), parts, folder)
-        storage.write_text(spark, f"{folder}/_CUT")
-    inbox = f"{folder}/released-*"
+    spark, deliveries = job.spark, f"{job.progress_dir}/deliveries"
+    inbox = f"{deliveries}/*/released-*"
     if storage.find(spark, inbox):
         job.catch_up(inbox)
+    folder = _cut(table, F.expr(job.source.sequence), parts, deliveries)
     for part in range(parts):
         if storage.exists(spark, f"{folder}/part={part}"):
             storage.move(spark, f"{folder}/part={part}", f"{folder}/released-{part}")
             job.catch_up(inbox)
 
 
-def _cut(table: DataFrame, sequence: Column, parts: int, folder: str) -> None:
-    """Write equal ranges of the arrival order as folders, each split into a few files."""
-    first, last, n_rows = table.agg(F.min(sequence), F.max(sequence), F.count("*")).first()
+def _cut(table: DataFrame, sequence: Column, parts: int, deliveries: str) -> str:
+    """Write equal ranges of the arrival order, unless this version of the table is already cut."""
+    changed_at = F.unix_micros(F.max("_metadata.file_modification_time"))
+    first, last, n_rows, version = (
+        table.select("*", "_metadata")
+        .agg(F.min(sequence), F.max(sequence), F.count("*"), changed_at)
+        .first()
+    )
+    spark, folder = table.sparkSession, f"{deliveries}/{version or 'empty'}"
+    if storage.exists(spark, f"{folder}/_CUT"):
+        return folder
     if first == last:
         parquet_writer(table).parquet(f"{folder}/part=0")
-        return
-    part = F.least(F.width_bucket(sequence, F.lit(first), F.lit(last), parts), F.lit(parts)) - 1
-    writer = parquet_writer(table.withColumn("part", part))
-    rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // (parts * _FILES_PER_PART) + 1)
-    writer.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="part")
+    else:
+        bucket = F.width_bucket(sequence, F.lit(first), F.lit(last), parts)
+        writer = parquet_writer(table.withColumn("part", F.least(bucket, F.lit(parts)) - 1))
+        rows_per_file = max(_MIN_ROWS_PER_FILE, n_rows // (parts * _FILES_PER_PART) + 1)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(folder, partitionBy="part")
+    storage.write_text(spark, f"{folder}/_CUT")
+    return folder

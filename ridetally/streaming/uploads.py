@@ -14,11 +14,13 @@ from ridetally.operators.validation import is_accepted
 from ridetally.plans.uploads import checked_delivery
 from ridetally.plans.warehouse import UPLOADED_HOURLY
 from ridetally.sources.inputs import UPLOADS
-from ridetally.sources.tables import PartitionedTable, write_table
+from ridetally.sources.tables import PartitionedTable
 from ridetally.streaming.job import Batch, StreamJob
 from ridetally.streaming.replay import replay
 from ridetally.streaming.winners import WinnerLog
 
+LEDGER = "file_ledger"
+
 
 def stream_file_ingest(
     spark: SparkSession,
@@ -49,20 +51,19 @@ class FileIngest(StreamJob):
         line = StructType([UPLOADED_HOURLY.schema[name] for name in LINE_COLUMNS])
         self.log = WinnerLog(spark, self.progress_dir, line, LINE_ORDER)
         self.hourly = PartitionedTable(spark, self.out_dir, UPLOADED_HOURLY)
-        self._ledger_path = f"{self.out_dir}/file_ledger"
 
     def update(self, batch: Batch) -> None:
         with checked_delivery(self.spark, batch.rows, self.years) as delivery:
             changes, _ = run_together(
                 self.spark,
                 lambda: self.log.advance(replace(batch, rows=delivery.accepted_lines)),
-                lambda: write_table(delivery.verdicts, f"{self._ledger_path}/batch={batch.number}"),
+                lambda: self._enter_in_ledger(delivery.verdicts, batch),
             )
         changes.apply_to(self.hourly)
 
     def ledger(self) -> DataFrame:
         """Each file's verdict and figures, with the `batch` in which it came."""
-        return self.spark.read.parquet(self._ledger_path)
+        return self.spark.read.parquet(f"{self.out_dir}/{LEDGER}")
 
     def result(self) -> DataFrame:
         files = self.ledger().select("station_id", "status", "records")
@@ -78,3 +79,9 @@ class FileIngest(StreamJob):
                 total("cnt").alias("total_rentals"),
             )
         )
+
+    def _enter_in_ledger(self, verdicts: DataFrame, batch: Batch) -> None:
+        if batch.number > 0:
+            entered = self.ledger().where(F.col("batch") < batch.number)
+            verdicts = verdicts.join(entered, "file_id", "left_anti")
+        self.record(LEDGER, verdicts, batch)

@@ -26,7 +26,7 @@ def test_from_a_csv_file_to_the_report(spark, tmp_path, out_dir):
         "hourly": common | {"profile", "weather_counts", "day_means", "top_hours"},
         "daily": common | {"extremes"},
         "weekly": common | {"extremes"},
-        "insights": {"user_types", "peak", "weekend", "seasons"},
+        "insights": {"user_types", "peak", "weekend", "seasons", "headlines"},
     }
     top_hours = spark.read.parquet(f"{report}/hourly/top_hours")
     assert values(top_hours) == [(7, 1, 9, 30), (7, 2, 8, 10)]

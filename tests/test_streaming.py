@@ -14,17 +14,20 @@ from ridetally.streaming.figures import DailyClose, LiveKpis, SlidingDemand, str
 from ridetally.streaming.hourly import HourlyTable
 from ridetally.streaming.job import StreamJob
 from ridetally.streaming.refresh import IncrementalRefresh
-from ridetally.streaming.uploads import FileIngest
+from ridetally.streaming.uploads import FileIngest, stream_file_ingest
 from tests.support import (
     as_arrow,
     assert_same_rows,
     assert_summaries_follow_hours,
+    csv_text,
     data_files,
     defined_result,
     feed,
     frame,
     hour,
+    upload,
     values,
+    write_inputs,
 )
 
 
@@ -173,3 +176,15 @@ def test_a_stopped_stream_resumes_from_its_checkpoint(spark, tmp_path, out_dir):
 
     assert values(resumed, "n_rows", "total_rentals") == [(3, 4021)]
     assert job.finished_batches() == 3
+
+
+def test_a_table_that_grew_is_replayed_without_counting_files_twice(spark, tmp_path, out_dir):
+    first, second = upload(1, csv_text(hour())), upload(2, csv_text(hour(), hour(hr=9)))
+
+    def ingest(*files: dict, progress: str = "progress") -> list[tuple]:
+        data_dir = write_inputs(tmp_path / "data", uploads=list(files))
+        return values(stream_file_ingest(spark, data_dir, out_dir, str(tmp_path / progress)))
+
+    assert ingest(first) == [(1, 1, 0, 1, 1, 10)]
+    assert ingest(first, second) == [(1, 2, 0, 3, 2, 20)]
+    assert ingest(first, progress="afresh") == [(1, 1, 0, 1, 1, 10)]

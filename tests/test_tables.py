@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridetally.schemas import DATE, LONG, fields, schema_of
 from ridetally.sources.periods import month_of
 from ridetally.sources.tables import Layout, PartitionedTable
-from tests.support import data_files, frame, hour, values
+from tests.support import as_arrow, data_files, frame, hour, values
 
 SCHEMA = schema_of(fields(LONG, "station_id", "cnt"), fields(DATE, "dteday"))
 MAY, JUNE = date(2011, 5, 1), date(2011, 6, 1)
@@ -55,6 +55,13 @@ def test_an_empty_table_still_has_its_columns(table, rows):
     assert table.stored_columns() == SCHEMA.names
 
 
+def test_append_ignores_what_a_killed_append_left_behind(table, rows):
+    abandoned = Path(table.path, "_temporary/0/task_201101010000_0001_m_000000/period=201105")
+    pq.write_to_dataset(as_arrow([hour(MAY, cnt=40)], SCHEMA), abandoned)
+    table.append(rows((4, 40, MAY)))
+    assert values(table.read(), "cnt") == [(10,), (20,), (30,), (40,)]
+
+
 def test_merge_leaves_other_periods_files_alone(table, rows):
     may_files = {name for name in data_files(table.path) if "201105" in name}
     changed = rows((2, 21, JUNE), (4, 40, JUNE))
