@@ -16,6 +16,7 @@ from ridetally.sources.feed import load_hourly
 
 # A station's series is completed in stretches of this many days, so no task holds all of it.
 _STRETCH_DAYS = 64
+_CITY_HOUR = ("city_id", "dteday", "hr")
 
 
 def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,29 +77,38 @@ def complete_days(hourly: DataFrame, max_span_hours: int = 12) -> DataFrame:
 
 def propose_readings(hourly: DataFrame) -> DataFrame:
     """For each missing reading, the exact median of those sent in its city for the same hour."""
-    city_hour = ["city_id", "dteday", "hr"]
-    group = [*city_hour, "measure"]
-    incomplete = hourly.where(reduce(or_, map(F.isnull, MEASURES)))
-    missing = incomplete.unpivot(
-        ["row_no", "station_id", *city_hour], list(MEASURES), "measure", "value"
-    ).where(F.isnull("value"))
+    group = [*_CITY_HOUR, "measure"]
+    # Donors merge into counts per value, while each missing reading keeps a row of its own.
+    owner = {name: F.when(F.isnull("value"), F.col(name)) for name in ("row_no", "station_id")}
+    counts = count_values(_incomplete_readings(hourly).withColumns(owner), [*group, *owner])
+    missing, donors = counts.where("occurrences = 0"), counts.where("occurrences > 0").drop(*owner)
+    medians = (
+        rank_values(donors, group)
+        .groupBy(*group)
+        .agg(F.max("n").alias("n"), quantile(0.5).alias("median"))
+    )
     timed = F.isnotnull("dteday") & F.isnotnull("hr")
-    needs = incomplete.groupBy(*city_hour).agg(
-        *(F.max(timed & F.isnull(measure)).alias(f"needs_{measure}") for measure in MEASURES)
+    return join_nulls_equal(missing, medians, group, "left").select(
+        "row_no",
+        "measure",
+        "station_id",
+        F.zeroifnull(F.when(timed, F.col("n"))).alias("n_donors"),
+        F.when(timed, F.col("median")).alias("filled_value"),
     )
-    offers = ({"measure": m, "value": F.when(F.col(f"needs_{m}"), F.col(m))} for m in MEASURES)
-    donors = (
-        join_nulls_equal(hourly, needs, city_hour)
-        .select(*city_hour, as_rows(offers))
-        .where(F.isnotnull("value"))
+
+
+def _incomplete_readings(hourly: DataFrame) -> DataFrame:
+    """One row per hourly row and measure, if some row of that city and hour lacks the measure."""
+    first_lacking = (
+        hourly.where(reduce(or_, map(F.isnull, MEASURES)))
+        .groupBy(*_CITY_HOUR)
+        .agg(*(F.min(F.when(F.isnull(m), F.col("row_no"))).alias(f"lacks_{m}") for m in MEASURES))
     )
-    medians = (
-        rank_values(count_values(donors, group), group)
-        .groupBy(*group)
-        .agg(F.max("n").alias("n_donors"), quantile(0.5).alias("filled_value"))
+    readings = as_rows(
+        {"measure": m, "value": F.col(m), "needed": F.isnotnull(f"lacks_{m}")} for m in MEASURES
     )
     return (
-        join_nulls_equal(missing, medians, group, "left")
-        .withColumn("n_donors", F.zeroifnull("n_donors"))
-        .select("row_no", "measure", "station_id", "n_donors", "filled_value")
+        join_nulls_equal(hourly, first_lacking, _CITY_HOUR)
+        .select("row_no", "station_id", *_CITY_HOUR, readings)
+        .where("needed")
     )

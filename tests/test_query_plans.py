@@ -8,12 +8,20 @@ from ridetally.catalog import jobs
 from ridetally.plans.stages import filter_by_flag
 
 REPORTS = {name: job for name, job in jobs().items() if ".reports." in job.__module__}
+BRANCHING = [
+    "describe_hourly",
+    "fill_missing_readings",
+    "fleet_allocation",
+    "rollup_profile",
+    "top_stations",
+    "weather_box_plot",
+]
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
+    def explain(rows, mode: str = "formatted") -> str:
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -40,3 +48,11 @@ def test_flag_filters_reach_the_stored_table(spark, awkward_dir, plan_of):
     plan = plan_of(filter_by_flag(spark, awkward_dir, is_peak_hour=False, is_weekend=True))
     assert "Not(EqualTo(is_peak_hour,true))" in plan and "EqualTo(is_weekend,true)" in plan
     assert "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", BRANCHING)
+def test_reports_with_several_branches_scan_the_feed_once(spark, awkward_dir, plan_of, name):
+    report = REPORTS[name](spark, awkward_dir)
+    report.collect()
+    final_plan = plan_of(report, "simple").partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet [row_no") == 1
