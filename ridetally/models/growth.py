@@ -35,6 +35,9 @@ RIDGE = 0.1
 # Standard errors on either side of an estimate for a 95% band.
 BAND = 1.96
 MILD_CELSIUS = 20.0
+# A day with less than this share of its station's usual hours was cut short by an outage. It says
+# nothing about demand, so it stays out of the fit and its shortfall goes to the network effect.
+FULL_DAY_SHARE = 0.6
 
 
 def adjusted_growth_trend(
@@ -72,19 +75,25 @@ def station_days(hourly: DataFrame) -> DataFrame:
         "warmth": warmth,
         "warmth_squared": warmth * warmth,
         "is_weekend": (F.weekday("date") >= 5).cast("double"),
+        "is_full": F.col("n_hours") >= FULL_DAY_SHARE * F.median("n_hours").over(station),
+    }
+    usual = {
+        f"usual_{name}": F.avg(F.when(F.col("is_full"), F.col(name))).over(station)
+        for name in (*INPUTS, "log_rentals")
     }
     return (
         dated(hourly)
         .where(F.col("cnt") > 0)
         .groupBy("city_id", "station_id", "date")
         .agg(
+            F.count("*").alias("n_hours"),
             F.sum("cnt").alias("rentals"),
             F.avg(F.when(F.col("temp").between(-1, 2), F.col("temp_celsius"))).alias("temp"),
             share_of(2).alias("mist_share"),
             share_of(3, 4).alias("rain_share"),
         )
         .withColumns(inputs)
-        .withColumns({f"usual_{n}": F.avg(n).over(station) for n in (*INPUTS, "log_rentals")})
+        .withColumns(usual)
     )
 
 
@@ -93,7 +102,7 @@ def fit_cities(days: DataFrame) -> DataFrame:
     deviations = (
         F.avg(F.col(name) - F.col(f"usual_{name}")).alias(name) for name in (*INPUTS, "log_rentals")
     )
-    city_days = days.groupBy("city_id", "date").agg(*deviations)
+    city_days = days.where("is_full").groupBy("city_id", "date").agg(*deviations)
     penalties = dict.fromkeys(INPUTS, RIDGE)
     fits = fit_least_squares(city_days, ["city_id"], "log_rentals", INPUTS, penalties)
     return fits.select("city_id", "slopes", "covariance")
@@ -103,7 +112,8 @@ def decompose(days: DataFrame, fits: DataFrame) -> DataFrame:
     """One row per city and day with the factors of its rentals."""
     city = Window.partitionBy("city_id")
     unusual = {name: F.col(name) - F.col(f"usual_{name}") for name in INPUTS}
-    fitted = F.exp(F.col("usual_log_rentals") + _effect(unusual))
+    modelled = F.exp(F.col("usual_log_rentals") + _effect(unusual))
+    fitted = F.when(F.col("is_full"), modelled).otherwise(F.col("rentals"))
     city_days = (
         days.join(fits, "city_id")
         .groupBy("city_id", "date")

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -124,7 +125,7 @@ def test_unused_centres_are_replaced_while_distinct_profiles_remain(spark, n_dis
     assert set(values(members, "cluster")) == {(cluster,) for cluster in range(n_used)}
 
 
-def test_growth_is_recovered_although_a_large_station_joins(spark, tmp_path):
+def test_growth_is_recovered_despite_outages_and_a_large_new_station(spark, tmp_path):
     rng = np.random.default_rng(5)
     rows = []
     for n in range(730):
@@ -133,13 +134,14 @@ def test_growth_is_recovered_although_a_large_station_joins(spark, tmp_path):
         demand = 1.2 ** (n / 365.25) * season * (0.5 if rains else 1) * rng.lognormal(0, 0.05)
         sizes = {1: 100, 2: 1000} if n >= 400 else {1: 100}
         day, weather = date(2011, 1, 1) + timedelta(n), 3 if rains else 1
-        for station_id, size in sizes.items():
-            rows.append(hour(day, 8, station_id, cnt=int(size * demand), weathersit=weather))
+        hours = [8] if n >= 700 else [8, 12, 17]
+        for (station_id, size), hr in product(sizes.items(), hours):
+            rows.append(hour(day, hr, station_id, cnt=int(size * demand), weathersit=weather))
 
     data_dir = write_inputs(tmp_path, rentals=feed(*rows))
     trend = adjusted_growth_trend(spark, data_dir).toArrow().to_pandas().sort_values("date")
 
-    first, last = trend.iloc[0], trend.iloc[-1]
+    first, last = trend.iloc[0], trend.iloc[699]
     assert 17 < first.growth_pct_low < 20 < first.growth_pct_high < 23
     assert last.network_effect / first.network_effect == pytest.approx(11, rel=0.05)
     assert trend.weather_effect.min() / trend.weather_effect.max() == pytest.approx(0.5, rel=0.05)
