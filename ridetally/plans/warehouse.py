@@ -40,10 +40,6 @@ class Warehouse:
     def load(self, hourly: DataFrame) -> None:
         """Replace all three tables, given one row per station hour."""
         self.hourly.overwrite(hourly)
-        self.rebuild_summaries()
-
-    def rebuild_summaries(self) -> None:
-        """Replace both summaries."""
         run_together(self.spark, self.rebuild_daily, self.rebuild_weekly)
 
     def rebuild_daily(self) -> None:

@@ -99,6 +99,7 @@ def _uploads(rng: random.Random) -> list[dict]:
         *(f"{HEADER}\n{good}\n{line}\n{good}" for line in odd_lines),
         *(csv_text(hour(dteday=day)) for day in ("2011-02-29", "2011-1-1", "2011-01-01 00:00:00")),
         *(csv_text(hour(season=code)) for code in ("1.5", " 1", "x", "99999999999", '"1', None)),
+        *(csv_text(hour(cnt=count)) for count in ("-", "1-2", "--1", "+1", "-0")),
         *(csv_text(hour(temp=reading)) for reading in ("1e-1", "NaN", "1.2.3", "-3")),
         csv_text(hour(None)),
         csv_text(hour("2013-01-01"), hour(season=None)),
