@@ -20,7 +20,7 @@ def table_shape(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Store the three tables and catalogue them: rows, number of columns and each column's name."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "table-shape"))
     warehouse.load(load_hourly(spark, data_dir))
-    return reduce(DataFrame.unionByName, map(catalogue, warehouse.tables.values()))
+    return reduce(DataFrame.unionByName, map(shape_of, warehouse.tables.values()))
 
 
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,7 +47,7 @@ def explore(spark: SparkSession, tables_dir: str, report_dir: str | None = None)
     return write_table(headlines, f"{report_dir}/insights/headlines")
 
 
-def catalogue(table: PartitionedTable) -> DataFrame:
+def shape_of(table: PartitionedTable) -> DataFrame:
     """One row per stored column of a table, each with the table's row and column count."""
     names = table.stored_columns()
     return (
@@ -68,18 +68,18 @@ def _report_parts(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
     arrival = [F.asc_nulls_last(origin) for origin in ORIGINS]
     shown = profiles.PREVIEW_ROWS
     return {
-        "hourly/shape": lambda: catalogue(warehouse.hourly),
+        "hourly/shape": lambda: shape_of(warehouse.hourly),
         "hourly/profile": lambda: profiles.profile_rows(hourly),
         "hourly/preview": lambda: first_rows(hourly, STATION, arrival, shown["hourly"]),
         "hourly/statistics": lambda: statistics.describe_station_hours(hourly),
         "hourly/weather_counts": lambda: rankings.count_labels(hourly, STATION, ["weather_desc"]),
         "hourly/day_means": lambda: rankings.rank_day_names(hourly, STATION),
         "hourly/top_hours": lambda: rankings.rank_hours(hourly, STATION),
-        "daily/shape": lambda: catalogue(warehouse.daily),
+        "daily/shape": lambda: shape_of(warehouse.daily),
         "daily/preview": lambda: first_rows(daily, STATION, ["date"], shown["daily"]),
         "daily/statistics": lambda: statistics.describe_totals(daily),
         "daily/extremes": lambda: rankings.extreme_days(daily, STATION),
-        "weekly/shape": lambda: catalogue(warehouse.weekly),
+        "weekly/shape": lambda: shape_of(warehouse.weekly),
         "weekly/preview": lambda: first_rows(weekly, STATION, ["year", "week"], shown["weekly"]),
         "weekly/statistics": lambda: statistics.describe_totals(weekly),
         "weekly/extremes": lambda: rankings.best_week(weekly, STATION),

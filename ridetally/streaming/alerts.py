@@ -1,5 +1,7 @@
 """Alerts for operators: stations that fall silent, and hours that outgrow a station's docks."""
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,9 +41,11 @@ def stream_capacity_alerts(
 ) -> DataFrame:
     """Stream the feed and list the hours with more rentals than the station has docks."""
     stations, cities = STATIONS.read(spark, data_dir), CITIES.read(spark, data_dir)
-    return replay(CapacityAlerts(spark, stations, cities, out_dir, progress_dir), data_dir)
+    job = CapacityAlerts(spark, out_dir, progress_dir, stations=stations, cities=cities)
+    return replay(job, data_dir)
 
 
+@dataclass
 class SilentStations(StreamJob):
     """Keeps one row per silence in `silence_alerts`; `resumed_at` is filled in when it ends.
 
@@ -51,17 +55,12 @@ class SilentStations(StreamJob):
 
     columns = ("row_no", "station_id", "received_at")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str | None = None,
-        progress_dir: str | None = None,
-        max_silent_hours: int = 48,
-    ):
-        super().__init__(spark, out_dir, progress_dir)
-        self.max_silent_hours = max_silent_hours
+    max_silent_hours: int = 48
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
         self.path = f"{self.out_dir}/silence_alerts"
-        self.spells = Snapshots(spark, f"{self.progress_dir}/spells")
+        self.spells = Snapshots(self.spark, f"{self.progress_dir}/spells")
 
     def update(self, batch: Batch) -> None:
         # No silence fits inside a block of the tolerated length, so its two ends stand for it.
@@ -104,24 +103,19 @@ class SilentStations(StreamJob):
         )
 
 
+@dataclass
 class CapacityAlerts(StreamJob):
     """Keeps one row per overloaded hour in `capacity_alerts`. Only an hour's first row counts."""
 
     columns = ("row_no", "city_id", *HOUR_KEY, "cnt")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        stations: DataFrame,
-        cities: DataFrame,
-        out_dir: str | None = None,
-        progress_dir: str | None = None,
-    ):
-        super().__init__(spark, out_dir, progress_dir)
-        self.stations = stations.select("station_id", "station_name", "docks").where("docks > 0")
-        self.cities = cities.select("city_id", "city_name")
-        self.log = WinnerLog(spark, self.progress_dir, self.schema)
-        self.alerts = PartitionedTable(spark, self.out_dir, CAPACITY_ALERTS)
+    stations: DataFrame = field(kw_only=True)
+    cities: DataFrame = field(kw_only=True)
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
+        self.alerts = PartitionedTable(self.spark, self.out_dir, CAPACITY_ALERTS)
 
     def update(self, batch: Batch) -> None:
         self.log.advance(batch).apply_to(self.alerts, self._overloaded)
@@ -130,8 +124,9 @@ class CapacityAlerts(StreamJob):
         return self.alerts.read()
 
     def _overloaded(self, hours: DataFrame) -> DataFrame:
+        sized = self.stations.select("station_id", "station_name", "docks").where("docks > 0")
         return (
-            hours.join(self.stations, "station_id")
+            hours.join(sized, "station_id")
             .where(F.col("cnt") > F.col("docks"))
             .join(self.cities, "city_id", "left")
         )

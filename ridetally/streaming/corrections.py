@@ -1,6 +1,6 @@
 """Applying corrections to the stored hourly table as they arrive, in any order and repeatedly."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,7 @@ def stream_corrections(
     return replay(job, data_dir)
 
 
+@dataclass
 class CorrectionStream(StreamJob):
     """Corrects the `hourly` table that already lies in `out_dir`, and maintains `daily_totals`.
 
@@ -49,13 +50,13 @@ class CorrectionStream(StreamJob):
 
     source = CORRECTIONS
 
-    def __init__(
-        self, spark: SparkSession, out_dir: str | None = None, progress_dir: str | None = None
-    ):
-        super().__init__(spark, out_dir, progress_dir)
-        self.log = WinnerLog(spark, self.progress_dir, self.schema, PRECEDENCE, highest_wins=True)
-        self.hourly = PartitionedTable(spark, self.out_dir, AMENDED_HOURLY)
-        self.totals = PartitionedTable(spark, self.out_dir, DAILY_TOTALS)
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        self.log = WinnerLog(
+            self.spark, self.progress_dir, self.schema, PRECEDENCE, highest_wins=True
+        )
+        self.hourly = PartitionedTable(self.spark, self.out_dir, AMENDED_HOURLY)
+        self.totals = PartitionedTable(self.spark, self.out_dir, DAILY_TOTALS)
 
     def update(self, batch: Batch) -> None:
         self.hourly.recover()

@@ -1,5 +1,7 @@
 """City figures that follow the feed: live totals, closed days and sliding 24-hour demand."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,24 +46,23 @@ def stream_sliding_demand(
     return replay(SlidingDemand(spark, out_dir, progress_dir, years), data_dir)
 
 
+@dataclass
 class LiveKpis(StreamJob):
     """Publishes `city_kpis`, one row per city, after every batch."""
 
     columns = ("row_no", "city_id", *HOUR_KEY, "received_at", "temp", "casual", "cnt")
 
-    def __init__(
-        self, spark: SparkSession, out_dir: str | None = None, progress_dir: str | None = None
-    ):
-        super().__init__(spark, out_dir, progress_dir)
+    def __post_init__(self) -> None:
+        super().__post_init__()
         self.path = f"{self.out_dir}/city_kpis"
-        self.log = WinnerLog(spark, self.progress_dir, self.schema)
+        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
         figures = {
             **_demand_figures(),
             "casual": (F.zeroifnull("casual"), F.sum),
             "peak": (_rentals_if(is_peak_hour()), F.sum),
             "last_received_at": (F.col("received_at"), F.max),
         }
-        self.tally = Tally(spark, self.progress_dir, CITY, figures)
+        self.tally = Tally(self.spark, self.progress_dir, CITY, figures)
 
     def update(self, batch: Batch) -> None:
         kpis = self.tally.update(self.log.advance(batch)).select(
@@ -77,6 +78,7 @@ class LiveKpis(StreamJob):
         return self.spark.read.parquet(self.path)
 
 
+@dataclass
 class DailyClose(StreamJob):
     """Publishes a city's day in `closed_days` once the feed's clock has passed its deadline.
 
@@ -86,19 +88,14 @@ class DailyClose(StreamJob):
 
     columns = ("row_no", "city_id", *HOUR_KEY, "received_at", "cnt")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str | None = None,
-        progress_dir: str | None = None,
-        grace_hours: int = 48,
-    ):
-        super().__init__(spark, out_dir, progress_dir)
-        self.grace_hours = grace_hours
+    grace_hours: int = 48
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
         self.path = f"{self.out_dir}/closed_days"
-        self.log = WinnerLog(spark, self.progress_dir, self.schema)
+        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
         self.late_rows = PartitionedTable(
-            spark, self.out_dir, Layout("late_rows", self.schema, month_of)
+            self.spark, self.out_dir, Layout("late_rows", self.schema, month_of)
         )
         late = self._is_late()
         figures = {
@@ -108,7 +105,7 @@ class DailyClose(StreamJob):
             "late_rentals": (_rentals_if(late), F.sum),
             "last_received_at": (F.col("received_at"), F.max),
         }
-        self.tally = Tally(spark, self.progress_dir, ["city_id", "dteday"], figures)
+        self.tally = Tally(self.spark, self.progress_dir, ["city_id", "dteday"], figures)
 
     def update(self, batch: Batch) -> None:
         changes = self.log.advance(batch)
@@ -144,24 +141,20 @@ class DailyClose(StreamJob):
         return F.col("received_at") >= self._deadline()
 
 
+@dataclass
 class SlidingDemand(StreamJob):
     """Publishes `sliding_demand` after every batch. A late row still reaches its four windows."""
 
     columns = ("row_no", "city_id", *HOUR_KEY, "temp", "cnt")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str | None = None,
-        progress_dir: str | None = None,
-        years: Years = SERVICE_YEARS,
-    ):
-        super().__init__(spark, out_dir, progress_dir)
-        self.years = years
+    years: Years = SERVICE_YEARS
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
         self.path = f"{self.out_dir}/sliding_demand"
-        self.log = WinnerLog(spark, self.progress_dir, self.schema)
+        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
         key = ["city_id", "window_start"]
-        self.tally = Tally(spark, self.progress_dir, key, _demand_figures(), self._in_windows)
+        self.tally = Tally(self.spark, self.progress_dir, key, _demand_figures(), self._in_windows)
 
     def update(self, batch: Batch) -> None:
         windows = self.tally.update(self.log.advance(batch))

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ class Batch:
     is_retry: bool
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that follows an inbox and keeps its results in `out_dir` current.
 
@@ -29,16 +31,18 @@ class StreamJob(ABC):
     folder resumes; a new folder starts from nothing and replaces the job's earlier results.
     """
 
-    source: InputTable = RENTALS
+    source: ClassVar[InputTable] = RENTALS
     # The columns of `source` that the job reads; all of them if empty.
-    columns: tuple[str, ...] = ()
-
-    def __init__(
-        self, spark: SparkSession, out_dir: str | None = None, progress_dir: str | None = None
-    ):
-        self.spark = spark
-        self.out_dir = out_dir or storage.new_folder(spark, type(self).__name__.lower())
-        self.progress_dir = progress_dir or f"{self.out_dir}/progress/{type(self).__name__.lower()}"
+    columns: ClassVar[tuple[str, ...]] = ()
+
+    spark: SparkSession
+    out_dir: str | None = None
+    progress_dir: str | None = None
+
+    def __post_init__(self) -> None:
+        name = type(self).__name__.lower()
+        self.out_dir = self.out_dir or storage.new_folder(self.spark, name)
+        self.progress_dir = self.progress_dir or f"{self.out_dir}/progress/{name}"
         self._markers = f"{self.progress_dir}/batches"
 
     @property

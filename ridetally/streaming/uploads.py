@@ -1,6 +1,6 @@
 """Taking in uploaded CSV files as they arrive."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +33,20 @@ def stream_file_ingest(
     return replay(FileIngest(spark, out_dir, progress_dir, years), data_dir)
 
 
+@dataclass
 class FileIngest(StreamJob):
     """Keeps a verdict per file in `file_ledger`, and each hour's earliest line in `hourly`."""
 
     source = UPLOADS
     columns = ("file_id", "city_id", "station_id", "csv_text")
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        out_dir: str | None = None,
-        progress_dir: str | None = None,
-        years: Years = SERVICE_YEARS,
-    ):
-        super().__init__(spark, out_dir, progress_dir)
-        self.years = years
+    years: Years = SERVICE_YEARS
+
+    def __post_init__(self) -> None:
+        super().__post_init__()
         line = StructType([UPLOADED_HOURLY.schema[name] for name in LINE_COLUMNS])
-        self.log = WinnerLog(spark, self.progress_dir, line, LINE_ORDER)
-        self.hourly = PartitionedTable(spark, self.out_dir, UPLOADED_HOURLY)
+        self.log = WinnerLog(self.spark, self.progress_dir, line, LINE_ORDER)
+        self.hourly = PartitionedTable(self.spark, self.out_dir, UPLOADED_HOURLY)
 
     def update(self, batch: Batch) -> None:
         with checked_delivery(self.spark, batch.rows, self.years) as delivery:

@@ -10,6 +10,7 @@ JOBS = jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
 # The streaming jobs meet the awkward tables in `test_streaming`, in shuffled batches.
 BATCH = [name for name in DEFINED if ".streaming." not in JOBS[name].__module__]
+FITTED = [name for name, job in JOBS.items() if ".models." in job.__module__]
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -22,3 +23,8 @@ def test_awkward_tables(spark, awkward_dir, name):
     expected = defined_result(awkward_dir, name)
     assert len(expected) > 0
     assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("name", [*FITTED, "stream_daily_close"])
+def test_jobs_that_iterate_accept_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).collect() == []

@@ -96,7 +96,8 @@ def test_every_first_row_is_either_stored_or_quarantined(spark, awkward_dir):
 
 
 def test_capacity_alerts_are_raised_once(spark, awkward_dir):
-    job = CapacityAlerts(spark, STATIONS.read(spark, awkward_dir), CITIES.read(spark, awkward_dir))
+    stations, cities = STATIONS.read(spark, awkward_dir), CITIES.read(spark, awkward_dir)
+    job = CapacityAlerts(spark, stations=stations, cities=cities)
     run_roughly(job, awkward_dir)
     assert_same_rows(job.result(), defined_result(awkward_dir, "stream_capacity_alerts"))
 
