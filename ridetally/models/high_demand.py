@@ -61,7 +61,7 @@ class HighDemandClassifier:
         DemandModel.train(examples).save(f"{folder}/demand")
         demand = DemandModel.load(spark, f"{folder}/demand")
         _fit_odds(demand.predict(examples)).write().overwrite().save(f"{folder}/odds")
-        return cls(demand, GeneralizedLinearRegressionModel.load(f"{folder}/odds"))
+        return cls.load(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -70,7 +70,7 @@ class HighDemandClassifier:
         return cls(DemandModel.load(spark, f"{folder}/demand"), odds)
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Add `probability` to the demand model's inputs, which must include `station_mean`."""
+        """Add `probability` to rows from `with_model_inputs`."""
         log_odds = linear_predictor(self.odds, _features())
         scored = _with_margin(self.demand.predict(inputs))
         return scored.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("margin", "size")
@@ -78,7 +78,7 @@ class HighDemandClassifier:
 
 def _with_margin(predictions: DataFrame) -> DataFrame:
     """Add the threshold's `size` and the prediction's `margin` over it, both as logarithms."""
-    size = F.log1p(F.floor(HIGH * F.col("station_mean")))
+    size = F.log1p(F.floor(HIGH * F.col("usual_rentals")))
     return predictions.withColumns({"margin": F.log(F.col("predicted") + 0.5) - size, "size": size})
 
 

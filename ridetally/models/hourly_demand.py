@@ -97,7 +97,7 @@ def linear_predictor(model: GeneralizedLinearRegressionModel, features: list[Col
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A Poisson regression for the weather, and each station's `levels` by slot."""
+    """A Poisson regression for the weather, and each station's `levels` by slot and mean."""
 
     weather: GeneralizedLinearRegressionModel
     stations: DataFrame
@@ -123,7 +123,7 @@ class DemandModel:
         )
 
     def predict(self, inputs: DataFrame) -> DataFrame:
-        """Add `predicted` to rows from `with_model_inputs`; 0 for a station never seen.
+        """Add `predicted` and `usual_rentals` to `with_model_inputs`; 0 for a station never seen.
 
         A slot without history borrows the same hour of the other kind of day. Failing that it gets
         the station's lowest level, because stations skip the hours in which little happens.
@@ -137,6 +137,7 @@ class DemandModel:
         return (
             inputs.join(self.stations, "station_id", "left")
             .withColumn("predicted", level * _weather_factor(self.weather))
+            .withColumn("usual_rentals", F.zeroifnull("usual_rentals"))
             .drop("levels")
         )
 
@@ -178,6 +179,8 @@ def _fit_levels(examples: DataFrame, weather_factor: Column) -> DataFrame:
         examples.withColumn("weather", weather_factor)
         .groupBy("station_id", "slot")
         .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("cnt").alias("rentals"),
             (F.sum("cnt") / F.sum("weather")).alias("level"),
             F.sum(weight * F.col("cnt")).alias("recent_rentals"),
             F.sum(weight * F.col("weather")).alias("recent_weather"),
@@ -189,6 +192,7 @@ def _fit_levels(examples: DataFrame, weather_factor: Column) -> DataFrame:
         .agg(
             F.map_from_entries(F.collect_list(F.struct("slot", "level"))).alias("levels"),
             F.coalesce(trend, F.lit(1.0)).alias("trend"),
+            (F.sum("rentals") / F.sum("n_rows")).alias("usual_rentals"),
         )
         .withColumn("levels", F.transform_values("levels", lambda _, level: level * F.col("trend")))
         .drop("trend")

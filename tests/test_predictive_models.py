@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 
 from ridetally.models.forecast import daily_demand_forecast
-from ridetally.models.high_demand import high_demand_classifier
-from ridetally.models.hourly_demand import hourly_demand_model
+from ridetally.models.high_demand import HighDemandClassifier, high_demand_classifier
+from ridetally.models.hourly_demand import hourly_demand_model, with_model_inputs
+from ridetally.schemas import COUNTS
+from ridetally.sources.feed import load_hourly
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, defined_result, values, write_inputs
 
@@ -64,6 +66,12 @@ def test_classifier_beats_the_base_rate(spark, sample_dir, out_dir):
     assert error <= 0.7 * baseline
     assert reported_errors(spark, out_dir) == pytest.approx((error, baseline))
 
+    # The stored copy must give the same answers for hours whose rentals are not known yet.
+    coming = with_model_inputs(load_hourly(spark, sample_dir).drop(*COUNTS))
+    scored = HighDemandClassifier.load(spark, f"{out_dir}/model").predict(coming)
+    again = dict(values(scored, "row_no", "probability"))
+    np.testing.assert_allclose(result.row_no.map(again), result.probability)
+
 
 def test_forecast_beats_the_same_day_last_week(spark, sample_dir, out_dir):
     training, held_out = split_days(sample_dir)
