@@ -73,12 +73,17 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
 
 def write_text(spark: SparkSession, location: str, text: str = "") -> None:
     """Create a small text file. Readers see all of it or no file at all."""
+    write_bytes(spark, location, text.encode())
+
+
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file. Readers see all of it or no file at all."""
     folder, _, name = location.rpartition("/")
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
     file_system, path = _locate(spark, draft)
     stream = file_system.create(path)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, location)
