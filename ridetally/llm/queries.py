@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.llm.exact_dedup import DigestIndex
+from ridetally.llm.html_text import extract_main_text
+from ridetally.llm.language import fit_language_model, held_out, identify_languages
+from ridetally.llm.licenses import scan_licenses
 from ridetally.llm.mixing import capped_weights, mix_sources
+from ridetally.llm.near_dedup import near_duplicate_classes
+from ridetally.llm.packing import pack_documents
 from ridetally.llm.quality import STATISTICS, apply_quality_rules
 from ridetally.llm.substring_dedup import remove_repeated_passages
+from ridetally.llm.tokens import Vocabulary
 from ridetally.sources.storage import new_folder
 
 
@@ -42,9 +48,48 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles and a similarity of 75%."""
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in a mix where no source weighs over twice the mean source."""
     docs = read_documents(spark, data_dir)
     schedule = ("block", "release", "deadline", "slot", "position", "selected")
     mixed = mix_sources(docs, capped_weights(docs))
     return mixed.select("doc_id", "source", "target_weight", *schedule)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each notice, and one with nulls for each document that has none."""
+    scanned = scan_licenses(read_documents(spark, data_dir))
+    notices = scanned.select(
+        "doc_id", F.col("license").alias("document_license"), F.inline_outer("notices")
+    )
+    return notices.withColumns({name: F.array_join(name, " ") for name in notices.columns[-2:]})
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    return extract_main_text(read_pages(spark, data_dir)).select("page_id", "url", "text", "n_chars")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    pieces = pack_documents(read_documents(spark, data_dir), Vocabulary.load(tokenizer))
+    return with_checksums(pieces).drop("ids")
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
+    place = ("doc_tokens", "sequence_id", "offset", "score", "ids")
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out fifth of them."""
+    docs = read_documents(spark, data_dir)
+    predicted = identify_languages(docs, fit_language_model(docs.where(~held_out())))
+    return predicted.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
