@@ -13,6 +13,7 @@ from ridetally.sources.inputs import RENTALS
 from tests.support import (
     as_arrow,
     assert_same_rows,
+    data_files,
     defined_result,
     feed,
     hour,
@@ -80,6 +81,25 @@ def test_wrong_source_columns_stop_the_run_before_any_write(spark, tmp_path, out
     assert not Path(out_dir).exists()
 
 
+def test_unfit_input_leaves_the_earlier_tables(spark, tmp_path, mixed_dir, empty_dir, out_dir):
+    full_refresh(spark, mixed_dir, out_dir)
+    files, good = data_files(out_dir), as_arrow(MIXED_FEED)
+    later_files = {
+        "renamed": good.rename_columns({"cnt": "count"}),
+        "reordered": good.select([*good.column_names[:-2], "cnt", "registered"]),
+        "one missing": good.drop_columns("hum"),
+    }
+    for name, later in later_files.items():
+        table = RENTALS.path(str(tmp_path / name))
+        pq.write_to_dataset(good, table, basename_template="a{i}.parquet")
+        pq.write_to_dataset(later, table, basename_template="b{i}.parquet")
+        with pytest.raises(ValidationError, match="b0.parquet"):
+            full_refresh(spark, str(tmp_path / name), out_dir)
+    with pytest.raises(ValidationError, match="empty"):
+        full_refresh(spark, empty_dir, out_dir, RunOptions(strict=True))
+    assert data_files(out_dir) == files
+
+
 def test_a_resumed_run_repeats_only_the_failed_stage(spark, mixed_dir, out_dir):
     reconciled = refresh_resume(spark, mixed_dir, out_dir)
 
