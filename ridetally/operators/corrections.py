@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ridetally.functions.aggregates import total
 from ridetally.operators.dedup import keep_first
+from ridetally.operators.features import enrich
 from ridetally.operators.summaries import dated
 from ridetally.schemas import HOUR_KEY
 
@@ -18,9 +19,9 @@ def names_an_hour() -> Column:
 
 
 def unusable_corrections(corrections: DataFrame) -> DataFrame:
-    """The corrections that name no hour, with the `reason`."""
+    """The corrections that name no hour, once each, with the `reason`."""
     reason = F.when(F.isnull("dteday"), "no_date").otherwise("no_hour")
-    return corrections.where(~names_an_hour()).withColumn("reason", reason)
+    return corrections.where(~names_an_hour()).distinct().withColumn("reason", reason)
 
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
@@ -29,6 +30,13 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return keep_first(corrections.where(names_an_hour()), HOUR_KEY, latest_first)
 
 
+def corrected(hourly: DataFrame, latest: DataFrame) -> DataFrame:
+    """The hourly rows as they are once `latest` is applied."""
+    untouched = hourly.join(latest, list(HOUR_KEY), "left_anti")
+    replacements = enrich(latest.where("NOT withdrawn"))
+    return untouched.unionByName(replacements, allowMissingColumns=True).select(*hourly.columns)
+
+
 def restated_days(hourly: DataFrame, latest: DataFrame) -> DataFrame:
     """The station days whose row count or total would change if `latest` were applied."""
     day = ["station_id", "dteday"]

@@ -1,21 +1,27 @@
 """Carrying corrections into the stored tables without reloading them.
 
-Only the months that hold a corrected hour are rewritten. Each call settles an hour by the
-corrections it is given, so pass all that are known; `ridetally.streaming.corrections` is the job
-for corrections that trickle in out of order.
+Only the corrected rows are written. Each call settles an hour by the corrections it is given, so
+pass all that are known; `ridetally.streaming.corrections` is the job for corrections that trickle
+in out of order.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.execution import run_together
-from ridetally.operators.corrections import latest_corrections, restated_days, unusable_corrections
+from ridetally.operators.corrections import (
+    corrected,
+    latest_corrections,
+    restated_days,
+    unusable_corrections,
+)
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.schemas import HOUR_KEY
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.feed import load_hourly
 from ridetally.sources.inputs import CORRECTIONS
 from ridetally.sources.periods import months_in
 from ridetally.sources.storage import new_folder
-from ridetally.sources.tables import PartitionedTable, write_table
+from ridetally.sources.tables import write_table
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -46,33 +52,38 @@ def summary_restatement(
 
 def correct_hours(warehouse: Warehouse, corrections: DataFrame) -> None:
     """Update, insert and delete hours in the hourly table alone. Doing it twice changes nothing."""
-    warehouse.recover()
-    latest, months = _settle(warehouse, corrections)
-    merge_corrections(warehouse.hourly, latest, months)
+    merge_corrections(warehouse.hourly, _settle(warehouse, corrections))
 
 
 def restate(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
-    """Correct the hourly table and both summaries; return the days whose figures changed."""
+    """Correct both summaries and the hourly table; return the days whose figures changed.
+
+    The hourly table changes last, so a run that is stopped and repeated lists the same days.
+    """
     warehouse.recover()
-    latest, months = _settle(warehouse, corrections)
+    latest = _settle(warehouse, corrections)
+    months = months_in(latest)
     changes = restated_days(warehouse.hourly.read(months), latest)
-    notice = write_table(changes, f"{warehouse.folder}/restated_days")
-    merge_corrections(warehouse.hourly, latest, months)
-    warehouse.refresh_summaries(latest, months)
+    notice, _ = run_together(
+        warehouse.spark,
+        lambda: write_table(changes, f"{warehouse.folder}/restated_days"),
+        lambda: warehouse.refresh_summaries(latest, months, lambda hours: corrected(hours, latest)),
+    )
+    merge_corrections(warehouse.hourly, latest)
     return notice
 
 
-def merge_corrections(hourly: PartitionedTable, latest: DataFrame, months: set[int]) -> None:
-    """Apply one correction per hour, all dated within `months`. Derived columns follow."""
-    hourly.merge(months, latest.select(*HOUR_KEY), latest.where("NOT withdrawn"))
+def merge_corrections(hourly: AmendableTable, latest: DataFrame) -> None:
+    """Apply one correction per hour. Derived columns follow."""
+    hourly.amend(latest.where("NOT withdrawn"), outdated=latest.where("withdrawn"))
 
 
-def _settle(warehouse: Warehouse, corrections: DataFrame) -> tuple[DataFrame, set[int]]:
-    """Quarantine unusable corrections; store and return those that hold, with their months."""
+def _settle(warehouse: Warehouse, corrections: DataFrame) -> DataFrame:
+    """Quarantine unusable corrections; store and return those that hold."""
     folder = warehouse.folder
     latest, _ = run_together(
         warehouse.spark,
         lambda: write_table(latest_corrections(corrections), f"{folder}/applied_corrections"),
         lambda: write_table(unusable_corrections(corrections), f"{folder}/quarantined_corrections"),
     )
-    return latest, months_in(latest)
+    return latest

@@ -1,5 +1,6 @@
 """The hourly, daily and weekly tables of one output folder, and how they follow each other."""
 
+from collections.abc import Callable
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -12,18 +13,24 @@ from ridetally.functions.aggregates import total
 from ridetally.functions.dates import week_key
 from ridetally.operators.features import enrich
 from ridetally.operators.summaries import dated, summarise_days, summarise_weeks
-from ridetally.sources.periods import month_of, months_sharing_a_week, year_of, years_of
+from ridetally.sources.amendments import AmendableTable
+from ridetally.sources.periods import month_of, months_sharing_a_week, year_of
 from ridetally.sources.storage import scratch_folder
-from ridetally.sources.tables import Layout, PartitionedTable, write_table
+from ridetally.sources.tables import Layout, write_table
 
 HOURLY = Layout(
-    "hourly", schemas.HOURLY, month_of, derived=tuple(schemas.DERIVED.names), derive=enrich
+    "hourly",
+    schemas.HOURLY,
+    schemas.HOUR_KEY,
+    month_of,
+    derived=tuple(schemas.DERIVED.names),
+    derive=enrich,
 )
 UPLOADED_HOURLY = replace(HOURLY, schema=schemas.UPLOADED_HOURLY)
 # Reads either of the two above, and keeps their origin columns when it rewrites a month.
 AMENDED_HOURLY = replace(HOURLY, schema=schemas.AMENDED_HOURLY, optional=schemas.ORIGINS)
-DAILY = Layout("daily", schemas.DAILY, partial(month_of, "date"))
-WEEKLY = Layout("weekly", schemas.WEEKLY, year_of)
+DAILY = Layout("daily", schemas.DAILY, ("station_id", "date"), partial(month_of, "date"))
+WEEKLY = Layout("weekly", schemas.WEEKLY, ("station_id", "year", "week"), year_of)
 
 
 class Warehouse:
@@ -32,9 +39,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str, hourly_layout: Layout = HOURLY):
         self.spark = spark
         self.folder = folder
-        self.hourly = PartitionedTable(spark, folder, hourly_layout)
-        self.daily = PartitionedTable(spark, folder, DAILY)
-        self.weekly = PartitionedTable(spark, folder, WEEKLY)
+        self.hourly = AmendableTable(spark, folder, hourly_layout)
+        self.daily = AmendableTable(spark, folder, DAILY)
+        self.weekly = AmendableTable(spark, folder, WEEKLY)
         self.tables = {"hourly": self.hourly, "daily": self.daily, "weekly": self.weekly}
 
     def load(self, hourly: DataFrame) -> None:
@@ -50,35 +57,61 @@ class Warehouse:
         """Replace the weekly table."""
         self.weekly.overwrite(summarise_weeks(self.hourly.read()))
 
-    def refresh_summaries(self, changed: DataFrame, months: set[int]) -> None:
+    def refresh_summaries(
+        self,
+        changed: DataFrame,
+        months: set[int],
+        pending: Callable[[DataFrame], DataFrame] = lambda hours: hours,
+    ) -> None:
         """Recompute the days and weeks that hold a (`station_id`, `dteday`) of `changed`.
 
-        `months` must cover those dates. A day or week without hourly rows left is deleted.
+        `months` must cover those dates. `pending` applies changes that the hourly table is yet to
+        get. A day or week without hourly rows left is deleted.
         """
         with scratch_folder(self.spark, "changed-days") as scratch:
             days = write_table(changed.select("station_id", "dteday").dropna().distinct(), scratch)
+            weeks = days.withColumns(week_key("dteday")).drop("dteday")
+
+            def hours_of(periods: DataFrame, within: set[int]) -> DataFrame:
+                return pending(self.hourly.read(within)).join(periods, periods.columns, "left_semi")
+
+            nearby = months_sharing_a_week(months)
             run_together(
                 self.spark,
-                lambda: self._refresh_days(days, months),
-                lambda: self._refresh_weeks(days, months),
+                lambda: self.daily.amend(summarise_days(hours_of(days, months)), dated(days)),
+                lambda: self.weekly.amend(summarise_weeks(hours_of(weeks, nearby)), weeks),
             )
 
+    def remove_stations(self, stations: DataFrame) -> None:
+        """Take every row of some stations out of all three tables."""
+
+        def remove(table: AmendableTable) -> None:
+            theirs = table.read().join(stations, "station_id", "left_semi")
+            table.amend(theirs.limit(0), outdated=theirs)
+
+        self.for_each_table(remove)
+
     def recover(self) -> None:
-        """Finish any merge that an earlier process left half done."""
+        """Finish any compaction that an earlier process left half done."""
         for table in self.tables.values():
             table.recover()
 
+    def for_each_table(self, action: Callable[[AmendableTable], None]) -> None:
+        """Do the same to the three tables, side by side."""
+        run_together(self.spark, *(partial(action, table) for table in self.tables.values()))
+
     def manifest(self) -> DataFrame:
         """One row per table: its rows, stations, rentals and size."""
 
         def describe(name: str, rentals: str) -> DataFrame:
             table = self.tables[name]
+            size = table.size_in_bytes() + table.amendments.size_in_bytes()
             return table.read().agg(
                 F.lit(name).alias("dataset"),
                 F.count("*").alias("n_rows"),
                 F.count_distinct("station_id").alias("n_stations"),
                 total(rentals).alias("total_rentals"),
-                F.lit(table.size_in_bytes() / 1024).alias("size_kb"),
+                F.lit(size / 1024).alias("size_kb"),
             )
 
         return (
@@ -108,13 +141,3 @@ class Warehouse:
             total("total_rentals", within["daily"]).alias("daily_rentals"),
             total("total_rentals", within["weekly"]).alias("weekly_rentals"),
         )
-
-    def _refresh_days(self, days: DataFrame, months: set[int]) -> None:
-        hours = self.hourly.read(months).join(days, days.columns, "left_semi")
-        self.daily.merge(months, dated(days), summarise_days(hours))
-
-    def _refresh_weeks(self, days: DataFrame, months: set[int]) -> None:
-        weeks = days.withColumns(week_key("dteday")).drop("dteday")
-        nearby = self.hourly.read(months_sharing_a_week(months))
-        hours = nearby.join(weeks, weeks.columns, "left_semi")
-        self.weekly.merge(years_of(months), weeks, summarise_weeks(hours))

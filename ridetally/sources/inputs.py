@@ -10,11 +10,10 @@ from ridetally import schemas
 
 @dataclass(frozen=True)
 class InputTable:
-    """An input table. `sequence` is a numeric SQL expression for the order of arrival."""
+    """An input table and its declared columns."""
 
     name: str
     schema: StructType
-    sequence: str | None = None
 
     def path(self, data_dir: str) -> str:
         """Where the table lies in a data folder."""
@@ -29,8 +28,8 @@ class InputTable:
         return spark.read.parquet(self.path(data_dir))
 
 
-RENTALS = InputTable("hourly_rentals", schemas.RENTALS, "row_no")
-UPLOADS = InputTable("hourly_files", schemas.UPLOADS, "file_id")
-CORRECTIONS = InputTable("hourly_corrections", schemas.CORRECTIONS, "unix_date(date(issued_at))")
+RENTALS = InputTable("hourly_rentals", schemas.RENTALS)
+UPLOADS = InputTable("hourly_files", schemas.UPLOADS)
+CORRECTIONS = InputTable("hourly_corrections", schemas.CORRECTIONS)
 STATIONS = InputTable("stations", schemas.STATIONS)
 CITIES = InputTable("cities", schemas.CITIES)

@@ -25,6 +25,11 @@ def month_of(day: str = "dteday") -> Column:
     return F.when(in_years(day, PLAUSIBLE_YEARS), month).otherwise(NO_PERIOD)
 
 
+def no_period() -> Column:
+    """The period of every row in a table that is not split by time."""
+    return F.lit(NO_PERIOD)
+
+
 def year_of(year: str = "year") -> Column:
     """The yearly period of a calendar year."""
     return F.when(F.col(year).between(*PLAUSIBLE_YEARS), F.col(year)).otherwise(NO_PERIOD)
@@ -35,11 +40,6 @@ def months_in(rows: DataFrame) -> set[int]:
     return {month for (month,) in rows.select(month_of()).distinct().collect()}
 
 
-def years_of(months: Iterable[int]) -> set[int]:
-    """The yearly periods that contain the given months."""
-    return {month // 100 for month in months}
-
-
 def months_sharing_a_week(months: Iterable[int]) -> set[int]:
     """The months and their neighbours. January and December of one year share week numbers."""
     reached = set(months)
@@ -54,12 +54,12 @@ def periods_named(folder_names: Iterable[str]) -> set[int]:
     return {int(name.removeprefix(prefix)) for name in folder_names if name.startswith(prefix)}
 
 
-def clustered(rows: DataFrame) -> DataFrame:
+def clustered(rows: DataFrame, spread_by: str) -> DataFrame:
     """Shuffle rows so that writing them by `period` gives few, evenly sized files.
 
-    A period is spread by station over more tasks the larger the cluster is. Spark then splits what
+    A period is spread by a column over more tasks the larger the cluster is. Spark then splits what
     is still too large and merges what is too small.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64("station_id"), F.lit(max(1, tasks // _USUAL_PERIODS)))
+    share = F.pmod(F.xxhash64(spread_by), F.lit(max(1, tasks // _USUAL_PERIODS)))
     return rows.withColumn("_share", share).hint("rebalance", PERIOD, "_share").drop("_share")

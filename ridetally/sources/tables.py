@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.sources import storage
-from ridetally.sources.periods import NO_PERIOD, PERIOD, clustered, periods_named
+from ridetally.sources.periods import NO_PERIOD, PERIOD, clustered, no_period, periods_named
 
 
 def parquet_writer(rows: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, schema: StructType, *paths: str) -> DataFram
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's folder name, its columns and the period that a row belongs to.
+    """A table's folder name, its columns, those that identify a row, and a row's period.
 
     Writers may leave out the `optional` columns. The `derived` ones are added by `derive` as the
     last step of every write, so they are never shuffled and never stale.
@@ -44,7 +44,8 @@ class Layout:
 
     name: str
     schema: StructType
-    period: Callable[[], Column]
+    key: tuple[str, ...]
+    period: Callable[[], Column] = no_period
     optional: tuple[str, ...] = ()
     derived: tuple[str, ...] = ()
     derive: Callable[[DataFrame], DataFrame] | None = None
@@ -91,7 +92,7 @@ class PartitionedTable:
         if earlier := self.periods():
             self.replace(earlier, rows)
         else:
-            self.append(rows)
+            parquet_writer(self._arranged(rows)).parquet(self.path, partitionBy=PERIOD)
             self._keep_schema_on_file()
         return self.read()
 
@@ -103,7 +104,11 @@ class PartitionedTable:
         writer.parquet(self.path, partitionBy=PERIOD)
 
     def replace(self, periods: set[int], rows: DataFrame) -> None:
-        """Make `rows`, which must not be read from this table, the content of `periods`."""
+        """Make `rows` the content of `periods`.
+
+        A crash while folders are being swapped can leave a period missing. Use `rewrite` if the
+        rows come from this table and could not be made again.
+        """
         old_files = {
             period: f"{self._folder(period)}/{name}"
             for period in periods
@@ -117,23 +122,24 @@ class PartitionedTable:
                 self._replace_with_nothing(period)
         self._keep_schema_on_file()
 
-    def merge(self, periods: set[int], outdated: DataFrame, rows: DataFrame) -> None:
-        """Within `periods`, drop the rows that match a non-null key in `outdated`; add `rows`.
+    def clear(self) -> None:
+        """Leave no period at all."""
+        nothing = self._arranged(read_table(self.spark, self.layout.schema))
+        parquet_writer(nothing).parquet(self.path, partitionBy=PERIOD)
+
+    def rewrite(self, periods: set[int], rows: DataFrame) -> None:
+        """Make `rows`, which are derived from this table, the content of `periods`.
 
         The periods' new content is stored in full before any of it is published. If the process
         dies while folders are being swapped, `recover` finishes the work from that copy.
         """
-        if not periods:
-            return
-        untouched = self.read(periods).join(outdated, outdated.columns, "left_anti")
-        merged = self._given(untouched).unionByName(self._given(rows))
-        with storage.scratch_folder(self.spark, "merge", self._staging) as staged:
-            parquet_writer(merged).parquet(staged)
+        with storage.scratch_folder(self.spark, "rewrite", self._staging) as staged:
+            parquet_writer(self._given(rows)).parquet(staged)
             storage.write_text(self.spark, f"{staged}/_PERIODS", json.dumps(sorted(periods)))
             self._publish_staged(staged)
 
     def recover(self) -> None:
-        """Finish an interrupted merge. Call it before reading rows in order to change them."""
+        """Finish an interrupted rewrite. Call it before reading rows in order to change them."""
         for name in storage.list_names(self.spark, self._staging):
             markers = storage.list_names(self.spark, f"{self._staging}/{name}")
             if "_PERIODS" in markers and "_PUBLISHED" not in markers:
@@ -166,7 +172,8 @@ class PartitionedTable:
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Complete rows with their period, in the tasks and the order in which to write them."""
-        rows = clustered(self._given(rows).withColumn(PERIOD, self.layout.period()))
+        rows = self._given(rows).withColumn(PERIOD, self.layout.period())
+        rows = clustered(rows, spread_by=self.layout.key[0])
         if self.layout.derive:
             rows = self.layout.derive(rows.sortWithinPartitions(PERIOD))
         return rows.selectExpr(*self.layout.schema.names, PERIOD)

@@ -1,19 +1,32 @@
 """Alerts for operators: stations that fall silent, and hours that outgrow a station's docks."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from ridetally.execution import run_together
 from ridetally.functions.dates import hours_between
-from ridetally.schemas import DATE, HOUR_KEY, INT, LONG, STRING, fields, schema_of
+from ridetally.schemas import (
+    DATE,
+    DOUBLE,
+    HOUR_KEY,
+    INT,
+    LONG,
+    STATION,
+    STRING,
+    TIMESTAMP,
+    fields,
+    schema_of,
+)
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.inputs import CITIES, STATIONS
 from ridetally.sources.periods import month_of
+from ridetally.sources.storage import scratch_folder
 from ridetally.sources.tables import Layout, PartitionedTable, write_table
 from ridetally.streaming.job import Batch, StreamJob
-from ridetally.streaming.replay import replay
-from ridetally.streaming.tallies import Snapshots
-from ridetally.streaming.winners import WinnerLog
+from ridetally.streaming.winners import Changes, WinnerStream
 
 CAPACITY_ALERTS = Layout(
     "capacity_alerts",
@@ -25,15 +38,30 @@ CAPACITY_ALERTS = Layout(
         fields(LONG, "cnt"),
         fields(INT, "docks"),
     ),
+    HOUR_KEY,
     month_of,
 )
+CLOSED_SILENCES = Layout(
+    "closed_silences",
+    schema_of(
+        fields(LONG, "station_id"),
+        fields(TIMESTAMP, "last_heard", "resumed_at"),
+        fields(DOUBLE, "silent_hours"),
+    ),
+    ("station_id", "last_heard"),
+)
+OPEN_SILENCES = replace(CLOSED_SILENCES, name="open_silences")
+_SPELL = schema_of(fields(TIMESTAMP, "first_heard", "last_heard"))
+ACTIVITY = Layout(
+    "activity", schema_of(fields(LONG, "station_id"), fields(ArrayType(_SPELL), "spells")), STATION
+)
 
 
 def stream_silent_stations(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed and list every time a station was silent for more than two days."""
-    return replay(SilentStations(spark, out_dir, progress_dir), data_dir)
+    return SilentStations(spark, out_dir, progress_dir).run(data_dir)
 
 
 def stream_capacity_alerts(
@@ -42,12 +70,12 @@ def stream_capacity_alerts(
     """Stream the feed and list the hours with more rentals than the station has docks."""
     stations, cities = STATIONS.read(spark, data_dir), CITIES.read(spark, data_dir)
     job = CapacityAlerts(spark, out_dir, progress_dir, stations=stations, cities=cities)
-    return replay(job, data_dir)
+    return job.run(data_dir)
 
 
 @dataclass
 class SilentStations(StreamJob):
-    """Keeps one row per silence in `silence_alerts`; `resumed_at` is filled in when it ends.
+    """Lists a silence in `open_silences` while it lasts, and in `closed_silences` once it ends.
 
     The state is each station's spells of activity. Every row, even a repeat, extends or joins
     spells, so the order of arrival does not matter. The feed's latest row serves as the clock.
@@ -59,8 +87,9 @@ class SilentStations(StreamJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.path = f"{self.out_dir}/silence_alerts"
-        self.spells = Snapshots(self.spark, f"{self.progress_dir}/spells")
+        self.activity = AmendableTable(self.spark, self.progress_dir, ACTIVITY)
+        self.closed = AmendableTable(self.spark, self.out_dir, CLOSED_SILENCES)
+        self.open = PartitionedTable(self.spark, self.out_dir, OPEN_SILENCES)
 
     def update(self, batch: Batch) -> None:
         # No silence fits inside a block of the tolerated length, so its two ends stand for it.
@@ -71,13 +100,37 @@ class SilentStations(StreamJob):
             .agg(F.min(heard).alias("first_heard"), F.max(heard).alias("last_heard"))
             .drop("window")
         )
-        if batch.number > 0:
-            pieces = self.spells.after(batch.number - 1).unionByName(pieces)
-        spells = self.spells.save(batch.number, self._joined(pieces))
-        write_table(self._silences(spells), self.path)
+        if batch.number == 0:
+            self.closed.overwrite(_ended_silences(self.activity.overwrite(self._joined(pieces))))
+        else:
+            self._extend(pieces, batch.rows.select("station_id").distinct())
+        last_heard = self.activity.read().select(
+            "station_id", F.array_max("spells.last_heard").alias("last_heard")
+        )
+        length = hours_between(F.col("last_heard"), last_heard.agg(F.max("last_heard")).scalar())
+        lasting = {"resumed_at": F.lit(None).cast(TIMESTAMP), "silent_hours": length}
+        self.open.overwrite(last_heard.where(length > self.max_silent_hours).withColumns(lasting))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.closed.read().unionByName(self.open.read())
+
+    def _extend(self, pieces: DataFrame, stations: DataFrame) -> None:
+        """Update the spells of the batch's stations, and only those of their alerts that change."""
+        self.activity.recover()
+        self.closed.recover()
+        known = self.activity.read().join(stations, "station_id", "left_semi")
+        spells = known.select("station_id", F.inline("spells")).unionByName(pieces)
+        with scratch_folder(self.spark, "activity") as scratch:
+            activity = write_table(self._joined(spells), scratch)
+            listed = self.closed.read().join(activity, "station_id", "left_semi")
+            ended = _ended_silences(activity)
+            run_together(
+                self.spark,
+                lambda: self.activity.amend(activity),
+                lambda: self.closed.amend(ended.subtract(listed), outdated=listed.subtract(ended)),
+            )
+        self.activity.compact_if_overgrown()
+        self.closed.compact_if_overgrown()
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """Merge pieces of activity that overlap or lie within the tolerated silence."""
@@ -89,22 +142,24 @@ class SilentStations(StreamJob):
             .withColumn("spell", F.count_if("resumes").over(in_order))
             .groupBy("station_id", "spell")
             .agg(F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
-            .drop("spell")
+            .groupBy("station_id")
+            .agg(F.sort_array(F.collect_list(F.struct(*_SPELL.names))).alias("spells"))
         )
 
-    def _silences(self, spells: DataFrame) -> DataFrame:
-        clock = spells.agg(F.max("last_heard")).scalar()
-        resumed = F.lead("first_heard").over(Window.partitionBy("station_id").orderBy("last_heard"))
-        length = hours_between(F.col("last_heard"), F.coalesce("resumed_at", clock))
-        return (
-            spells.select("station_id", "last_heard", resumed.alias("resumed_at"))
-            .withColumn("silent_hours", length)
-            .where(F.col("silent_hours") > self.max_silent_hours)
-        )
+
+def _ended_silences(activity: DataFrame) -> DataFrame:
+    """The pauses between each station's consecutive spells."""
+    following = F.slice("spells.first_heard", 2, F.size("spells")).alias("resumed_at")
+    pauses = F.arrays_zip(F.col("spells.last_heard").alias("last_heard"), following)
+    return (
+        activity.select("station_id", F.inline(pauses))
+        .where(F.isnotnull("resumed_at"))
+        .withColumn("silent_hours", hours_between(F.col("last_heard"), F.col("resumed_at")))
+    )
 
 
 @dataclass
-class CapacityAlerts(StreamJob):
+class CapacityAlerts(WinnerStream):
     """Keeps one row per overloaded hour in `capacity_alerts`. Only an hour's first row counts."""
 
     columns = ("row_no", "city_id", *HOUR_KEY, "cnt")
@@ -114,11 +169,10 @@ class CapacityAlerts(StreamJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
-        self.alerts = PartitionedTable(self.spark, self.out_dir, CAPACITY_ALERTS)
+        self.alerts = AmendableTable(self.spark, self.out_dir, CAPACITY_ALERTS)
 
-    def update(self, batch: Batch) -> None:
-        self.log.advance(batch).apply_to(self.alerts, self._overloaded)
+    def apply(self, changes: Changes) -> None:
+        changes.apply_to(self.alerts, self._overloaded)
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.execution import run_together
@@ -12,12 +12,11 @@ from ridetally.operators.summaries import dated
 from ridetally.plans.corrections import merge_corrections
 from ridetally.plans.warehouse import AMENDED_HOURLY, DAILY
 from ridetally.schemas import DATE, LONG, fields, schema_of
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.feed import load_hourly
 from ridetally.sources.inputs import CORRECTIONS
-from ridetally.sources.tables import Layout, PartitionedTable
-from ridetally.streaming.job import Batch, StreamJob
-from ridetally.streaming.replay import replay
-from ridetally.streaming.winners import WinnerLog
+from ridetally.sources.tables import Layout
+from ridetally.streaming.winners import Changes, WinnerStream
 
 DAILY_TOTALS = Layout(
     "daily_totals",
@@ -26,6 +25,7 @@ DAILY_TOTALS = Layout(
         fields(DATE, "date"),
         fields(LONG, "n_rows", "corrected_rows", "total_rentals"),
     ),
+    DAILY.key,
     DAILY.period,
 )
 
@@ -37,43 +37,46 @@ def stream_corrections(
     job = CorrectionStream(spark, out_dir, progress_dir)
     if not job.has_started():
         job.hourly.overwrite(load_hourly(spark, data_dir))
-    return replay(job, data_dir)
+    return job.run(data_dir)
 
 
 @dataclass
-class CorrectionStream(StreamJob):
+class CorrectionStream(WinnerStream):
     """Corrects the `hourly` table that already lies in `out_dir`, and maintains `daily_totals`.
 
-    The log remembers each hour's latest correction, withdrawals included, so an older one that
+    The state holds each hour's latest correction, withdrawals included, so an older one that
     arrives afterwards neither overwrites nor revives the hour.
     """
 
     source = CORRECTIONS
+    order = PRECEDENCE
+    highest_wins = True
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.log = WinnerLog(
-            self.spark, self.progress_dir, self.schema, PRECEDENCE, highest_wins=True
-        )
-        self.hourly = PartitionedTable(self.spark, self.out_dir, AMENDED_HOURLY)
-        self.totals = PartitionedTable(self.spark, self.out_dir, DAILY_TOTALS)
+        self.hourly = AmendableTable(self.spark, self.out_dir, AMENDED_HOURLY)
+        self.totals = AmendableTable(self.spark, self.out_dir, DAILY_TOTALS)
+
+    def contest(self) -> list[Column | str]:
+        # A message that names no hour competes only with its own copies.
+        return [*super().contest(), F.when(~names_an_hour(), F.col("correction_id")).alias("stray")]
 
-    def update(self, batch: Batch) -> None:
-        self.hourly.recover()
-        self.totals.recover()
-        changes, _ = run_together(
+    def apply(self, changes: Changes) -> None:
+        unusable = unusable_corrections(changes.rows.drop("revises"))
+        latest = replace(changes, rows=changes.rows.where(names_an_hour()))
+        run_together(
             self.spark,
-            lambda: self.log.advance(replace(batch, rows=batch.rows.where(names_an_hour()))),
-            lambda: self.record("quarantined_corrections", unusable_corrections(batch.rows), batch),
+            lambda: merge_corrections(self.hourly, latest.rows),
+            lambda: self.record("quarantined_corrections", unusable, changes.number),
         )
-        latest = changes.winners()
-        merge_corrections(self.hourly, latest, changes.months)
-        if batch.number == 0:
+        if changes.number == 0:
             self.totals.overwrite(_count_days(self.hourly.read()))
-            return
-        days = latest.select("station_id", "dteday")
-        hours = self.hourly.read(changes.months).join(days, days.columns, "left_semi")
-        self.totals.merge(changes.months, dated(days), _count_days(hours))
+        else:
+            days = latest.rows.select("station_id", "dteday")
+            hours = self.hourly.read(latest.months).join(days, days.columns, "left_semi")
+            self.totals.amend(_count_days(hours), outdated=dated(days))
+        self.hourly.compact_if_overgrown()
+        self.totals.compact_if_overgrown()
 
     def result(self) -> DataFrame:
         return self.totals.read()

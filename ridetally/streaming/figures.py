@@ -10,20 +10,45 @@ from ridetally.functions.aggregates import percent
 from ridetally.functions.codes import is_known, is_peak_hour
 from ridetally.functions.dates import SERVICE_YEARS, Years, hour_number, hour_start, in_years
 from ridetally.functions.units import physical
-from ridetally.schemas import CITY, HOUR_KEY, TIMESTAMP
+from ridetally.schemas import CITY, DATE, DOUBLE, HOUR_KEY, LONG, TIMESTAMP, fields, schema_of
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.periods import month_of
-from ridetally.sources.tables import Layout, PartitionedTable, write_table
-from ridetally.streaming.job import Batch, StreamJob
-from ridetally.streaming.replay import replay
+from ridetally.sources.tables import Layout, PartitionedTable
 from ridetally.streaming.tallies import Tally
-from ridetally.streaming.winners import WinnerLog
+from ridetally.streaming.winners import Changes, WinnerStream
+
+_DEMAND = schema_of(fields(LONG, "n_rows", "total_rentals"), fields(DOUBLE, "avg_temp_celsius"))
+CITY_KPIS = Layout(
+    "city_kpis",
+    schema_of(
+        fields(LONG, "city_id"),
+        _DEMAND,
+        fields(DOUBLE, "casual_pct", "peak_pct"),
+        fields(TIMESTAMP, "last_received_at"),
+    ),
+    CITY,
+)
+CLOSED_DAYS = Layout(
+    "closed_days",
+    schema_of(
+        fields(LONG, "city_id"),
+        fields(DATE, "date"),
+        fields(LONG, "on_time_rows", "on_time_rentals", "late_rows", "late_rentals"),
+    ),
+    ("date", "city_id"),
+)
+SLIDING_DEMAND = Layout(
+    "sliding_demand",
+    schema_of(fields(LONG, "city_id"), fields(TIMESTAMP, "window_start"), _DEMAND),
+    ("window_start", "city_id"),
+)
 
 
 def stream_live_kpis(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Stream the feed into each city's dashboard figures."""
-    return replay(LiveKpis(spark, out_dir, progress_dir), data_dir)
+    return LiveKpis(spark, out_dir, progress_dir).run(data_dir)
 
 
 def stream_daily_close(
@@ -31,7 +56,7 @@ def stream_daily_close(
 ) -> DataFrame:
     """Stream the feed into closed city days. As the feed ends, its last days are closed too."""
     job = DailyClose(spark, out_dir, progress_dir)
-    replay(job, data_dir)
+    job.run(data_dir)
     return job.close_all()
 
 
@@ -43,43 +68,42 @@ def stream_sliding_demand(
     years: Years = SERVICE_YEARS,
 ) -> DataFrame:
     """Stream the feed into each city's rentals over 24-hour periods that start every six hours."""
-    return replay(SlidingDemand(spark, out_dir, progress_dir, years), data_dir)
+    return SlidingDemand(spark, out_dir, progress_dir, years).run(data_dir)
 
 
 @dataclass
-class LiveKpis(StreamJob):
+class LiveKpis(WinnerStream):
     """Publishes `city_kpis`, one row per city, after every batch."""
 
     columns = ("row_no", "city_id", *HOUR_KEY, "received_at", "temp", "casual", "cnt")
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.path = f"{self.out_dir}/city_kpis"
-        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
+        self.published = PartitionedTable(self.spark, self.out_dir, CITY_KPIS)
         figures = {
             **_demand_figures(),
             "casual": (F.zeroifnull("casual"), F.sum),
             "peak": (_rentals_if(is_peak_hour()), F.sum),
             "last_received_at": (F.col("received_at"), F.max),
         }
-        self.tally = Tally(self.spark, self.progress_dir, CITY, figures)
+        self.tally = Tally(self, CITY, figures)
 
-    def update(self, batch: Batch) -> None:
-        kpis = self.tally.update(self.log.advance(batch)).select(
+    def apply(self, changes: Changes) -> None:
+        kpis = self.tally.update(changes).select(
             "city_id",
             *_demand_columns(),
             percent("casual", "total_rentals").alias("casual_pct"),
             percent("peak", "total_rentals").alias("peak_pct"),
             "last_received_at",
         )
-        write_table(kpis, self.path)
+        self.published.overwrite(kpis)
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.published.read()
 
 
 @dataclass
-class DailyClose(StreamJob):
+class DailyClose(WinnerStream):
     """Publishes a city's day in `closed_days` once the feed's clock has passed its deadline.
 
     The deadline is `grace_hours` after the day's end. A row received at or after it is late,
@@ -92,10 +116,9 @@ class DailyClose(StreamJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.path = f"{self.out_dir}/closed_days"
-        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
-        self.late_rows = PartitionedTable(
-            self.spark, self.out_dir, Layout("late_rows", self.schema, month_of)
+        self.published = PartitionedTable(self.spark, self.out_dir, CLOSED_DAYS)
+        self.late_rows = AmendableTable(
+            self.spark, self.out_dir, Layout("late_rows", self.schema, HOUR_KEY, month_of)
         )
         late = self._is_late()
         figures = {
@@ -105,11 +128,9 @@ class DailyClose(StreamJob):
             "late_rentals": (_rentals_if(late), F.sum),
             "last_received_at": (F.col("received_at"), F.max),
         }
-        self.tally = Tally(self.spark, self.progress_dir, ["city_id", "dteday"], figures)
-
-    def update(self, batch: Batch) -> None:
-        changes = self.log.advance(batch)
+        self.tally = Tally(self, ["city_id", "dteday"], figures)
 
+    def apply(self, changes: Changes) -> None:
         def close_due_days() -> None:
             days = self.tally.update(changes)
             clock = days.agg(F.max("last_received_at")).scalar()
@@ -123,15 +144,13 @@ class DailyClose(StreamJob):
 
     def close_all(self) -> DataFrame:
         """Close the days still open, for when the feed has ended; return the closed days."""
-        last_state = self.tally.snapshots.after(self.finished_batches() - 1)
-        return self._publish(self.tally.totals(last_state).where(F.isnotnull("dteday")))
+        return self._publish(self.tally.totals().where(F.isnotnull("dteday")))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.published.read()
 
     def _publish(self, days: DataFrame) -> DataFrame:
-        closed = days.drop("last_received_at").withColumnRenamed("dteday", "date")
-        return write_table(closed, self.path)
+        return self.published.overwrite(days.withColumnRenamed("dteday", "date"))
 
     def _deadline(self) -> Column:
         wait = F.make_dt_interval(days=F.lit(1), hours=F.lit(self.grace_hours))
@@ -142,7 +161,7 @@ class DailyClose(StreamJob):
 
 
 @dataclass
-class SlidingDemand(StreamJob):
+class SlidingDemand(WinnerStream):
     """Publishes `sliding_demand` after every batch. A late row still reaches its four windows."""
 
     columns = ("row_no", "city_id", *HOUR_KEY, "temp", "cnt")
@@ -151,17 +170,16 @@ class SlidingDemand(StreamJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        self.path = f"{self.out_dir}/sliding_demand"
-        self.log = WinnerLog(self.spark, self.progress_dir, self.schema)
+        self.published = PartitionedTable(self.spark, self.out_dir, SLIDING_DEMAND)
         key = ["city_id", "window_start"]
-        self.tally = Tally(self.spark, self.progress_dir, key, _demand_figures(), self._in_windows)
+        self.tally = Tally(self, key, _demand_figures(), self._in_windows)
 
-    def update(self, batch: Batch) -> None:
-        windows = self.tally.update(self.log.advance(batch))
-        write_table(windows.select("city_id", "window_start", *_demand_columns()), self.path)
+    def apply(self, changes: Changes) -> None:
+        windows = self.tally.update(changes)
+        self.published.overwrite(windows.select("city_id", "window_start", *_demand_columns()))
 
     def result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        return self.published.read()
 
     def _in_windows(self, rows: DataFrame) -> DataFrame:
         return (

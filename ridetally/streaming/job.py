@@ -9,10 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ridetally.execution import configured
 from ridetally.sources import storage
 from ridetally.sources.inputs import RENTALS, InputTable
 from ridetally.sources.tables import parquet_writer
 
+# The input that one batch takes at most, unless a single file is larger.
+BATCH_BYTES = 32 << 30
+# State that grows with the history belongs on disk, and a batch should upload only its changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -43,6 +55,7 @@ class StreamJob(ABC):
         name = type(self).__name__.lower()
         self.out_dir = self.out_dir or storage.new_folder(self.spark, name)
         self.progress_dir = self.progress_dir or f"{self.out_dir}/progress/{name}"
+        self.checkpoint = f"{self.progress_dir}/checkpoint"
         self._markers = f"{self.progress_dir}/batches"
 
     @property
@@ -59,50 +72,48 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main result, read from storage."""
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The streaming transformation whose output `update` gets."""
+        return stream
+
     def start(
-        self, inbox: str, files_per_batch: int | None = None, interval: str | None = None
+        self, inbox: str, batch_bytes: int = BATCH_BYTES, interval: str | None = None
     ) -> StreamingQuery:
         """Follow the inbox: at every `interval`, or else until the files now there are done."""
-        reader = self.spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            reader.parquet(inbox)
-            .writeStream.foreachBatch(self.process)
-            .option("checkpointLocation", f"{self.progress_dir}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
-
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+        writer = self.prepare(reader.parquet(inbox)).writeStream.foreachBatch(self._process)
+        with configured(self.spark, STATE_SETTINGS):
+            return writer.trigger(**trigger).start(
+                outputMode="update", checkpointLocation=self.checkpoint
+            )
+
+    def catch_up(self, inbox: str, batch_bytes: int = BATCH_BYTES) -> None:
         """Process the files that have reached the inbox since the last run, then return."""
-        self.start(inbox, files_per_batch).awaitTermination()
+        self.start(inbox, batch_bytes).awaitTermination()
 
-    def process(self, rows: DataFrame, number: int) -> None:
-        """Apply a batch once. After a stop, Spark offers the last batch again under its number."""
-        started, finished = (f"{self._markers}/{number}.{step}" for step in ("started", "finished"))
-        if storage.exists(self.spark, finished):
-            return
-        is_retry = storage.exists(self.spark, started)
-        if not is_retry:
-            storage.write_text(self.spark, started)
-        self.update(Batch(rows, number, is_retry))
-        storage.write_text(self.spark, finished)
+    def run(self, data_dir: str) -> DataFrame:
+        """Catch up with the job's table where it lies in a data folder, and return the result."""
+        # As a pattern, the name may match a single file as well as a folder.
+        self.catch_up(f"{data_dir}/{{{self.source.name}}}.parquet")
+        return self.result()
 
-    def record(self, name: str, rows: DataFrame, batch: Batch) -> None:
-        """Store rows as the batch's own folder of a table, so that a retry cannot double them."""
+    def record(self, name: str, rows: DataFrame, number: int) -> None:
+        """Store rows as a batch's own folder of a table, so that a retry cannot double them."""
         path = f"{self.out_dir}/{name}"
-        if batch.number == 0 and storage.exists(self.spark, path):
+        if number == 0 and storage.exists(self.spark, path):
             no_batches = rows.limit(0).withColumn("batch", F.lit(0))
             parquet_writer(no_batches).parquet(path, partitionBy="batch")
-        parquet_writer(rows).parquet(f"{path}/batch={batch.number}")
+        parquet_writer(rows).parquet(f"{path}/batch={number}")
 
     def has_started(self) -> bool:
         """Whether any batch was ever begun with this progress folder."""
         return storage.exists(self.spark, self._markers)
 
-    def finished_batches(self) -> int:
-        """The number of batches that are completely applied."""
-        names = storage.list_names(self.spark, self._markers)
-        return sum(name.endswith(".finished") for name in names)
+    def _process(self, rows: DataFrame, number: int) -> None:
+        """After a stop, Spark offers the unfinished batch again under its number."""
+        started = f"{self._markers}/{number}.started"
+        is_retry = storage.exists(self.spark, started)
+        if not is_retry:
+            storage.write_text(self.spark, started)
+        self.update(Batch(rows, number, is_retry))

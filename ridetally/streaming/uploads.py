@@ -1,23 +1,25 @@
 """Taking in uploaded CSV files as they arrive."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ridetally.execution import run_together
 from ridetally.functions.aggregates import total
 from ridetally.functions.dates import SERVICE_YEARS, Years
-from ridetally.operators.uploads import LINE_COLUMNS, LINE_ORDER
+from ridetally.operators.joins import join_nulls_equal
+from ridetally.operators.uploads import LINE_ORDER, first_lines
 from ridetally.operators.validation import is_accepted
 from ridetally.plans.uploads import checked_delivery
 from ridetally.plans.warehouse import UPLOADED_HOURLY
+from ridetally.schemas import HOUR_KEY
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.inputs import UPLOADS
-from ridetally.sources.tables import PartitionedTable
+from ridetally.sources.periods import months_in
+from ridetally.sources.storage import scratch_folder
+from ridetally.sources.tables import write_table
 from ridetally.streaming.job import Batch, StreamJob
-from ridetally.streaming.replay import replay
-from ridetally.streaming.winners import WinnerLog
 
 LEDGER = "file_ledger"
 
@@ -30,7 +32,7 @@ def stream_file_ingest(
     years: Years = SERVICE_YEARS,
 ) -> DataFrame:
     """Stream the uploads into the hourly table, and account for each station's files and lines."""
-    return replay(FileIngest(spark, out_dir, progress_dir, years), data_dir)
+    return FileIngest(spark, out_dir, progress_dir, years).run(data_dir)
 
 
 @dataclass
@@ -44,18 +46,15 @@ class FileIngest(StreamJob):
 
     def __post_init__(self) -> None:
         super().__post_init__()
-        line = StructType([UPLOADED_HOURLY.schema[name] for name in LINE_COLUMNS])
-        self.log = WinnerLog(self.spark, self.progress_dir, line, LINE_ORDER)
-        self.hourly = PartitionedTable(self.spark, self.out_dir, UPLOADED_HOURLY)
+        self.hourly = AmendableTable(self.spark, self.out_dir, UPLOADED_HOURLY)
 
     def update(self, batch: Batch) -> None:
         with checked_delivery(self.spark, batch.rows, self.years) as delivery:
-            changes, _ = run_together(
+            run_together(
                 self.spark,
-                lambda: self.log.advance(replace(batch, rows=delivery.accepted_lines)),
+                lambda: self._merge(delivery.accepted_lines, batch),
                 lambda: self._enter_in_ledger(delivery.verdicts, batch),
             )
-        changes.apply_to(self.hourly)
 
     def ledger(self) -> DataFrame:
         """Each file's verdict and figures, with the `batch` in which it came."""
@@ -76,8 +75,23 @@ class FileIngest(StreamJob):
             )
         )
 
+    def _merge(self, lines: DataFrame, batch: Batch) -> None:
+        """The hourly table is the state: a line enters it for a new hour, or if it is earlier."""
+        if batch.number == 0:
+            self.hourly.overwrite(first_lines(lines))
+            return
+        self.hourly.recover()
+        place, held = F.struct(*LINE_ORDER), F.col("held")
+        holders = self.hourly.read(months_in(lines)).select(*HOUR_KEY, place.alias("held"))
+        offers = join_nulls_equal(first_lines(lines), holders, HOUR_KEY, "left")
+        with scratch_folder(self.spark, "winning-lines") as scratch:
+            winners = write_table(offers.where(held.isNull() | (place < held)), scratch)
+            self.hourly.append(winners.where(held.isNull()))
+            self.hourly.amend(winners.where(held.isNotNull()))
+        self.hourly.compact_if_overgrown()
+
     def _enter_in_ledger(self, verdicts: DataFrame, batch: Batch) -> None:
         if batch.number > 0:
             entered = self.ledger().where(F.col("batch") < batch.number)
             verdicts = verdicts.join(entered, "file_id", "left_anti")
-        self.record(LEDGER, verdicts, batch)
+        self.record(LEDGER, verdicts, batch.number)

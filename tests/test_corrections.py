@@ -1,9 +1,22 @@
 from datetime import date
+from unittest.mock import patch
+
+import pytest
 
 from ridetally import schemas
-from ridetally.plans.corrections import restate
+from ridetally.plans.corrections import correct_hours, restate
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
-from tests.support import assert_summaries_follow_hours, correction, feed, frame, hour, values
+from ridetally.sources.feed import load_hourly
+from ridetally.sources.inputs import CORRECTIONS as CORRECTIONS_TABLE
+from tests.support import (
+    assert_summaries_follow_hours,
+    correction,
+    data_files,
+    feed,
+    frame,
+    hour,
+    values,
+)
 
 STORED = feed(hour("2011-01-01"), hour("2011-03-01"), hour("2011-12-31"), hour(None))
 CORRECTIONS = [
@@ -41,3 +54,28 @@ def test_corrections_reach_all_three_tables_and_can_be_repeated(spark, out_dir):
     assert_summaries_follow_hours(warehouse)
     quarantined = spark.read.parquet(f"{out_dir}/quarantined_corrections")
     assert values(quarantined, "correction_id", "reason") == [(7, "no_date"), (8, "no_hour")]
+
+
+@pytest.mark.parametrize("table", ["weekly", "hourly"])
+def test_a_restatement_that_is_stopped_and_repeated_lists_the_same_days(spark, out_dir, table):
+    warehouse = Warehouse(spark, out_dir, AMENDED_HOURLY)
+    warehouse.load(frame(spark, feed(hour())))
+    corrections = frame(spark, [correction(1, hour(cnt=99))], schemas.CORRECTIONS)
+    power_cut = patch.object(warehouse.tables[table], "amend", side_effect=OSError)
+    with power_cut, pytest.raises(OSError):
+        restate(warehouse, corrections)
+
+    assert values(restate(warehouse, corrections), "old_total", "new_total") == [(10, 99)]
+    assert_summaries_follow_hours(warehouse)
+
+
+def test_each_correction_costs_one_written_row(spark, sample_dir, out_dir):
+    warehouse = Warehouse(spark, out_dir, AMENDED_HOURLY)
+    warehouse.hourly.overwrite(load_hourly(spark, sample_dir))
+    files = data_files(warehouse.hourly.path)
+
+    correct_hours(warehouse, CORRECTIONS_TABLE.read(spark, sample_dir))
+
+    applied = spark.read.parquet(f"{out_dir}/applied_corrections").count()
+    assert warehouse.hourly.amendments.read().count() == applied > 0
+    assert data_files(warehouse.hourly.path) == files

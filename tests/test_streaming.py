@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -6,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ridetally.catalog import jobs
+from ridetally.sources import storage
 from ridetally.sources.feed import load_hourly
 from ridetally.sources.inputs import CITIES, RENTALS, STATIONS
 from ridetally.streaming.alerts import CapacityAlerts, SilentStations
@@ -16,20 +19,23 @@ from ridetally.streaming.job import StreamJob
 from ridetally.streaming.refresh import IncrementalRefresh
 from ridetally.streaming.uploads import FileIngest, stream_file_ingest
 from tests.support import (
+    TABLES,
     as_arrow,
     assert_same_rows,
     assert_summaries_follow_hours,
+    correction,
     csv_text,
     data_files,
     defined_result,
     feed,
-    frame,
     hour,
     upload,
     values,
     write_inputs,
 )
 
+STREAMS = [name for name, job in jobs().items() if ".streaming." in job.__module__]
+
 
 def dying_after_its_writes(job: StreamJob):
     """Make the job fail at the worst moment: all of a batch is written, but none of it recorded."""
@@ -44,19 +50,22 @@ def dying_after_its_writes(job: StreamJob):
 
 def run_roughly(job: StreamJob, data_dir: str) -> None:
     """Give the job its table in two batches that ignore arrival order, the second one twice."""
-    table = job.source.read(job.spark, data_dir).select(*job.schema.names)
+    table, inbox = job.source.read(job.spark, data_dir), f"{job.progress_dir}/inbox"
     comes_first = F.xxhash64(table.columns[0]) > 0
-    job.process(table.where(comes_first), 0)
-    with dying_after_its_writes(job), pytest.raises(OSError, match="power cut"):
-        job.process(table.where(~comes_first), 1)
+    table.where(comes_first).write.parquet(inbox)
+    job.catch_up(inbox)
+    table.where(~comes_first).write.parquet(inbox, mode="append")
+    with dying_after_its_writes(job), pytest.raises(StreamingQueryException, match="power cut"):
+        job.catch_up(inbox)
     before_retry = job.result().toArrow()
-    job.process(table.where(~comes_first), 1)
-    job.process(table.where(comes_first), 0)
+    job.catch_up(inbox)
     assert_same_rows(job.result(), before_retry)
 
 
-def deliver(job: StreamJob, number: int, *rows: dict) -> None:
-    job.process(frame(job.spark, list(rows), job.schema), number)
+def deliver(job: StreamJob, *rows: dict) -> None:
+    inbox = f"{job.out_dir}/inbox"
+    pq.write_to_dataset(as_arrow(list(rows), job.source.schema), inbox)
+    job.catch_up(inbox)
 
 
 @pytest.mark.parametrize(
@@ -83,8 +92,7 @@ def test_incremental_tables_equal_those_of_a_full_refresh(spark, awkward_dir):
 
 def test_every_first_row_is_either_stored_or_quarantined(spark, awkward_dir):
     job = HourlyTable(spark)
-    with patch("ridetally.streaming.winners.MAX_BROADCAST_DAYS", 0):
-        run_roughly(job, awkward_dir)
+    run_roughly(job, awkward_dir)
 
     stored = defined_result(awkward_dir, "stream_hourly_table")
     assert_same_rows(job.result(), stored)
@@ -118,21 +126,23 @@ def test_late_rows_are_counted_and_copied_once(spark, awkward_dir):
     assert job.late_rows.read().count() == sum(expected["late_rows"].to_pylist()) > 0
 
 
-def test_a_day_closes_when_the_feed_reaches_its_deadline(spark):
-    job = DailyClose(spark)
-    deliver(job, 0, hour(hr=1, row_no=1, received_at=datetime(2011, 6, 3, 23, 59, 59)))
+def test_a_day_closes_when_the_feed_reaches_its_deadline(spark, out_dir):
+    job = DailyClose(spark, out_dir)
+    deliver(job, hour(hr=1, row_no=1, received_at=datetime(2011, 6, 3, 23, 59, 59)))
     assert values(job.result()) == []
-    deliver(job, 1, hour(hr=2, row_no=2, received_at=datetime(2011, 6, 4), cnt=3))
+    deliver(job, hour(hr=2, row_no=2, received_at=datetime(2011, 6, 4), cnt=3))
     assert values(job.result()) == [(1, date(2011, 6, 1), 1, 10, 1, 3)]
 
 
-def test_a_silence_is_raised_and_then_closed(spark):
-    job = SilentStations(spark)
+def test_a_silence_is_raised_and_then_closed(spark, out_dir):
+    job = SilentStations(spark, out_dir)
     first, second, third = feed(hour(), hour("2011-06-03", 9, station_id=2), hour("2011-06-05", 9))
-    deliver(job, 0, first, second)
+    deliver(job, first, second)
     assert values(job.result()) == [(1, first["received_at"], None, 49.0)]
-    deliver(job, 1, third)
+    deliver(job, third)
     assert values(job.result()) == [(1, first["received_at"], third["received_at"], 97.0)]
+    deliver(job, hour("2011-06-03", 8, row_no=4))
+    assert values(job.result(), "silent_hours") == [(49.0,)]
 
 
 def test_a_later_row_can_reject_a_station_or_admit_it(spark, out_dir):
@@ -140,25 +150,26 @@ def test_a_later_row_can_reject_a_station_or_admit_it(spark, out_dir):
     steady = hour("2011-09-01", station_id=4, row_no=13)
     deliver(
         job,
-        0,
         hour("2011-02-01", station_id=1, row_no=10),
         hour(None, station_id=2, row_no=11),
         hour(station_id=3, row_no=12, season=None),
         steady,
+        hour("2011-09-20", station_id=4, row_no=14),
     )
-    september = data_files(f"{out_dir}/hourly/period=201109")
+    files = {table.path: data_files(table.path) for table in job.warehouse.tables.values()}
     deliver(
         job,
-        1,
         hour("2013-01-01", station_id=1, row_no=20),
         hour(station_id=2, row_no=21),
         hour(station_id=3, row_no=2),
         {**steady, "row_no": 22, "hr": 9},
     )
 
-    assert values(job.warehouse.hourly.read(), "row_no") == [(2,), (11,), (13,), (21,), (22,)]
-    assert values(spark.read.parquet(f"{out_dir}/rejected_stations")) == [(1, "out_of_range")]
-    assert september < data_files(f"{out_dir}/hourly/period=201109")
+    assert values(job.warehouse.hourly.read(), "row_no") == [(n,) for n in (2, 11, 13, 14, 21, 22)]
+    assert values(job.rejected.read()) == [(1, "out_of_range")]
+    assert all(names <= data_files(path) for path, names in files.items())
+    amended_weeks = values(job.warehouse.weekly.amendments.read().select("station_id", "week"))
+    assert set(amended_weeks) == {(1, 5), (2, 22), (3, 22), (4, 35)}
     assert_summaries_follow_hours(job.warehouse)
 
 
@@ -176,16 +187,62 @@ def test_a_stopped_stream_resumes_from_its_checkpoint(spark, tmp_path, out_dir):
     resumed = stream_live_kpis(spark, str(tmp_path), out_dir)
 
     assert values(resumed, "n_rows", "total_rentals") == [(3, 4021)]
-    assert job.finished_batches() == 3
+    assert sorted(path.name for path in Path(job.checkpoint).glob("commits/?")) == ["0", "1", "2"]
 
 
-def test_a_table_that_grew_is_replayed_without_counting_files_twice(spark, tmp_path, out_dir):
-    first, second = upload(1, csv_text(hour())), upload(2, csv_text(hour(), hour(hr=9)))
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_source_may_grow_from_one_file_to_four(spark, awkward_dir, tmp_path, out_dir, name):
+    data_dir = str(tmp_path / "data")
+    for parts in ([0], [1, 2, 3]):
+        for source in TABLES.values():
+            rows = pq.read_table(source.path(awkward_dir))
+            for part in parts:
+                pq.write_to_dataset(rows[part::4], source.path(data_dir))
+        assert_same_rows(jobs()[name](spark, data_dir, out_dir), defined_result(data_dir, name))
+
+
+def test_the_folders_listed_do_not_grow_with_the_batches(spark, tmp_path, out_dir):
+    for row in feed(*(hour(hr=hr) for hr in range(6))):
+        pq.write_to_dataset(as_arrow([row]), tmp_path / "inbox")
+    job, listed, list_names = LiveKpis(spark, out_dir), [], storage.list_names
+    update = job.update
+
+    def counted_update(batch):
+        listed.append(0)
+        update(batch)
+
+    def counted_listing(*args, **options):
+        names = list_names(*args, **options)
+        listed[-1] += 1 + len(names)
+        return names
+
+    job.update = counted_update
+    with patch.object(storage, "list_names", counted_listing):
+        job.catch_up(str(tmp_path / "inbox"), batch_bytes=1)
 
-    def ingest(*files: dict, progress: str = "progress") -> list[tuple]:
-        data_dir = write_inputs(tmp_path / "data", uploads=list(files))
-        return values(stream_file_ingest(spark, data_dir, out_dir, str(tmp_path / progress)))
+    assert values(job.result(), "n_rows") == [(6,)]
+    assert listed[1:] == [listed[1]] * 5
 
-    assert ingest(first) == [(1, 1, 0, 1, 1, 10)]
-    assert ingest(first, second) == [(1, 2, 0, 3, 2, 20)]
-    assert ingest(first, progress="afresh") == [(1, 1, 0, 1, 1, 10)]
+
+def test_copies_of_an_unusable_correction_are_quarantined_once(spark, empty_dir, out_dir):
+    job, stray = CorrectionStream(spark, out_dir), correction(1, hour(None))
+    job.hourly.overwrite(load_hourly(spark, empty_dir))
+    deliver(job, stray, stray)
+    deliver(job, stray, correction(2, hour(None)), correction(3, hour()))
+
+    quarantined = spark.read.parquet(f"{out_dir}/quarantined_corrections")
+    assert values(quarantined, "correction_id", "batch") == [(1, 0), (2, 1)]
+    assert values(job.result()) == [(1, date(2011, 6, 1), 1, 1, 10)]
+
+
+def test_a_file_that_is_delivered_again_counts_once(spark, tmp_path, out_dir):
+    first, second = upload(1, csv_text(hour())), upload(2, csv_text(hour(), hour(hr=9)))
+    job = FileIngest(spark, out_dir)
+    deliver(job, first)
+    assert values(job.result()) == [(1, 1, 0, 1, 1, 10)]
+    deliver(job, first, second)
+    assert values(job.result()) == [(1, 2, 0, 3, 2, 20)]
+
+    data_dir = write_inputs(tmp_path / "data", uploads=[first])
+    afresh = stream_file_ingest(spark, data_dir, out_dir, str(tmp_path / "afresh"))
+    assert values(afresh) == [(1, 1, 0, 1, 1, 10)]

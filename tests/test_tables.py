@@ -8,11 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ridetally.schemas import DATE, LONG, fields, schema_of
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.periods import month_of
-from ridetally.sources.tables import Layout, PartitionedTable
+from ridetally.sources.tables import Layout
 from tests.support import as_arrow, data_files, frame, hour, values
 
 SCHEMA = schema_of(fields(LONG, "station_id", "cnt"), fields(DATE, "dteday"))
+LAYOUT = Layout("counts", SCHEMA, ("station_id", "dteday"), month_of)
 MAY, JUNE = date(2011, 5, 1), date(2011, 6, 1)
 
 
@@ -26,7 +28,7 @@ def rows(spark):
 
 @pytest.fixture
 def table(spark, out_dir, rows):
-    stored = PartitionedTable(spark, out_dir, Layout("counts", SCHEMA, month_of))
+    stored = AmendableTable(spark, out_dir, LAYOUT)
     stored.overwrite(rows((1, 10, MAY), (2, 20, JUNE), (3, 30, JUNE)))
     return stored
 
@@ -62,33 +64,56 @@ def test_append_ignores_what_a_killed_append_left_behind(table, rows):
     assert values(table.read(), "cnt") == [(10,), (20,), (30,), (40,)]
 
 
-def test_merge_leaves_other_periods_files_alone(table, rows):
+def test_amendments_change_no_stored_file_and_the_latest_holds(table, rows):
+    files = data_files(table.path)
+
+    table.amend(rows((2, 21, JUNE), (4, 40, None)), outdated=rows((2, 0, JUNE), (3, 0, JUNE)))
+    assert values(table.read(), "cnt") == [(10,), (21,), (40,)]
+    table.amend(rows((3, 31, JUNE), (4, 41, None)), outdated=rows((2, 0, JUNE)))
+
+    assert values(table.read(), "cnt") == [(10,), (31,), (41,)]
+    assert values(table.read({201106}), "cnt") == [(31,)]
+    assert data_files(table.path) == files
+    assert values(table.overwrite(rows((2, 22, JUNE))), "cnt") == [(22,)]
+
+
+def test_compaction_leaves_other_periods_files_alone(table, rows):
     may_files = {name for name in data_files(table.path) if "201105" in name}
-    changed = rows((2, 21, JUNE), (4, 40, JUNE))
+    table.amend(rows((2, 21, JUNE), (4, 40, JUNE)))
 
-    table.merge({201106}, changed.select("station_id"), changed)
+    table.compact()
 
-    assert values(table.read(), "cnt") == [(10,), (21,), (30,), (40,)]
+    assert sorted(pq.read_table(table.path)["cnt"].to_pylist()) == [10, 21, 30, 40]
     assert may_files < data_files(table.path)
-    assert not data_files(f"{table.path}/_staging")
+    assert not data_files(f"{table.path}/_staging") and not table.is_amended()
 
 
-def test_merge_can_empty_a_period(table, rows):
-    table.merge({201105, 201106}, rows((1, 0, MAY)).select("station_id"), rows())
+def test_compaction_can_empty_a_period(table, rows):
+    table.amend(rows(), outdated=rows((1, 0, MAY)))
+    table.compact()
     assert values(table.read(), "cnt") == [(20,), (30,)]
 
 
-def test_a_merge_that_dies_while_swapping_folders_is_finished_once(table, rows):
+def test_amendments_are_folded_in_once_they_outgrow_the_table(table, rows):
+    with patch("ridetally.sources.amendments.TOLERATED_BYTES", 0):
+        for n_rows, stays_pending in ((1, True), (500, False)):
+            table.amend(rows(*((n, n, MAY) for n in range(n_rows))))
+            table.compact_if_overgrown()
+            assert table.is_amended() == stays_pending
+    assert table.read().count() == 502
+
+
+def test_a_compaction_that_dies_while_swapping_folders_is_finished_once(table, rows):
     replace = table.replace
 
     def lose_the_period_and_die(periods, _):
         replace(periods, rows())
         raise OSError("power cut")
 
-    changed = rows((2, 21, JUNE))
+    table.amend(rows((2, 21, JUNE)))
     with patch.object(table, "replace", lose_the_period_and_die), pytest.raises(OSError):
-        table.merge({201106}, changed.select("station_id"), changed)
-    assert values(table.read(), "cnt") == [(10,)]
+        table.compact()
+    assert values(table.read(), "cnt") == [(10,), (21,)]
 
     table.recover()
     table.append(rows((5, 50, JUNE)))
