@@ -1,6 +1,5 @@
 """Usage types: stations grouped by the shape of their demand over the day."""
 
-import logging
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -15,8 +14,6 @@ from ridetally.sources.feed import load_hourly
 from ridetally.sources.storage import new_folder
 from ridetally.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 HOURS = range(24)
 MAX_ITERATIONS = 200
 # A centre that moves less than this has settled.
@@ -76,7 +73,7 @@ def settle(profiles: DataFrame, centres: list[list[float]], n_clusters: int) ->
     """Assign profiles to centres, and iterate on while a cluster is empty or a centre still moves.
 
     Spark's k-means can end with unused centres. The profile farthest from its own then founds a
-    new cluster. After a clean fit this takes a single pass.
+    new cluster. After a clean fit this takes a single pass. Unsettled clusters are never returned.
     """
     for _ in range(MAX_ITERATIONS):
         distances = F.array(*(_distance(F.lit(centre)) for centre in centres))
@@ -93,8 +90,7 @@ def settle(profiles: DataFrame, centres: list[list[float]], n_clusters: int) ->
                 continue
         if moved <= STILL:
             return members
-    log.warning("clusters had not settled after %d iterations", MAX_ITERATIONS)
-    return members
+    raise RuntimeError(f"the clusters did not settle in {MAX_ITERATIONS} iterations")
 
 
 def _distance(centre: Column) -> Column:

@@ -6,11 +6,12 @@ each day's surprises, so the regression has one row per city and day, not per st
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ridetally.functions.aggregates import total
 from ridetally.functions.codes import is_known
 from ridetally.functions.dates import SERVICE_YEARS, Years, in_years
 from ridetally.operators.least_squares import fit_least_squares
@@ -35,9 +36,10 @@ RIDGE = 0.1
 # Standard errors on either side of an estimate for a 95% band.
 BAND = 1.96
 MILD_CELSIUS = 20.0
-# A day with less than this share of its station's usual hours was cut short by an outage. It says
-# nothing about demand, so it stays out of the fit and its shortfall goes to the network effect.
-FULL_DAY_SHARE = 0.6
+# An unsent hour is an outage, and not an hour without rentals, only if this many were expected
+# in it at the day's own level of demand. Chance leaves such an hour empty once in a thousand times.
+OUTAGE_RENTALS = 7.0
+HOURS = range(24)
 
 
 def adjusted_growth_trend(
@@ -45,19 +47,20 @@ def adjusted_growth_trend(
 ) -> DataFrame:
     """Split each city's daily rentals into factors, with 95% bands for the estimated ones.
 
-    `total_rentals` is the product of `baseline`, `network_effect` (which stations reported), the
-    growth, season, weather and weekend effects, and `unexplained`. Effects are 1 on the city's
-    average day. `growth_pct_per_year` and its band are the same on all of a city's rows.
+    `total_rentals` is the product of `baseline`, `network_effect` (which stations reported, and
+    their outages), the growth, season, weather and weekend effects, and `unexplained`. Effects are
+    1 on the city's average day. `growth_pct_per_year` and its band are the same on all of a city's
+    rows. Every dated day has a row. A date outside `years` is wrong and cannot be placed on the
+    trend, so its effects are 1.
     """
     out_dir = out_dir or new_folder(spark, "growth")
-    hourly = load_hourly(spark, data_dir).where(in_years("dteday", years))
-    days = write_table(station_days(hourly), f"{out_dir}/station_days")
+    days = write_table(station_days(load_hourly(spark, data_dir), years), f"{out_dir}/station_days")
     fits = write_table(fit_cities(days), f"{out_dir}/growth_fits")
     return write_table(decompose(days, fits), f"{out_dir}/growth_trend")
 
 
-def station_days(hourly: DataFrame) -> DataFrame:
-    """Each station day with rentals: its inputs, and the station's own averages as `usual_*`."""
+def station_days(hourly: DataFrame, service: Years = SERVICE_YEARS) -> DataFrame:
+    """Each station day with its inputs, and the station's own averages as `usual_*`."""
     station = Window.partitionBy("city_id", "station_id")
     temp = F.coalesce("temp", F.avg("temp").over(station), F.lit(MILD_CELSIUS))
     warmth = (temp - MILD_CELSIUS) / 10
@@ -68,32 +71,40 @@ def station_days(hourly: DataFrame) -> DataFrame:
         return F.zeroifnull(F.avg(F.when(is_known("weathersit"), hit)))
 
     inputs = {
-        "log_rentals": F.log("rentals"),
         "years": years,
         "season_sin": F.sin(math.tau * years),
         "season_cos": F.cos(math.tau * years),
         "warmth": warmth,
         "warmth_squared": warmth * warmth,
         "is_weekend": (F.weekday("date") >= 5).cast("double"),
-        "is_full": F.col("n_hours") >= FULL_DAY_SHARE * F.median("n_hours").over(station),
+        **_columns(("mist_share", "rain_share")),
     }
-    usual = {
-        f"usual_{name}": F.avg(F.when(F.col("is_full"), F.col(name))).over(station)
-        for name in (*INPUTS, "log_rentals")
+    # Half a rental makes the logarithm of a small count all but unbiased, and defines it for none.
+    level = F.log((F.greatest("rentals", F.lit(0)) + 0.5) / F.col("exposure"))
+    placed = {
+        name: F.when(in_years("date", service), value)
+        for name, value in {**inputs, "log_rentals": level}.items()
     }
+    usual = {f"usual_{name}": F.avg(name).over(station) for name in placed}
+    usual["usual_log_rentals"] = F.coalesce(usual["usual_log_rentals"], level)
+    sent = (F.max(F.when(F.col("hr") == hr, F.greatest("cnt", F.lit(0)))) for hr in HOURS)
+    usual_hours = (F.avg(F.zeroifnull(F.col("hours")[hr])).over(station) for hr in HOURS)
     return (
         dated(hourly)
-        .where(F.col("cnt") > 0)
         .groupBy("city_id", "station_id", "date")
         .agg(
-            F.count("*").alias("n_hours"),
-            F.sum("cnt").alias("rentals"),
+            F.array(*sent).alias("hours"),
+            total("cnt").alias("rentals"),
             F.avg(F.when(F.col("temp").between(-1, 2), F.col("temp_celsius"))).alias("temp"),
             share_of(2).alias("mist_share"),
             share_of(3, 4).alias("rain_share"),
         )
-        .withColumns(inputs)
+        .withColumn("usual_hours", F.array(*usual_hours))
+        .withColumn("pace", _pace())
+        .withColumn("exposure", _exposure())
+        .withColumns(placed)
         .withColumns(usual)
+        .drop("hours", "usual_hours")
     )
 
 
@@ -102,7 +113,7 @@ def fit_cities(days: DataFrame) -> DataFrame:
     deviations = (
         F.avg(F.col(name) - F.col(f"usual_{name}")).alias(name) for name in (*INPUTS, "log_rentals")
     )
-    city_days = days.where("is_full").groupBy("city_id", "date").agg(*deviations)
+    city_days = days.where(F.isnotnull("years")).groupBy("city_id", "date").agg(*deviations)
     penalties = dict.fromkeys(INPUTS, RIDGE)
     fits = fit_least_squares(city_days, ["city_id"], "log_rentals", INPUTS, penalties)
     return fits.select("city_id", "slopes", "covariance")
@@ -111,11 +122,10 @@ def fit_cities(days: DataFrame) -> DataFrame:
 def decompose(days: DataFrame, fits: DataFrame) -> DataFrame:
     """One row per city and day with the factors of its rentals."""
     city = Window.partitionBy("city_id")
-    unusual = {name: F.col(name) - F.col(f"usual_{name}") for name in INPUTS}
-    modelled = F.exp(F.col("usual_log_rentals") + _effect(unusual))
-    fitted = F.when(F.col("is_full"), modelled).otherwise(F.col("rentals"))
+    unusual = {name: F.zeroifnull(F.col(name) - F.col(f"usual_{name}")) for name in INPUTS}
+    fitted = F.col("exposure") * F.exp(F.col("usual_log_rentals") + _effect(unusual))
     city_days = (
-        days.join(fits, "city_id")
+        days.join(fits, "city_id", "left")
         .groupBy("city_id", "date")
         .agg(
             F.count("*").alias("n_stations"),
@@ -123,8 +133,8 @@ def decompose(days: DataFrame, fits: DataFrame) -> DataFrame:
             F.sum(fitted).alias("fitted"),
             *(F.avg(name).alias(name) for name in INPUTS),
         )
-        .join(fits, "city_id")
-        .withColumns({name: F.col(name) - F.avg(name).over(city) for name in INPUTS})
+        .join(fits, "city_id", "left")
+        .withColumns({n: F.zeroifnull(F.col(n) - F.avg(n).over(city)) for n in INPUTS})
     )
     network = F.col("fitted") / F.exp(_effect(_columns(INPUTS)))
     baseline = F.avg(network).over(city)
@@ -139,12 +149,35 @@ def decompose(days: DataFrame, fits: DataFrame) -> DataFrame:
     return city_days.select("city_id", "date", "n_stations", "total_rentals", *named(factors))
 
 
+def _usual_rentals(where: Callable[[Column, Column], Column]) -> Column:
+    """The station's usual rentals in the hours whose sent and usual counts meet a condition."""
+    picked = F.zip_with(
+        "hours", "usual_hours", lambda sent, usual: F.when(where(sent, usual), usual)
+    )
+    return F.aggregate(picked, F.lit(0.0), lambda so_far, usual: so_far + F.zeroifnull(usual))
+
+
+def _pace() -> Column:
+    """How much of their usual demand the day's sent hours saw, up to all of it."""
+    usual = _usual_rentals(lambda sent, _: sent.isNotNull())
+    return F.least(F.zeroifnull(F.try_divide("rentals", usual)), F.lit(1.0))
+
+
+def _exposure() -> Column:
+    """The share of the station's usual demand that did not fall into an outage."""
+    lost = _usual_rentals(
+        lambda sent, usual: sent.isNull() & (usual * F.col("pace") >= OUTAGE_RENTALS)
+    )
+    return 1 - F.zeroifnull(F.try_divide(lost, _usual_rentals(lambda *_: F.lit(True))))
+
+
 def _columns(names: Sequence[str]) -> dict[str, Column]:
     return {name: F.col(name) for name in names}
 
 
 def _effect(inputs: dict[str, Column]) -> Column:
-    return sum(F.col("slopes")[INPUTS.index(name)] * value for name, value in inputs.items())
+    terms = (F.col("slopes")[INPUTS.index(name)] * value for name, value in inputs.items())
+    return F.zeroifnull(sum(terms))
 
 
 def _factor_with_band(inputs: dict[str, Column]) -> list[Column]:

@@ -148,8 +148,28 @@ def test_growth_is_recovered_despite_outages_and_a_large_new_station(spark, tmp_
     assert trend.season_effect.max() == pytest.approx(math.exp(0.4), rel=0.05)
 
 
+def test_quiet_hours_of_small_stations_are_not_taken_for_outages(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    rainy, rows = rng.random(365) < 0.25, []
+    for n, station_id, hr in product(range(365), (1, 2, 3), range(6, 22)):
+        if rentals := int(rng.poisson(1.2 * (0.3 if rainy[n] else 1))):
+            day, weather = date(2011, 1, 1) + timedelta(n), 3 if rainy[n] else 1
+            rows.append(hour(day, hr, station_id, cnt=rentals, weathersit=weather))
+
+    data_dir = write_inputs(tmp_path, rentals=feed(*rows))
+    trend = adjusted_growth_trend(spark, data_dir).toArrow().to_pandas().sort_values("date")
+
+    effects = trend[["weather_effect", "network_effect"]]
+    in_rain = effects[rainy].mean() / effects[~rainy].mean()
+    assert in_rain.weather_effect == pytest.approx(0.3, abs=0.03)
+    assert in_rain.network_effect == pytest.approx(1, abs=0.03)
+
+
 def test_growth_factors_multiply_back_to_the_rentals(spark, awkward_dir):
     trend = adjusted_growth_trend(spark, awkward_dir).toArrow().to_pandas()
+    totals = ["city_id", "date", "total_rentals"]
+    daily = defined_result(awkward_dir, "daily_trend").to_pandas()
+    assert sorted(trend[totals].values.tolist()) == sorted(daily[totals].values.tolist())
     factors = ["baseline", "network_effect", *(f"{c}_effect" for c in COMPONENTS), "unexplained"]
     np.testing.assert_allclose(trend[factors].prod(axis=1, skipna=False), trend.total_rentals)
     banded = trend.dropna()
