@@ -13,16 +13,20 @@ from ridetally.operators.validation import ValidationError
 from ridetally.plans.corrections import restate
 from ridetally.plans.exploration import explore
 from ridetally.plans.journal import RunOptions
-from ridetally.plans.refresh import full_refresh
+from ridetally.plans.refresh import full_refresh, refresh_from_csv
 from ridetally.plans.uploads import backfill, refresh_from_uploads
 from ridetally.plans.warehouse import AMENDED_HOURLY, UPLOADED_HOURLY, Warehouse
+from ridetally.schemas import CITY, STATION
 from ridetally.session import build_session
+from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.csv_files import read_csv_feed, read_csv_uploads
 from ridetally.sources.inputs import CORRECTIONS, RENTALS, UPLOADS
 from ridetally.sources.tables import parquet_writer, write_table
 
 log = logging.getLogger(__name__)
 
+GROUPINGS = {"station": STATION, "city": CITY, "network": ()}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show the start of its result. The exit status is 1 for unfit input."""
@@ -55,6 +59,9 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     options = RunOptions(args.strict, args.run_id, args.retries, args.retry_delay)
     log.info("if this run fails, resume it with --run-id %s", options.run_id)
     years = Years(*args.years)
+    if args.csv:
+        sender = args.city_id, args.station_id
+        return refresh_from_csv(spark, args.data_dir, args.tables_dir, options, years, *sender)
     if args.uploads:
         warehouse = Warehouse(spark, args.tables_dir, UPLOADED_HOURLY)
         return refresh_from_uploads(warehouse, UPLOADS.read(spark, args.data_dir), options, years)
@@ -73,9 +80,16 @@ def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
     return restate(warehouse, CORRECTIONS.read(spark, args.data_dir))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold pending amendments into the stored tables, so that any Parquet reader sees them."""
+    warehouse = Warehouse(spark, args.tables_dir, AMENDED_HOURLY)
+    warehouse.for_each_table(AmendableTable.compact)
+    return warehouse.manifest()
+
+
 def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the exploration report on the stored tables."""
-    return explore(spark, args.tables_dir, args.report_dir)
+    return explore(spark, args.tables_dir, args.report_dir, GROUPINGS[args.by])
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -110,13 +124,18 @@ def _parser() -> ArgumentParser:
             )
         return sub
 
-    sub = command("import-csv", _import_csv, "csv", "data_dir")
+    def with_sender(sub: ArgumentParser) -> ArgumentParser:
+        for option in ("--city-id", "--station-id"):
+            sub.add_argument(option, type=int, default=1, help="the sender of the CSV files")
+        return sub
+
+    sub = with_sender(command("import-csv", _import_csv, "csv", "data_dir"))
     sub.add_argument("--uploads", action="store_true", help="keep files whole, to be judged later")
-    sub.add_argument("--city-id", type=int, default=1)
-    sub.add_argument("--station-id", type=int, default=1)
 
-    sub = command("refresh", _refresh, "data_dir", "tables_dir", dated=True)
-    sub.add_argument("--uploads", action="store_true", help="load the uploads instead of the feed")
+    sub = with_sender(command("refresh", _refresh, "data_dir", "tables_dir", dated=True))
+    source = sub.add_mutually_exclusive_group()
+    source.add_argument("--uploads", action="store_true", help="load the uploads, not the feed")
+    source.add_argument("--csv", action="store_true", help="data_dir is a CSV file or folder")
     sub.add_argument("--strict", action="store_true", help="write nothing if a source is rejected")
     sub.add_argument("--run-id", default=RunOptions().run_id, help="a failed run's id resumes it")
     sub.add_argument("--retries", type=int, default=RunOptions.retries)
@@ -124,7 +143,11 @@ def _parser() -> ArgumentParser:
 
     command("backfill", _backfill, "data_dir", "tables_dir", dated=True)
     command("correct", _correct, "data_dir", "tables_dir")
-    command("explore", _explore, "tables_dir").add_argument("--report-dir")
+    command("compact", _compact, "tables_dir")
+
+    sub = command("explore", _explore, "tables_dir")
+    sub.add_argument("--report-dir")
+    sub.add_argument("--by", choices=GROUPINGS, default="station")
 
     sub = command("run", _run, dated=True)
     sub.add_argument("name", choices=jobs(), metavar="name")

@@ -1,9 +1,27 @@
 """Aggregates and ratios with one rule for missing data: empty sums are 0, the rest is null."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+class Grain(NamedTuple):
+    """SQL for how many hourly rows, and how many known counts, an input row stands for."""
+
+    rows: str = "1"
+    counts: str = "int(cnt IS NOT NULL)"
+
+    def n_rows(self, where: Column | None = None) -> Column:
+        """The number of hourly rows, optionally of some only."""
+        weight = F.expr(self.rows)
+        return F.coalesce(F.sum(weight if where is None else F.when(where, weight)), F.lit(0))
+
+    def mean_rentals(self) -> Column:
+        """The mean `cnt` of an hourly row."""
+        return F.try_divide(F.sum("cnt"), F.sum(F.expr(self.counts)))
+
+
 def total(count: str, where: Column | None = None) -> Column:
     """The sum of a count, optionally over some rows only; 0 if there is nothing to add."""
     values = F.col(count) if where is None else F.when(where, F.col(count))

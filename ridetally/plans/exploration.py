@@ -1,20 +1,31 @@
-"""The exploration report: what the three stored tables hold, station by station."""
+"""The exploration report: what the three stored tables hold, by station, by city or in all."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.execution import run_together
+from ridetally.functions.aggregates import Grain
+from ridetally.operators.quantiles import describe
 from ridetally.operators.ranking import first_rows
+from ridetally.operators.summaries import daily_totals, weekly_totals
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.reports import profiles, rankings, shares, statistics
-from ridetally.schemas import ORIGINS, STATION
+from ridetally.schemas import COUNTS, ORIGINS, STATION
 from ridetally.sources.feed import load_hourly
-from ridetally.sources.storage import new_folder
+from ridetally.sources.storage import new_folder, scratch_folder
 from ridetally.sources.tables import PartitionedTable, write_table
 
+# The ways in which the report splits the hourly rows. One pass adds them up in all of these ways.
+_BREAKDOWNS = {
+    "dates": ("dteday", "is_weekend"),
+    "hours": ("hr", "is_peak_hour"),
+    "labels": ("day_name", "season_name", "weather_desc"),
+}
+_CELLS = Grain("n_rows", "n_counts")
+
 
 def table_shape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the three tables and catalogue them: rows, number of columns and each column's name."""
@@ -30,20 +41,26 @@ def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return explore(spark, out_dir)
 
 
-def explore(spark: SparkSession, tables_dir: str, report_dir: str | None = None) -> DataFrame:
+def explore(
+    spark: SparkSession, tables_dir: str, report_dir: str | None = None, by: Sequence[str] = STATION
+) -> DataFrame:
     """Write every section of the report on the tables in `tables_dir`, and return the headlines.
 
-    Each part of a section is a Parquet table, such as `daily/extremes`, under `report_dir`, which
-    defaults to `report` beside the tables.
+    `by` names hourly columns to group by; none give one report on the whole network. Each part of a
+    section is a Parquet table, such as `daily/extremes`, under `report_dir`, which defaults to
+    `report` beside the tables.
     """
     report_dir = report_dir or f"{tables_dir}/report"
-    parts = _report_parts(Warehouse(spark, tables_dir, AMENDED_HOURLY))
+    warehouse = Warehouse(spark, tables_dir, AMENDED_HOURLY)
+    with scratch_folder(spark, "report-cells") as scratch:
+        cells = write_table(_cells(warehouse.hourly.read(), by), scratch)
+        parts = _report_parts(warehouse, cells, tuple(by))
 
-    def write_part(name: str) -> DataFrame:
-        return write_table(parts[name](), f"{report_dir}/{name}")
+        def write_part(name: str) -> DataFrame:
+            return write_table(parts[name](), f"{report_dir}/{name}")
 
-    written = run_together(spark, *(partial(write_part, name) for name in parts))
-    headlines = _headlines(dict(zip(parts, written, strict=True)))
+        written = run_together(spark, *(partial(write_part, name) for name in parts))
+    headlines = _headlines(dict(zip(parts, written, strict=True)), by)
     return write_table(headlines, f"{report_dir}/insights/headlines")
 
 
@@ -63,30 +80,50 @@ def shape_of(table: PartitionedTable) -> DataFrame:
     )
 
 
-def _report_parts(warehouse: Warehouse) -> dict[str, Callable[[], DataFrame]]:
+def _cells(hourly: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's rows and rentals in each of `_BREAKDOWNS`, with a flag for which one it is."""
+    sets = [[*by, *names] for names in _BREAKDOWNS.values()]
+    return hourly.groupingSets(sets, *dict.fromkeys(name for names in sets for name in names)).agg(
+        *((F.grouping(names[0]) == 0).alias(f"by_{kind}") for kind, names in _BREAKDOWNS.items()),
+        F.count("*").alias("n_rows"),
+        F.count("cnt").alias("n_counts"),
+        *(F.sum(count).alias(count) for count in COUNTS),
+    )
+
+
+def _report_parts(
+    warehouse: Warehouse, cells: DataFrame, by: tuple[str, ...]
+) -> dict[str, Callable[[], DataFrame]]:
     hourly, daily, weekly = (table.read() for table in warehouse.tables.values())
+    dates, hours, labels = (cells.where(f"by_{kind}") for kind in _BREAKDOWNS)
+    describe_hours = statistics.describe_station_hours
+    if by != STATION:
+        # The stored summaries are per station, and only a station's hours fit in one task.
+        daily = daily_totals(dates, by)
+        weekly = weekly_totals(daily, by)
+        describe_hours = partial(describe, by=by, measures=statistics.HOURLY_MEASURES)
     arrival = [F.asc_nulls_last(origin) for origin in ORIGINS]
-    shown = profiles.PREVIEW_ROWS
+    shown, weather = profiles.PREVIEW_ROWS, ["weather_desc"]
     return {
         "hourly/shape": lambda: shape_of(warehouse.hourly),
-        "hourly/profile": lambda: profiles.profile_rows(hourly),
-        "hourly/preview": lambda: first_rows(hourly, STATION, arrival, shown["hourly"]),
-        "hourly/statistics": lambda: statistics.describe_station_hours(hourly),
-        "hourly/weather_counts": lambda: rankings.count_labels(hourly, STATION, ["weather_desc"]),
-        "hourly/day_means": lambda: rankings.rank_day_names(hourly, STATION),
-        "hourly/top_hours": lambda: rankings.rank_hours(hourly, STATION),
+        "hourly/profile": lambda: profiles.profile_rows(dates, by, grain=_CELLS),
+        "hourly/preview": lambda: first_rows(hourly, by, arrival, shown["hourly"]),
+        "hourly/statistics": lambda: describe_hours(hourly),
+        "hourly/weather_counts": lambda: rankings.count_labels(labels, by, weather, _CELLS),
+        "hourly/day_means": lambda: rankings.rank_day_names(labels, by, _CELLS),
+        "hourly/top_hours": lambda: rankings.rank_hours(hours, by),
         "daily/shape": lambda: shape_of(warehouse.daily),
-        "daily/preview": lambda: first_rows(daily, STATION, ["date"], shown["daily"]),
-        "daily/statistics": lambda: statistics.describe_totals(daily),
-        "daily/extremes": lambda: rankings.extreme_days(daily, STATION),
+        "daily/preview": lambda: first_rows(daily, by, ["date"], shown["daily"]),
+        "daily/statistics": lambda: statistics.describe_totals(daily, by),
+        "daily/extremes": lambda: rankings.extreme_days(daily, by),
         "weekly/shape": lambda: shape_of(warehouse.weekly),
-        "weekly/preview": lambda: first_rows(weekly, STATION, ["year", "week"], shown["weekly"]),
-        "weekly/statistics": lambda: statistics.describe_totals(weekly),
-        "weekly/extremes": lambda: rankings.best_week(weekly, STATION),
-        "insights/user_types": lambda: shares.split_by_user_type(hourly, STATION),
-        "insights/peak": lambda: shares.split_by_peak(hourly, STATION),
-        "insights/weekend": lambda: shares.compare_day_types(hourly, STATION),
-        "insights/seasons": lambda: shares.split_by_season(hourly, STATION),
+        "weekly/preview": lambda: first_rows(weekly, by, ["year", "week"], shown["weekly"]),
+        "weekly/statistics": lambda: statistics.describe_totals(weekly, by),
+        "weekly/extremes": lambda: rankings.best_week(weekly, by),
+        "insights/user_types": lambda: shares.split_by_user_type(hours, by),
+        "insights/peak": lambda: shares.split_by_peak(hours, by),
+        "insights/weekend": lambda: shares.compare_day_types(dates, by),
+        "insights/seasons": lambda: shares.split_by_season(labels, by),
     }
 
 
@@ -106,18 +143,18 @@ _HEADLINES = {
 }
 
 
-def _headlines(parts: dict[str, DataFrame]) -> DataFrame:
-    """One row per station, gathered from the written parts by a single shuffle."""
+def _headlines(parts: dict[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    """One row per group, gathered from the written parts by a single shuffle."""
     parts = {**parts, "hourly/top_hours": parts["hourly/top_hours"].where("position = 1")}
     wanted: dict[str, list] = {}
     for headline, (part, column) in _HEADLINES.items():
         wanted.setdefault(part, []).append(F.col(column).alias(headline))
     findings = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
-        (parts[part].select("station_id", *columns) for part, columns in wanted.items()),
+        (parts[part].select(*by, *columns) for part, columns in wanted.items()),
     )
     return (
-        findings.groupBy("station_id")
+        findings.groupBy(*by)
         .agg(*(F.max(headline).alias(headline) for headline in _HEADLINES))
         .fillna(0, ["n_days", "n_weeks"])
     )

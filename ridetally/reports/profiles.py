@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.functions.aggregates import percent, total
+from ridetally.functions.aggregates import Grain, percent, total
 from ridetally.functions.dates import SERVICE_YEARS, Years, in_years
 from ridetally.operators.ranking import first_rows
 from ridetally.operators.reshape import aggregate_to_rows
@@ -63,19 +63,22 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_rows(
-    rows: DataFrame, by: Sequence[str] = STATION, years: Years = SERVICE_YEARS
+    rows: DataFrame,
+    by: Sequence[str] = STATION,
+    years: Years = SERVICE_YEARS,
+    grain: Grain = Grain(),
 ) -> DataFrame:
     """Row count, date range and rentals per group. Some undated rows do not spoil the range."""
-    out_of_range = F.count_if(~in_years("dteday", years))
+    out_of_range = grain.n_rows(~in_years("dteday", years))
     return rows.groupBy(*by).agg(
-        F.count("*").alias("records"),
-        F.count_if(F.isnull("dteday")).alias("undated_rows"),
+        grain.n_rows().alias("records"),
+        grain.n_rows(F.isnull("dteday")).alias("undated_rows"),
         out_of_range.alias("rows_out_of_range"),
         F.min("dteday").alias("first_date"),
         F.max("dteday").alias("last_date"),
         ((F.count("dteday") > 0) & (out_of_range == 0)).alias("date_range_ok"),
         total("cnt").alias("total_rentals"),
-        F.avg("cnt").alias("avg_rentals"),
+        grain.mean_rentals().alias("avg_rentals"),
     )
 
 

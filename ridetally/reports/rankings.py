@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridetally.functions.aggregates import percent, total
+from ridetally.functions.aggregates import Grain, percent, total
 from ridetally.operators.ranking import first_rows, rank_by_measure
 from ridetally.operators.summaries import daily_totals, dated, weekly_totals
 from ridetally.schemas import CITY
@@ -49,20 +49,24 @@ def count_labels(
     hourly: DataFrame,
     by: Sequence[str] = CITY,
     attributes: Sequence[str] = ("season_name", "weather_desc"),
+    grain: Grain = Grain(),
 ) -> DataFrame:
     """Rows per group, attribute and label. A null label drops a row from that attribute only."""
     counts = (
-        hourly.unpivot(list(by), list(attributes), "attribute", "label")
+        hourly.withColumn("n_rows", F.expr(grain.rows))
+        .unpivot([*by, "n_rows"], list(attributes), "attribute", "label")
         .groupBy(*by, "attribute", "label")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(total("n_rows").alias("n_rows"))
         .where(F.isnotnull("label"))
     )
     return rank_by_measure(counts, [*by, "attribute"], "n_rows", "label")
 
 
-def rank_day_names(hourly: DataFrame, by: Sequence[str] = CITY) -> DataFrame:
+def rank_day_names(
+    hourly: DataFrame, by: Sequence[str] = CITY, grain: Grain = Grain()
+) -> DataFrame:
     """Mean rentals per hourly row, not per day, for each named day of the week."""
-    means = hourly.groupBy(*by, "day_name").agg(F.avg("cnt").alias("avg_rentals"))
+    means = hourly.groupBy(*by, "day_name").agg(grain.mean_rentals().alias("avg_rentals"))
     return rank_by_measure(means.where(F.isnotnull("day_name")), by, "avg_rentals", "day_name")
 
 

@@ -32,6 +32,16 @@ def test_from_a_csv_file_to_the_report(spark, tmp_path, out_dir):
     assert values(top_hours) == [(7, 1, 9, 30), (7, 2, 8, 10)]
 
 
+def test_a_refresh_from_csv_can_be_run_every_day(spark, tmp_path, out_dir):
+    source = tmp_path / "rentals.csv"
+    for rows, total in (([hour(), hour(hr=9)], 20), ([hour("2012-03-01", cnt=7)], 7), ([], 7)):
+        source.write_text(csv_text(*rows))
+        assert main(["refresh", str(source), out_dir, "--csv", "--strict"]) == (0 if rows else 1)
+        for table in ("daily", "weekly"):
+            assert values(spark.read.parquet(f"{out_dir}/{table}"), "total_rentals") == [(total,)]
+    assert main(["compact", out_dir]) == 0
+
+
 def test_run_stores_a_report(spark, awkward_dir, out_dir):
     assert main(["run", "rentals_by_day_type", awkward_dir, "--out-dir", out_dir]) == 0
     assert spark.read.parquet(f"{out_dir}/rentals_by_day_type").count() == 2
