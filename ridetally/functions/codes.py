@@ -45,8 +45,8 @@ CODE_RANGES = {
 
 def label(code: str, names: Mapping[int, str]) -> Column:
     """The name of a code; null if the code is null or has no name."""
-    entries = ", ".join(f"{value}, {name!r}" for value, name in names.items())
-    return F.expr(f"try_element_at(map({entries}), `{code}`)")
+    named = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return F.try_element_at(named.cast("map<long, string>"), F.col(code))
 
 
 def is_peak_hour(hr: str = "hr", hours: Sequence[int] = PEAK_HOURS) -> Column:
@@ -70,4 +70,4 @@ def has_null_code() -> Column:
 
 
 def _is_one_of(code: str, values: Sequence[int]) -> Column:
-    return F.expr(f"coalesce(`{code}` IN ({', '.join(map(str, values))}), false)")
+    return F.coalesce(F.col(code).isin(list(values)), F.lit(False))
