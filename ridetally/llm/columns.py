@@ -27,7 +27,7 @@ def document_key(content_hash: Column | None = None) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, evaluating `value` once even where `body` uses it for each item of an array."""
+    """`body(value)`, evaluating `value` once even if `body` uses it for each item of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -30,7 +30,8 @@ class DigestIndex:
         (location,) = storage.find(spark, folder)
         self.table = f"digest_index_{hashlib.sha256(location.encode()).hexdigest()[:16]}"
         spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.table} ({DIGEST} STRING, keep_id LONG, batch STRING)
+            f"""CREATE TABLE IF NOT EXISTS {self.table}
+            ({DIGEST} STRING, keep_id LONG, batch STRING)
             USING parquet CLUSTERED BY ({DIGEST}) SORTED BY ({DIGEST}) INTO {self.buckets} BUCKETS
             LOCATION {{location}}""",
             location=location,

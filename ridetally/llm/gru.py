@@ -27,7 +27,8 @@ class ByteNetwork(NamedTuple):
         embedding = random.normal(0, 0.1, (2, 3, 256, hidden))
         embedding[:, :2] += 0.5
         recurrence = random.normal(0, 0.3 / np.sqrt(hidden), (2, 3, hidden, hidden))
-        weights = embedding, recurrence, random.normal(0, 1, (2, classes, hidden)), np.zeros(classes)
+        readout = random.normal(0, 1, (2, classes, hidden))
+        weights = embedding, recurrence, readout, np.zeros(classes)
         return cls(*(weight.astype(np.float32) for weight in weights))
 
     def probabilities(self, codes: np.ndarray) -> np.ndarray:

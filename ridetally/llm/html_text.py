@@ -87,7 +87,8 @@ def main_text(html: str, blocks: LineBlocks = LineBlocks()) -> str:
     lines = _Stripper(blocks.window).lines_of(html)
     best_mark = max(line.marked for line in lines)
     lengths = [
-        len(line.text) * (1 if line.marked == best_mark else blocks.outside_weight) for line in lines
+        len(line.text) * (1 if line.marked == best_mark else blocks.outside_weight)
+        for line in lines
     ]
     sums = [sum(lengths[first : first + blocks.window]) for first in range(len(lines))]
     peak = max(sums)
@@ -148,9 +149,10 @@ class _Stripper:
             self._add_text(" ")
         if tag in _VOID or attributes.endswith(("'/", '"/', " /")) or attributes == "/":
             return
+        in_article = self.open["article"] > 0
         if tag == "main":
             self.furniture_depth = None
-        elif self.furniture_depth is None and _is_furniture(tag, attributes, self.open["article"] > 0):
+        elif self.furniture_depth is None and _is_furniture(tag, attributes, in_article):
             self.furniture_depth = len(self.stack)
         self.stack.append(tag)
         self.open[tag] += 1
@@ -187,7 +189,7 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     """An article's own header holds its title, and a class like `has-sidebar` names a neighbour."""
     names = {tag} & _FURNITURE
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
-        if attribute == "hidden" or attribute == "style" and "display:none" in value.replace(" ", ""):
+        if attribute == "hidden" or attribute == "style" and re.search(r"display:\s*none", value):
             return True
         if attribute in ("class", "id", "role") and tag not in ("html", "body"):
             own = re.sub(r"\b(?:has|with|no|tag|category)-\S+", "", value)

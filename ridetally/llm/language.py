@@ -92,7 +92,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its probability `score`, from the text alone and with no shuffle.
 
-    A null text, or one without a letter, gets `und` and 0. A tie goes to the first language by name.
+    A null text, or one without a letter, gets `und` and 0. Ties go to the first language by name.
     """
     readable = F.when(_has_letter(), F.col("text"))
     return add_text_columns(docs, readable, model.predict, "lang_pred string, score double")

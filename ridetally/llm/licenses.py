@@ -2,7 +2,7 @@
 
 Text around a cue word is a candidate block. It is compressed once by itself and once with each
 template as a raw zstandard dictionary: a template that the block quotes makes it smaller. Templates
-are tried in the order of their savings, and one is confirmed by comparing its words with the block's.
+are tried in the order of their savings, and confirmed by comparing their words with the block's.
 """
 
 import re
@@ -22,7 +22,10 @@ from pyspark.sql.types import DataType
 from ridetally.llm.license_templates import CATEGORIES, Template, standard_templates
 from ridetally.llm.runtime import add_text_columns
 
-CUES = r"licen[cs]|rights\s+reserved|permission|redistribut|public\s+domain|commons|\bcc[-\s]?(by|0)|gplv"
+CUES = (
+    r"licen[cs]|rights\s+reserved|permission|redistribut|public\s+domain"
+    r"|commons|\bcc[-\s]?(by|0)|gplv"
+)
 CONTEXT_CHARS = 200
 MAX_BLOCK_CHARS = 2000
 MIN_SAVING = 0.1
@@ -33,8 +36,6 @@ NOTICES = (
 )
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
-# Short chance matches with a dictionary would only blur the savings.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 6, "hash_log": 12, "chain_log": 12}
 
 
 class Notice(NamedTuple):
@@ -56,7 +57,7 @@ def scan_licenses(
     """Add each document's license `notices`, in the order of its text, with no shuffle.
 
     Case, punctuation and line breaks do not count as wording. A notice lists the template's words
-    that it lacks and those it adds, so an altered license can be told from a verbatim one. `license`
+    that it lacks and those it adds, which tells an altered license from a verbatim one. `license`
     and `license_category` are those of the most demanding notice, the first on a tie. A null or
     empty text, like any without a notice, has an empty list and nulls there. Repeated rows get the
     same result. Every template should contain one of the `cues`.
@@ -67,7 +68,8 @@ def scan_licenses(
     order = F.lit(list(CATEGORIES))
     ranks = F.transform("notices", lambda notice: F.array_position(order, notice.category))
     strictest = F.get("notices", (F.array_position(ranks, F.array_min(ranks)) - 1).cast("int"))
-    return scanned.withColumns({"license": strictest.license, "license_category": strictest.category})
+    verdict = {"license": strictest.license, "license_category": strictest.category}
+    return scanned.withColumns(verdict)
 
 
 class Scanner:
@@ -161,5 +163,8 @@ def _occurrences(phrase: list[str], words: list[str]) -> Iterator[int]:
 
 def _compressor(template: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = template and zstandard.ZstdCompressionDict(template, zstandard.DICT_TYPE_RAWCONTENT)
-    settings = zstandard.ZstdCompressionParameters(**_COMPRESSION)
+    # Short chance matches with a dictionary would only blur the savings.
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY2, min_match=6, hash_log=12, chain_log=12
+    )
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)

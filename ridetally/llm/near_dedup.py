@@ -87,7 +87,9 @@ class _Search:
     ) -> "_Search":
         """Band the nodes, and store full sets for only those that share a bucket."""
         banded = nodes.select("node", F.explode("bands").alias("bucket"))
-        buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("pivot"))
+        buckets = banded.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min("node").alias("pivot")
+        )
         shared = store(buckets.where("n > 1"), "buckets", folder)
         members = salted_join(banded, shared, "bucket", "n", spread_by="node")
         members = store(members.select("bucket", "node", "pivot"), "members", folder)
@@ -163,9 +165,9 @@ class _Search:
         if pairs.isEmpty():
             return labels
         # With s shared shingles the union has a + b - s, so s is needed only once.
-        shared, percent = F.size(F.array_intersect("a_shingles", "b_shingles")), self.sketcher.percent
+        shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
         both = F.col("a_n_shingles") + F.col("b_n_shingles")
-        similar = shared.cast("long") * (100 + percent) >= percent * both
+        similar = shared * (100 + self.sketcher.percent) >= self.sketcher.percent * both
         links = self._with_ends(pairs, "n_shingles", "shingles").where(similar).select("a", "b")
         links = store(relabel(relabel(links, "a", labels), "b", labels), "links", self.folder)
         merged = relabel(labels, "component", connected_components(links, self.folder))
@@ -230,10 +232,11 @@ def _close_pairs(sketcher: Sketcher, batches: Batches) -> Batches:
 
 
 def _tile_pairs(sketcher: Sketcher, partners: int, batches: Batches) -> Batches:
-    """Pair each node with its closest earlier nodes in a tile; `more` says that there are others."""
+    """Pair each node with its closest earlier nodes in a tile; `more` says there are others."""
     for tiles in _whole_tiles(batches):
         node, component, size, block, low, high = (
-            tiles[name].to_numpy() for name in ("node", "component", "n_shingles", "block", *_TILE[1:])
+            tiles[name].to_numpy()
+            for name in ("node", "component", "n_shingles", "block", "low_block", "high_block")
         )
         sketch, heads = _sketch_rows(sketcher, tiles["sketch"]), _tile_starts(tiles)
         tile_start = np.repeat(heads, np.diff(heads, append=len(node)))

@@ -73,7 +73,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page."""
-    return extract_main_text(read_pages(spark, data_dir)).select("page_id", "url", "text", "n_chars")
+    extracted = extract_main_text(read_pages(spark, data_dir))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Allowing or blocking URLs by explicit rules and, where none fits, by a learned model."""
 
 from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,6 @@ from ridetally.llm.columns import let
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _GRAMS, _FEATURES, _ODDS = "_llm_grams", "_llm_features", "_llm_odds"
 
@@ -74,7 +74,8 @@ def with_host_and_path(pages: DataFrame) -> DataFrame:
     """Add what follows the first `://`: the `host`, lower-cased from A to Z, and the `path`."""
     url = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
-    return pages.withColumns({"host": F.translate(host, _UPPER_CASE, _UPPER_CASE.lower()), "path": path})
+    lowered = F.translate(host, ascii_uppercase, ascii_lowercase)
+    return pages.withColumns({"host": lowered, "path": path})
 
 
 def _by_precedence(rules: Mapping[str, str]) -> Column:
