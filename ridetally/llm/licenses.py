@@ -28,7 +28,7 @@ CUES = (
 )
 CONTEXT_CHARS = 200
 MAX_BLOCK_CHARS = 2000
-MIN_SAVING = 0.1
+MIN_SAVING = 0.2
 MIN_SIMILARITY = 0.7
 NOTICES = (
     "array<struct<license: string, category: string, start: long, stop: long, saved_bytes: long, "
@@ -163,8 +163,8 @@ def _occurrences(phrase: list[str], words: list[str]) -> Iterator[int]:
 
 def _compressor(template: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = template and zstandard.ZstdCompressionDict(template, zstandard.DICT_TYPE_RAWCONTENT)
-    # Short chance matches with a dictionary would only blur the savings.
+    # This mode leaves unmatched bytes as they are, so a saving is close to the length quoted.
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY2, min_match=6, hash_log=12, chain_log=12
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=6, hash_log=14
     )
     return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)
