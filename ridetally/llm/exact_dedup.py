@@ -55,7 +55,8 @@ class DigestIndex:
         the same batch name changes nothing and gives the same verdicts, so a failed call can be
         repeated.
 
-        Adds `text_sha256`, `keep_id`, `group_size` (the batch's rows with that text) and `kept`.
+        Adds `text_sha256`, `keep_id`, `group_size` (the batch's rows with that text) and `kept`,
+        replacing columns of those names. Long texts are hashed whole; an empty batch adds nothing.
         """
         digested = docs.withColumn(DIGEST, F.sha2(whole_text(), 256))
         sizes = digested.groupBy(DIGEST).agg(

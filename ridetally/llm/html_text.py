@@ -76,7 +76,8 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
     Blocks are in page order with an empty line between them, references decoded and white space
     collapsed. Null or empty html, or a page with nothing but furniture, gives the empty text.
     Unclosed and stray tags are tolerated, and stretches that surge equally are all kept. Each row
-    is read by itself, so repeated rows give repeated results.
+    is read whole and by itself, so repeated rows give repeated results and an empty table stays
+    empty. Columns named like the two new ones are replaced.
     """
     extracted = add_text_columns(pages, F.col("html"), partial(_main_texts, blocks), "text string")
     return extracted.withColumn("n_chars", F.length("text").cast("long"))

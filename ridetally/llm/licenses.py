@@ -60,7 +60,8 @@ def scan_licenses(
     that it lacks and those it adds, which tells an altered license from a verbatim one. `license`
     and `license_category` are those of the most demanding notice, the first on a tie. A null or
     empty text, like any without a notice, has an empty list and nulls there. Repeated rows get the
-    same result. Every template should contain one of the `cues`.
+    same result, long texts are scanned whole, an empty table stays empty, and columns named like
+    the three new ones are replaced. Every template should contain one of the `cues`.
     """
     notices_type = to_arrow_type(DataType.fromDDL(NOTICES))
     scan = partial(_scan_texts, tuple(templates), cues, notices_type)

@@ -40,7 +40,8 @@ def mix_sources(
 
     Adds `target_weight`, `block`, `release`, `deadline`, `slot`, `position` (unique, the order of
     the stream) and `selected` (before the end of the mix). Documents of a source without weight
-    have weight 0, no slot and are not selected.
+    have weight 0, no slot and are not selected. Columns of those names are replaced. Ids and
+    texts, null, empty or long, only seed the shuffle. An empty table stays empty.
     """
     names = list(weights)
     drawn = _with_draws(docs, names, seed)

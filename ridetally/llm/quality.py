@@ -39,7 +39,9 @@ def apply_quality_rules(
     """Judge each document by its own statistics and by what is left without boilerplate lines.
 
     Adds the columns of `with_text_statistics` and `remove_frequent_lines`, `base_failed` and
-    `kept`. A null or empty text has all counts 0 and fails.
+    `kept`, replacing columns of those names. A null or empty text has all counts 0 and fails, and
+    a long one is read whole. A document exactly at a limit passes. Null ids are judged like others,
+    repeated rows get the same verdict, and an empty table stays empty.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     return (

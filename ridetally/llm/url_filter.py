@@ -52,7 +52,8 @@ def filter_urls(
     A null URL, or one without `://`, has an empty host and path and is allowed with probability 0,
     as are all unruled URLs if there is no model. Repeated rows get the same verdict.
 
-    Adds `host`, `path`, `rule`, `block_probability` and `verdict`.
+    Adds `host`, `path`, `rule`, `block_probability` and `verdict`, replacing columns of those
+    names. Long URLs are read whole, and an empty table stays empty.
     """
     if unknown := set(rules.values()) - {ALLOW, BLOCK}:
         raise ValueError(f"a rule must allow or block, not {sorted(unknown)}")
