@@ -1,4 +1,4 @@
-"""Packing documents into training sequences next to the documents they have most words in common with.
+"""Packing documents into training sequences, next to those that are worded most like them.
 
 The index is sharded by document. A document's topic, the MinHash of its tokens, decides its shard,
 so documents with a similar vocabulary tend to meet. Shards are cut by size: small topics share one
@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 from ridetally.llm import arrays
 from ridetally.llm.bm25 import CorpusStatistics, ShardIndex, term_counts
 from ridetally.llm.columns import floor_div, text_hash
-from ridetally.llm.runtime import (
-    SLICE_BYTES,
-    Batches,
-    add_text_columns,
-    map_batches,
-    store,
-)
+from ridetally.llm.runtime import SLICE_BYTES, Batches, add_text_columns, map_batches, store
 from ridetally.llm.skew import SALTS, with_salt_counts
 from ridetally.llm.tokens import Vocabulary
 
@@ -33,6 +27,7 @@ PIECES = (
 )
 # A document takes up this much of a shard besides its tokens, which bounds a shard's documents.
 _DOCUMENT_LOAD = 128
+_TOKENIZED_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -44,7 +39,9 @@ class Packing:
     query_terms: int = 25
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: Vocabulary, packing: Packing = Packing()
+) -> DataFrame:
     """Cut the documents' token ids into pieces, and place each piece in a sequence.
 
     A sequence starts with a seed and is filled with its unused neighbours, best first and the
@@ -60,7 +57,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", text_hash()).alias("draw"), "text"
     )
     encode, schema = partial(_tokenize, vocabulary), "tokens binary, doc_tokens long, topic long"
-    encoded = add_text_columns(texts, F.col("text"), encode, schema).drop("text")
+    encoded = add_text_columns(texts, F.col("text"), encode, schema, _TOKENIZED_BYTES).drop("text")
     tokenized = store(encoded.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
     topics = tokenized.groupBy("topic").agg(
         F.count("*").alias("documents"), F.sum("doc_tokens").alias("tokens")
@@ -68,16 +65,18 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, packing: Packing = P
     topics = topics.toArrow().sort_by("topic")
     totals = (int(topics[name].to_numpy().sum()) for name in ("documents", "tokens"))
     corpus = CorpusStatistics.of(_document_frequencies(tokenized, vocabulary), *totals)
+    id_type = vocabulary.id_type
 
     def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, vocabulary_type, corpus, packing)
+        return _pack_shard(shard, id_type, corpus, packing)
 
-    vocabulary_type = vocabulary.id_type
     shards = _with_shards(tokenized, topics, packing.shard_tokens)
     return shards.groupBy("shard").applyInArrow(pack, PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, sequence_tokens: int = Packing.sequence_tokens) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, sequence_tokens: int = Packing.sequence_tokens
+) -> DataFrame:
     """One row per sequence: `sequence_id`, `length`, `padding` and all `ids`.
 
     A sequence is padded to full length with id 0, unless its length is a power of two.

@@ -50,17 +50,21 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def add_text_columns(
-    rows: DataFrame, text: Column, compute: Callable[[pa.Array], list[pa.Array]], schema: str
+    rows: DataFrame,
+    text: Column,
+    compute: Callable[[pa.Array], list[pa.Array]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns in `schema`, which `compute` derives from texts, with no shuffle.
 
-    `compute` gets about a megabyte of whole texts at a time, with nulls made empty.
+    `compute` gets about `slice_bytes` of whole texts at a time, with nulls made empty.
     """
     supply_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
 
     def by_slices(texts: pa.Array) -> pa.Array:
-        parts = (compute(texts[part]) for part in text_slices(texts, SLICE_BYTES))
+        parts = (compute(texts[part]) for part in text_slices(texts, slice_bytes))
         return pa.concat_arrays([pa.StructArray.from_arrays(part, fields.names) for part in parts])
 
     # Catalyst would evaluate a deterministic function a second time for a filter on its result.

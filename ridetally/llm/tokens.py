@@ -7,19 +7,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import AddedToken, Tokenizer
 
 from ridetally.llm import arrays
 
 DEFAULT_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 2_000_000
+_WORDS_PER_CALL = 500
 _PROBE = " It's  12 o'clock,\tand\r\n\nall\x0bis\x0cwell . . 3 4 é "
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks so that only the caller needs the file."""
+    """A tokenizer's definition. It travels with the tasks, so only the caller needs the file."""
 
     definition: str
     size: int
@@ -47,39 +49,58 @@ class Vocabulary:
 class _Encoder:
     """Encodes each distinct word only once, if the tokenizer ignores the space between words.
 
-    Words are remembered in two generations. When the recent one is full it becomes the older one,
-    so frequent words survive and memory stays bounded.
+    When the memory of words is full, its later half is forgotten. Frequent words come early.
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = vocabulary.id_type
-        self.recent, self.older = {}, {}
-        self.by_word = self._packed_ids(_PROBE) == b"".join(map(self._packed_ids, _PROBE.split()))
+        self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.by_word = np.array_equal(self._plain([_PROBE])[0], self._plain(_PROBE.split())[0])
+        if self.by_word:
+            # No word holds a line feed, so as a token of its own it can end each word in a call.
+            self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self.by_word:
-            packed = pa.array(map(self._packed_ids, texts.to_pylist()), pa.binary())
-            return arrays.flat_values(packed, self.id_type)
-        if len(self.recent) > _REMEMBERED_WORDS:
-            self.recent, self.older = {}, self.recent
-        words, word_bounds = arrays.split_words(texts)
-        distinct, positions = arrays.distinct_words(words)
-        recall = self.recent.get
-        packed = pa.array([recall(word) or self._learn(word) for word in distinct], pa.binary())
-        ids, id_bounds = arrays.flat_values(packed.take(positions), self.id_type)
+            ids, bounds = self._plain(texts.to_pylist())
+            return ids.astype(self.id_type), bounds
+        words, word_bounds = arrays.split_words(texts.cast(pa.string()))
+        numbered = words.dictionary_encode()
+        packed = self._recall(numbered.dictionary).take(numbered.indices)
+        ids, id_bounds = arrays.flat_values(packed, self.id_type)
         return ids, id_bounds[word_bounds]
 
-    def _learn(self, word: bytes) -> bytes:
-        packed = self.older.get(word) or self._packed_ids(word.decode(errors="replace"))
-        self.recent[word] = packed
-        return packed
-
-    def _packed_ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, self.id_type).tobytes()
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word as bytes, encoding only the words that are new."""
+        if len(self.words) > _REMEMBERED_WORDS:
+            half = _REMEMBERED_WORDS // 2
+            self.words, self.word_ids = self.words[:half], self.word_ids[:half]
+        wanted = pc.index_in(self.words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted.drop_null().to_numpy()] = pc.indices_nonzero(wanted.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self.words) + np.arange(len(new))
+        starts = range(0, len(new), _WORDS_PER_CALL)
+        learned = (self._learn(new[start : start + _WORDS_PER_CALL]) for start in starts)
+        self.word_ids = pa.concat_arrays([self.word_ids, *learned])
+        self.words = pa.concat_arrays([self.words, new])
+        return self.word_ids.take(places)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        ids, _ = self._plain(["\n".join(["", *words.to_numpy(zero_copy_only=False), ""])])
+        is_end = ids == self.tokenizer.token_to_id("\n")
+        bounds = np.flatnonzero(is_end) - np.arange(len(words) + 1)
+        return arrays.binary_array(ids[~is_end].astype(self.id_type), bounds)
+
+    def _plain(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = (self.tokenizer.encode_batch_fast([t], add_special_tokens=False) for t in texts)
+        ids = [np.array(encoding.ids, np.uint32) for (encoding,) in encoded]
+        return np.concatenate(ids), arrays.bounds_of([len(part) for part in ids])
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
