@@ -47,7 +47,8 @@ def pack_documents(
     A sequence starts with a seed and is filled with its unused neighbours, best first and the
     lowest id on a tie. A document that does not fit is cut, and its rest is the next seed, so only
     the last sequence of a shard has room left. A null or empty text is the end id alone. Every row
-    is packed, also one with a null id and each repeat of a row. Other columns are ignored.
+    is packed, also one with a null id and each repeat of a row. A long text fills many sequences.
+    Other columns are ignored, whatever their names, and an empty table gives no pieces.
 
     Returns `PIECES`: `start` counts in the document and `offset` in the sequence, `ids` holds
     little-endian unsigned 32-bit ids, and `score` is the BM25 score that drew the piece in, null

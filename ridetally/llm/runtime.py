@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import ridetally
+from ridetally.execution import configured
 from ridetally.llm.arrays import text_slices
 from ridetally.sources.storage import new_folder, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
 SLICE_BYTES = 1 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _supplied_contexts = WeakSet()
 
 
@@ -29,12 +30,8 @@ def store(rows: DataFrame, purpose: str, parent: str | None = None) -> DataFrame
     """
     spark = rows.sparkSession
     folder = new_folder(spark, purpose, parent)
-    previous = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with configured(spark, _SHUFFLE_CLEANUP):
         rows.write.parquet(folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, previous)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
