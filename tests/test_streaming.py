@@ -1,3 +1,4 @@
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ridetally.catalog import jobs
 from ridetally.sources import storage
 from ridetally.sources.feed import load_hourly
-from ridetally.sources.inputs import CITIES, RENTALS, STATIONS
+from ridetally.sources.inputs import CITIES, CORRECTIONS, RENTALS, STATIONS, UPLOADS
 from ridetally.streaming.alerts import CapacityAlerts, SilentStations
 from ridetally.streaming.corrections import CorrectionStream
 from ridetally.streaming.figures import DailyClose, LiveKpis, SlidingDemand, stream_live_kpis
@@ -192,12 +193,15 @@ def test_a_stopped_stream_resumes_from_its_checkpoint(spark, tmp_path, out_dir):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_source_may_grow_from_one_file_to_four(spark, awkward_dir, tmp_path, out_dir, name):
-    data_dir = str(tmp_path / "data")
+    data_dir = str(tmp_path)
+    source = {"stream_file_ingest": UPLOADS, "stream_corrections": CORRECTIONS}.get(name, RENTALS)
+    for static in TABLES.values():
+        if static is not source:
+            shutil.copy(static.path(awkward_dir), data_dir)
+    rows = pq.read_table(source.path(awkward_dir))
     for parts in ([0], [1, 2, 3]):
-        for source in TABLES.values():
-            rows = pq.read_table(source.path(awkward_dir))
-            for part in parts:
-                pq.write_to_dataset(rows[part::4], source.path(data_dir))
+        for part in parts:
+            pq.write_to_dataset(rows[part::4], source.path(data_dir))
         assert_same_rows(jobs()[name](spark, data_dir, out_dir), defined_result(data_dir, name))
 
 
