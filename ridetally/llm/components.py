@@ -51,6 +51,17 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_llm_label", column)).drop("_llm_label")
 
 
+def lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node from 0 to `n_nodes`, the lowest one that the links connect it with."""
+    leader = np.arange(n_nodes)
+    while (a != b).any():
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while (leader != leader[leader]).any():
+            leader = leader[leader]
+        a, b = leader[a], leader[b]
+    return leader
+
+
 def _pieces(seed: int, batches: Batches) -> Batches:
     """For each node of a task's links, the best ranked node that they connect it with."""
     ends = [np.array([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
@@ -59,11 +70,6 @@ def _pieces(seed: int, batches: Batches) -> Batches:
     ends = np.concatenate(ends, axis=1).ravel()
     drawn = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
     ranks, first, numbered = np.unique(drawn, return_index=True, return_inverse=True)
-    (a, b), leader = numbered.reshape(2, -1), np.arange(len(ranks))
-    while (a != b).any():
-        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-        a, b = leader[a], leader[b]
+    leader = lowest_connected(*numbered.reshape(2, -1), len(ranks))
     nodes = ends[first]
     yield pa.record_batch({"node": nodes, "leader": nodes[leader], "rank": ranks[leader]})

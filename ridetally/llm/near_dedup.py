@@ -1,11 +1,12 @@
 """Near-duplicate detection: MinHash bands propose, odd sketches screen and full sets confirm.
 
 Documents with the same shingle set become one node. Each member of a band's bucket is first tried
-against the bucket's first node, which joins large families of copies with linear work. Buckets that
-still hold several components are then searched completely, in tiles of bounded size. A pair leaves
-a task only if its sketches are close and its nodes are not connected yet.
+against the bucket's most typical node, which joins large families of copies with linear work.
+Buckets that still hold several components are then searched completely, in tiles of bounded size.
+Pairs never leave a tile: it reports at most one link for each of its nodes.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,45 +17,41 @@ from pyspark.sql import functions as F
 
 from ridetally.llm import arrays
 from ridetally.llm.columns import KEY, ceil_div, document_key
-from ridetally.llm.components import connected_components, relabel
+from ridetally.llm.components import connected_components, lowest_connected, relabel
 from ridetally.llm.runtime import Batches, add_text_columns, map_batches, store
 from ridetally.llm.sketches import Sketcher
 from ridetally.llm.skew import salted_join
 from ridetally.sources.storage import scratch_folder
 
-BLOCK_NODES = 512
-FIRST_PARTNERS = 32
-_PAIRS_AT_ONCE = 50_000
-_TILE = ("bucket", "low_block", "high_block")
+# A block of a bucket holds about this many shingles, and a node counts for `_NODE_LOAD` more.
+BLOCK_LOAD = 400_000
+_NODE_LOAD = 800
+_WORDS_AT_ONCE = 1 << 20
+_LINKS = "a long, b long"
 
 
 def near_duplicate_classes(
-    docs: DataFrame,
-    sketcher: Sketcher = Sketcher(),
-    block_nodes: int = BLOCK_NODES,
-    first_partners: int = FIRST_PARTNERS,
+    docs: DataFrame, sketcher: Sketcher = Sketcher(), block_load: int = BLOCK_LOAD
 ) -> DataFrame:
     """Group the documents that a chain of similar shingle sets connects.
 
     Words are lower-cased from A to Z. A text shorter than a shingle is one shingle; a null text or
     one without words has none and is linked with nothing. Rows are grouped by text alone. A null id
     never names a class that has another, and rows that repeat the smallest id are all marked kept.
-    `block_nodes` and `first_partners` only portion out the work and do not change the result.
+    `block_load` only portions out the work and does not change the result.
 
     Adds `n_shingles`, `component_id` (the smallest id of the class) and `kept`.
     """
-    return _classified(docs, sketcher, block_nodes, first_partners).drop(KEY)
+    return _classified(docs, sketcher, block_load).drop(KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
     """The kept rows of `near_duplicate_classes`, and only one of rows that repeat id and text."""
-    kept = _classified(docs, sketcher, BLOCK_NODES, FIRST_PARTNERS).where("kept")
+    kept = _classified(docs, sketcher, BLOCK_LOAD).where("kept")
     return kept.dropDuplicates([KEY]).drop(KEY)
 
 
-def _classified(
-    docs: DataFrame, sketcher: Sketcher, block_nodes: int, first_partners: int
-) -> DataFrame:
+def _classified(docs: DataFrame, sketcher: Sketcher, block_load: int) -> DataFrame:
     with scratch_folder(docs.sparkSession, "near-dedup") as folder:
         texts = docs.select(document_key().alias(KEY), "doc_id", "text")
         signed = store(_signatures(texts, sketcher), "signatures", folder)
@@ -63,8 +60,7 @@ def _classified(
         )
         sets = store(sets, "sets", folder)
         nodes = signed.where("n_shingles > 0").join(sets, "node", "left_semi")
-        search = _Search.prepare(texts, nodes, sketcher, block_nodes, folder)
-        labels = search.run(first_partners)
+        labels = _Search.prepare(texts, nodes, sketcher, folder).run(block_load)
         classes = store(_name_classes(signed, sets, labels, folder), "near-classes")
     keyed = docs.drop("n_shingles", "component_id").withColumn(KEY, document_key())
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
@@ -73,26 +69,23 @@ def _classified(
 
 @dataclass(frozen=True)
 class _Search:
-    """`members` lists the buckets of two or more nodes, and `nodes` describes those nodes."""
+    """The `nodes` that may have a link, the buckets they are `members` of, and their `sets`."""
 
-    members: DataFrame
     nodes: DataFrame
+    members: DataFrame
+    sets: DataFrame
     sketcher: Sketcher
-    block_nodes: int
     folder: str
 
     @classmethod
     def prepare(
-        cls, texts: DataFrame, nodes: DataFrame, sketcher: Sketcher, block_nodes: int, folder: str
+        cls, texts: DataFrame, nodes: DataFrame, sketcher: Sketcher, folder: str
     ) -> "_Search":
         """Band the nodes, and store full sets for only those that share a bucket."""
         banded = nodes.select("node", F.explode("bands").alias("bucket"))
-        buckets = banded.groupBy("bucket").agg(
-            F.count("*").alias("n"), F.min("node").alias("pivot")
-        )
-        shared = store(buckets.where("n > 1"), "buckets", folder)
-        members = salted_join(banded, shared, "bucket", "n", spread_by="node")
-        members = store(members.select("bucket", "node", "pivot"), "members", folder)
+        shared = store(banded.groupBy("bucket").count().where("count > 1"), "buckets", folder)
+        members = salted_join(banded, shared, "bucket", "count", spread_by="node")
+        members = store(members.select("bucket", "node"), "members", folder)
         contested = nodes.join(members.select("node").distinct(), "node", "left_semi")
         with_text = texts.join(contested.select(KEY, "node", "n_shingles", "sketch"), KEY)
         full = add_text_columns(
@@ -101,83 +94,117 @@ class _Search:
             partial(_shingle_lists, sketcher),
             "shingles array<long>",
         )
-        full = store(full.select("node", "n_shingles", "sketch", "shingles"), "nodes", folder)
-        return cls(members, full, sketcher, block_nodes, folder)
+        sets = store(full.select("node", "n_shingles", "sketch", "shingles"), "full-sets", folder)
+        linkable = store(_linkable(sets, sketcher), "nodes", folder)
+        return cls(linkable, members, sets, sketcher, folder)
 
-    def run(self, partners: int) -> DataFrame:
-        """The component of each node.
-
-        A node's best partners are tried first, since their links make most other pairs needless.
-        More are allowed in each pass, until no tile has held any back.
-        """
+    def run(self, block_load: int) -> DataFrame:
+        """The component of each node."""
         labels = self.nodes.select("node", F.col("node").alias("component"))
-        tried = store(self._pivot_pairs(), "pairs", self.folder)
-        labels, more = self._link(labels, tried), True
-        while more:
-            propose = partial(_tile_pairs, self.sketcher, partners)
-            proposed = map_batches(self._tiles(labels), propose, "a long, b long, more boolean")
-            proposed = store(proposed.distinct(), "pairs", self.folder)
-            pairs = proposed.select("a", "b")
-            labels = self._link(labels, store(pairs.subtract(tried), "untried", self.folder))
-            more = not proposed.where("more").isEmpty()
-            tried, partners = tried.union(pairs), partners * FIRST_PARTNERS
-        return labels
-
-    def _pivot_pairs(self) -> DataFrame:
-        pairs = self.members.where("node != pivot").selectExpr("node AS a", "pivot AS b").distinct()
-        described = self._with_ends(pairs, "n_shingles", "sketch")
-        return map_batches(described, partial(_close_pairs, self.sketcher), "a long, b long")
-
-    def _tiles(self, labels: DataFrame) -> DataFrame:
-        """The members of unsettled buckets, once for each pair of blocks they take part in.
+        labels = self._merged(labels, self._pivot_links())
+        sketcher = self.sketcher
+
+        def search(tile: pa.Table) -> pa.Table:
+            return _tile_links(sketcher, tile)
+
+        pools = self._pools(labels, block_load)
+        tiles = self._tiles(pools, block_load).groupBy("bucket", "low_block", "high_block")
+        return self._merged(labels, tiles.applyInArrow(search, _LINKS).distinct())
+
+    def _pivot_links(self) -> DataFrame:
+        own = (F.col("n_shingles") - F.col("shareable")).alias("own")
+        members = self.members.join(self.nodes.select("node", own), "node")
+        members = store(members, "members", self.folder)
+        pivots = members.groupBy("bucket").agg(
+            F.count("*").alias("n"), F.min(F.struct("own", "node")).node.alias("pivot")
+        )
+        pivots = store(pivots.where("n > 1"), "pivots", self.folder)
+        stars = salted_join(members, pivots, "bucket", "n", spread_by="node").where("node != pivot")
+        pairs = stars.selectExpr("node AS a", "pivot AS b").distinct()
+        screen = partial(_close_pairs, self.sketcher)
+        close = map_batches(_with_ends(pairs, self.nodes), screen, _LINKS)
+        shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
+        similar = self.sketcher.is_enough(shared, F.col("a_n_shingles"), F.col("b_n_shingles"))
+        return _with_ends(close, self.sets).where(similar).select("a", "b")
 
-        A bucket's largest component has blocks of its own, which need not meet each other.
+    def _pools(self, labels: DataFrame, block_load: int) -> DataFrame:
+        """Merge the unsettled buckets of one largest component, a block of outsiders at a time.
+
+        A family fills a bucket in every band. Pooled, its sets travel a few times and not for each.
         """
-        placed = store(self.members.drop("pivot").join(labels, "node"), "placed", self.folder)
-        inner, outer = F.max("count"), F.sum("count") - F.max("count")
-        buckets = placed.groupBy("bucket", "component").count().groupBy("bucket")
-        buckets = buckets.agg(
-            F.sum("count").alias("n"),
-            F.max_by("component", "count").alias("largest"),
-            ceil_div(inner, self.block_nodes).alias("inner_blocks"),
-            ceil_div(outer, self.block_nodes).alias("outer_blocks"),
+        loads = self.nodes.select("node", (F.col("n_shingles") + _NODE_LOAD).alias("load"))
+        placed = store(self.members.join(labels.join(loads, "node"), "node"), "placed", self.folder)
+        buckets = self._unsettled(placed)
+        families = buckets.groupBy("largest").agg(
+            F.count("*").alias("buckets"), ceil_div(F.sum("outer"), block_load).alias("pools")
+        )
+        pool = F.xxhash64("largest", F.pmod("bucket", "pools")).alias("pool")
+        assigned = salted_join(buckets, families, "largest", "buckets", spread_by="bucket")
+        assigned = store(assigned.select("bucket", "n", pool), "assigned", self.folder)
+        pooled = salted_join(placed, assigned, "bucket", "n", spread_by="node")
+        pooled = pooled.selectExpr("pool AS bucket", "node", "component", "load")
+        return store(pooled.distinct(), "pools", self.folder)
+
+    def _unsettled(self, placed: DataFrame) -> DataFrame:
+        """The buckets of several components, with the load inside and outside the `largest`."""
+        parts = placed.groupBy("bucket", "component").agg(
+            F.count("*").alias("n"), F.sum("load").alias("load")
+        )
+        buckets = parts.groupBy("bucket").agg(
+            F.sum("n").alias("n"),
+            F.max(F.struct("load", "component")).component.alias("largest"),
+            F.max("load").alias("inner"),
+            (F.sum("load") - F.max("load")).alias("outer"),
         )
-        unsettled = store(buckets.where("outer_blocks > 0"), "unsettled", self.folder)
+        return store(buckets.where(F.col("outer") > 0), "unsettled", self.folder)
 
-        inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
+    def _tiles(self, placed: DataFrame, block_load: int) -> DataFrame:
+        """Each member with its set, once for each pair of blocks that it takes part in.
+
+        A bucket's largest component has blocks of its own, which need not meet each other.
+        """
+        inner, outer = (ceil_div(F.col(side), block_load) for side in ("inner", "outer"))
         is_inner, draw = F.col("component") == F.col("largest"), F.xxhash64("node")
         block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
         last_partner = F.when(is_inner, outer).otherwise(outer + inner) - 1
         return (
-            salted_join(placed, unsettled, "bucket", "n", spread_by="node")
-            .join(self.nodes.drop("shingles"), "node")
+            salted_join(placed, self._unsettled(placed), "bucket", "n", spread_by="node")
+            .join(self.nodes, "node")
+            .join(self.sets.select("node", "shingles"), "node")
             .withColumn("block", block)
             .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), last_partner)))
             .withColumn("low_block", F.least("block", "partner"))
             .withColumn("high_block", F.greatest("block", "partner"))
-            .select(*_TILE, "block", "node", "component", "n_shingles", "sketch")
-            .repartition(*_TILE)
-            .sortWithinPartitions(*_TILE, "node")
         )
 
-    def _link(self, labels: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Merge the components of the pairs whose full sets are similar enough."""
-        if pairs.isEmpty():
-            return labels
-        # With s shared shingles the union has a + b - s, so s is needed only once.
-        shared = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
-        both = F.col("a_n_shingles") + F.col("b_n_shingles")
-        similar = shared * (100 + self.sketcher.percent) >= self.sketcher.percent * both
-        links = self._with_ends(pairs, "n_shingles", "shingles").where(similar).select("a", "b")
-        links = store(relabel(relabel(links, "a", labels), "b", labels), "links", self.folder)
-        merged = relabel(labels, "component", connected_components(links, self.folder))
-        return store(merged, "labels", self.folder)
+    def _merged(self, labels: DataFrame, links: DataFrame) -> DataFrame:
+        """The labels once some links between their components are made."""
+        merges = connected_components(store(links, "links", self.folder), self.folder)
+        return store(relabel(labels, "component", merges), "labels", self.folder)
+
 
-    def _with_ends(self, pairs: DataFrame, *names: str) -> DataFrame:
-        for end in ("a", "b"):
-            facts = (F.col(name).alias(f"{end}_{name}") for name in names)
-            pairs = pairs.join(self.nodes.select(F.col("node").alias(end), *facts), end)
-        return pairs
+def _with_ends(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        names = (end if name == "node" else f"{end}_{name}" for name in nodes.columns)
+        pairs = pairs.join(nodes.toDF(*names), end)
+    return pairs
+
+
+def _linkable(sets: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """Count the shingles that a node shares with any other, and keep it if that could be enough.
+
+    A passage that many documents quote fills whole buckets with nodes that are alike, but not alike
+    enough. This exact bound rules them out with linear work instead of pair by pair.
+    """
+    holders = sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unshared = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    shareable, size = F.col("shareable"), F.col("n_shingles")
+    return (
+        sets.join(unshared.groupBy("node").count(), "node", "left")
+        .withColumn("shareable", size - F.zeroifnull("count"))
+        .where(sketcher.is_enough(shareable, size, shareable))
+        .select("node", "n_shingles", "shareable", "sketch")
+    )
 
 
 def _signatures(texts: DataFrame, sketcher: Sketcher) -> DataFrame:
@@ -219,53 +246,50 @@ def _sketch_rows(sketcher: Sketcher, sketches: pa.Array) -> np.ndarray:
     return arrays.flat_values(sketches, np.uint64)[0].reshape(-1, sketcher.bits // 64)
 
 
-def _sizes_allow(sketcher: Sketcher, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return 100 * np.minimum(left, right) >= sketcher.percent * np.maximum(left, right)
-
-
 def _close_pairs(sketcher: Sketcher, batches: Batches) -> Batches:
     for batch in batches:
         sketches = (_sketch_rows(sketcher, batch[f"{end}_sketch"]) for end in "ab")
         sizes = (batch[f"{end}_n_shingles"].to_numpy() for end in "ab")
+        at_most = np.minimum(*(batch[f"{end}_shareable"].to_numpy() for end in "ab"))
         close = sketcher.similarity(*sketches) >= sketcher.least_estimate()
-        yield batch.select(["a", "b"]).filter(close & _sizes_allow(sketcher, *sizes))
-
-
-def _tile_pairs(sketcher: Sketcher, partners: int, batches: Batches) -> Batches:
-    """Pair each node with its closest earlier nodes in a tile; `more` says there are others."""
-    for tiles in _whole_tiles(batches):
-        node, component, size, block, low, high = (
-            tiles[name].to_numpy()
-            for name in ("node", "component", "n_shingles", "block", "low_block", "high_block")
-        )
-        sketch, heads = _sketch_rows(sketcher, tiles["sketch"]), _tile_starts(tiles)
-        tile_start = np.repeat(heads, np.diff(heads, append=len(node)))
-        earlier = np.arange(len(node)) - tile_start
-        for part in arrays.weighted_slices(earlier, _PAIRS_AT_ONCE):
-            a = part.start + arrays.owners(earlier[part])
-            b = arrays.ranges(tile_start[part], earlier[part])
-            open_ = (component[a] != component[b]) & ((block[a] != block[b]) | (low[a] == high[a]))
-            open_ &= _sizes_allow(sketcher, size[a], size[b])
-            a, b = a[open_], b[open_]
-            estimate = sketcher.similarity(sketch[a], sketch[b])
-            close = np.flatnonzero(estimate >= sketcher.least_estimate())
-            close = close[np.lexsort((-estimate[close], a[close]))]
-            rank = np.arange(len(close)) - np.searchsorted(a[close], a[close])
-            best, more = close[rank < partners], np.roll(rank, -1)[rank < partners] == partners
-            if len(best):
-                yield pa.record_batch({"a": node[a[best]], "b": node[b[best]], "more": more})
-
-
-def _whole_tiles(batches: Batches) -> Batches:
-    """Re-cut sorted batches so that no tile is split between two."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        last = _tile_starts(rows)[-1]
-        yield rows[:last]
-        held = [rows[last:]]
-    yield from held
-
-
-def _tile_starts(rows: pa.RecordBatch) -> np.ndarray:
-    return arrays.run_starts(*(rows[name].to_numpy() for name in _TILE))
+        yield batch.select(["a", "b"]).filter(close & sketcher.is_enough(at_most, *sizes))
+
+
+def _tile_links(sketcher: Sketcher, tile: pa.Table) -> pa.Table:
+    """Links that connect the same components as all similar pairs between two blocks would."""
+    component, size, shareable, block = (
+        tile[name].to_numpy() for name in ("component", "n_shingles", "shareable", "block")
+    )
+    a, b = np.nonzero(component[:, None] < component)
+    open_ = sketcher.is_enough(np.minimum(shareable[a], shareable[b]), size[a], size[b])
+    if tile["low_block"][0] != tile["high_block"][0]:
+        open_ &= block[a] != block[b]
+    a, b = a[open_], b[open_]
+    sketches = _sketch_rows(sketcher, tile["sketch"].combine_chunks())
+    close = _pairwise(sketcher.similarity, sketches, a, b) >= sketcher.least_estimate()
+    a, b = a[close], b[close]
+    if len(a):
+        bitmaps = _set_bitmaps(tile["shingles"].combine_chunks().flatten().to_numpy(), size)
+        shared = _pairwise(lambda x, y: np.bitwise_count(x & y).sum(axis=1), bitmaps, a, b)
+        similar = sketcher.is_enough(shared, size[a], size[b])
+        a, b = a[similar], b[similar]
+    names, numbered = np.unique(component, return_inverse=True)
+    leaders = names[lowest_connected(numbered[a], numbered[b], len(names))]
+    return pa.table({"a": names[names != leaders], "b": leaders[names != leaders]})
+
+
+def _set_bitmaps(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each set as a row of bits, one for every shingle that two or more of the sets have."""
+    _, numbered, holders = np.unique(shingles, return_inverse=True, return_counts=True)
+    places, is_shared = arrays.bounds_of(holders > 1), holders[numbered] > 1
+    word, bit = np.divmod(places[numbered[is_shared]], 64)
+    bitmaps = np.zeros((len(sizes), places[-1] // 64 + 1), np.uint64)
+    np.bitwise_or.at(bitmaps, (arrays.owners(sizes)[is_shared], word), 1 << bit.astype(np.uint64))
+    return bitmaps
+
+
+def _pairwise(compare: Callable, rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """`compare(rows[a], rows[b])`, a bounded amount at a time."""
+    parts = len(a) * rows.shape[1] // _WORDS_AT_ONCE + 1
+    pairs = zip(np.array_split(a, parts), np.array_split(b, parts))
+    return np.concatenate([compare(rows[left], rows[right]) for left, right in pairs])

@@ -11,9 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from ridetally.llm import arrays
 
+Counts = np.ndarray | Column
+
 _SHINGLE_BASE = 0x9E3779B97F4A7C15
 
 
@@ -38,6 +41,10 @@ class Sketcher:
         """The number of MinHash samples of a set."""
         return self.bands * self.band_rows
 
+    def is_enough(self, shared: Counts, left: Counts, right: Counts) -> Counts:
+        """Whether sets of sizes `left` and `right` are linked if they share so many shingles."""
+        return (100 + self.percent) * shared >= self.percent * (left + right)
+
     def shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sorted, distinct 64-bit hashes of each text's shingles, and their bounds."""
         words, word_bounds = arrays.split_words(pc.ascii_lower(texts))

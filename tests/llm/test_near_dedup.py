@@ -43,9 +43,10 @@ def test_chains_and_borderline_families_agree_with_brute_force(spark):
     family = [edited(prose(2, 120), draw.randint(2, 3), draw) for _ in range(80)]
     long = prose(3, 30_000)
     texts = [*chain, *family, *family[:3], long, edited(long, 800, draw), long[:140_000]]
+    texts += [f"{prose(4, 64)} {prose(100 + own, own)}" for own in (0, 20, *range(21, 40))]
     draw.shuffle(texts)
     rows = list(enumerate(texts))
-    classes = near_duplicate_classes(table(spark, rows), block_nodes=8, first_partners=1)
+    classes = near_duplicate_classes(table(spark, rows), block_load=8000)
     assert values(classes, *CLASS) == brute_force(rows)
 
 
