@@ -18,7 +18,7 @@ from ridetally.llm import arrays
 from ridetally.llm.bm25 import CorpusStatistics, ShardIndex, term_counts
 from ridetally.llm.columns import floor_div, text_hash
 from ridetally.llm.runtime import SLICE_BYTES, Batches, add_text_columns, map_batches, store
-from ridetally.llm.skew import SALTS, with_salt_counts
+from ridetally.llm.skew import salt_counts
 from ridetally.llm.tokens import Vocabulary
 
 PIECES = (
@@ -128,10 +128,10 @@ def _with_shards(tokenized: DataFrame, topics: pa.Table, shard_tokens: int) -> D
     load = topics["tokens"].to_numpy() + _DOCUMENT_LOAD * topics["documents"].to_numpy()
     layout = {"topic": topics["topic"], "before": arrays.bounds_of(load)[:-1], "load": load}
     stretches = tokenized.sparkSession.createDataFrame(pa.table(layout))
-    salted = with_salt_counts(tokenized, tokenized.groupBy("draw").count(), "draw", "count")
-    draw = F.xxhash64("draw", F.col("row_no") % F.col(SALTS))
+    salts = salt_counts(tokenized.groupBy("draw").count(), "draw", "count")
+    draw = F.xxhash64("draw", F.col("row_no") % salts)
     shard = floor_div(F.col("before") + F.pmod(draw, F.col("load")), shard_tokens)
-    placed = salted.join(F.broadcast(stretches), "topic")
+    placed = tokenized.join(F.broadcast(stretches), "topic")
     return placed.select(shard.alias("shard"), "doc_id", "draw", "tokens")
 
 

@@ -1,33 +1,34 @@
 """Joining rows to facts about their group when one group may hold much of the table."""
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridetally.llm.columns import ceil_div
 from ridetally.llm.runtime import shuffle_partitions
 
 SALT = "_llm_salt"
-SALTS = "_llm_salts"
 MAX_CROWDED_KEYS = 20_000
 ROWS_PER_SALT = 128
 
 
-def with_salt_counts(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
-    """Add `SALTS`, the number of parts to split each row's group in.
+def salt_counts(groups: DataFrame, key: str, size: str) -> Column:
+    """An expression of `key` for the number of parts to split its group in.
 
     `groups` has one row per key, with its number of rows in `size`. Only the `MAX_CROWDED_KEYS`
-    largest groups are split. That bounds the broadcast, and any other group holds less than one
-    part in `MAX_CROWDED_KEYS` of the rows.
+    largest groups are split. That bounds the expression, and any other group holds less than one
+    part in `MAX_CROWDED_KEYS` of the rows. Counts are rounded up to powers of two, so a row takes
+    only a few set lookups.
     """
-    most = F.lit(4 * shuffle_partitions(rows.sparkSession))
-    crowded = (
-        groups.where(F.col(size) > ROWS_PER_SALT)
-        .orderBy(F.desc(size), key)
-        .limit(MAX_CROWDED_KEYS)
-        .select(key, F.least(ceil_div(F.col(size), ROWS_PER_SALT), most).alias(SALTS))
+    most = 4 * shuffle_partitions(groups.sparkSession)
+    largest = groups.where(F.col(size) > ROWS_PER_SALT).orderBy(F.desc(size), key)
+    parts = F.least(F.pow(2, F.ceil(F.log2(F.col(size) / ROWS_PER_SALT))), F.lit(most))
+    crowded = largest.limit(MAX_CROWDED_KEYS).select(key, parts.cast("int")).collect()
+    cases = (
+        F.when(F.col(key).isin([value for value, _ in alike]), count)
+        for count, alike in groupby(crowded, key=lambda row: row[1])
     )
-    marked = rows.drop(SALTS).join(F.broadcast(crowded), key, "left")
-    return marked.withColumn(SALTS, F.coalesce(SALTS, F.lit(1)))
+    return F.coalesce(*cases, F.lit(1)).cast("long")
 
 
 def salted_join(
@@ -37,11 +38,7 @@ def salted_join(
 
     The result is partitioned by `key` and `SALT`. Columns of `groups` replace those of `rows`.
     """
-    facts = [name for name in groups.columns if name != key]
-    dealt = with_salt_counts(rows.drop(*facts), groups, key, size).withColumn(
-        SALT, F.pmod(F.xxhash64(spread_by), F.col(SALTS))
-    )
-    repeated = with_salt_counts(groups, groups, key, size).withColumn(
-        SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.col(SALTS) - 1))
-    )
-    return dealt.drop(SALTS).join(repeated.drop(SALTS), [key, SALT])
+    salts, facts = salt_counts(groups, key, size), groups.drop(key).columns
+    dealt = rows.drop(*facts).withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
+    repeated = groups.withColumn(SALT, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return dealt.join(repeated, [key, SALT])

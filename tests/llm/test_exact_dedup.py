@@ -60,4 +60,4 @@ def test_a_crowded_group_is_dealt_out_and_a_small_one_is_not(spark):
     rows = spark.range(3010).withColumn("key", F.col("id") < 3000)
     joined = salted_join(rows, rows.groupBy("key").count(), "key", "count", spread_by="id")
     parts = joined.groupBy("key").agg(F.count("*").alias("rows"), F.count_distinct(SALT).alias("n"))
-    assert values(parts) == [(False, 10, 1), (True, 3000, 24)]
+    assert values(parts) == [(False, 10, 1), (True, 3000, 32)]
