@@ -55,7 +55,8 @@ def add_text_columns(
 ) -> DataFrame:
     """Add the columns in `schema`, which `compute` derives from texts, with no shuffle.
 
-    `compute` gets about `slice_bytes` of whole texts at a time, with nulls made empty.
+    `compute` gets about `slice_bytes` of whole texts at a time, with nulls made empty and bytes
+    that are not UTF-8 replaced.
     """
     supply_library(rows.sparkSession)
     fields = StructType.fromDDL(schema)
@@ -66,7 +67,8 @@ def add_text_columns(
 
     # Catalyst would evaluate a deterministic function a second time for a filter on its result.
     function = F.arrow_udf(by_slices, fields).asNondeterministic()
-    computed = rows.withColumn("_llm_result", function(F.coalesce(text, F.lit(""))))
+    readable = F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    computed = rows.withColumn("_llm_result", function(readable))
     added = {name: F.col("_llm_result")[name] for name in fields.names}
     return computed.withColumns(added).drop("_llm_result")
 

@@ -58,6 +58,11 @@ def test_odd_rows(spark):
     assert extract_main_text(table(spark, [], PAGES)).collect() == []
 
 
+def test_bytes_that_are_not_text_are_replaced(spark):
+    corrupted = spark.sql("SELECT concat('<p>caf', string(X'E9')) AS html")
+    assert values(extract_main_text(corrupted), "text") == [("caf\ufffd",)]
+
+
 def test_realistic_pages_give_exactly_their_articles(spark, sample_dir):
     def article(html: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])
