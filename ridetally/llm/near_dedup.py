@@ -40,7 +40,9 @@ def near_duplicate_classes(
     never names a class that has another, and rows that repeat the smallest id are all marked kept.
     `block_load` only portions out the work and does not change the result.
 
-    Adds `n_shingles`, `component_id` (the smallest id of the class) and `kept`.
+    Adds `n_shingles`, `component_id` (the smallest id of the class) and `kept`, replacing columns of
+    those names. Long texts are compared whole, a pair exactly at the threshold is linked, and an
+    empty table stays empty.
     """
     return _classified(docs, sketcher, block_load).drop(KEY)
 
