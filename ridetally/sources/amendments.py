@@ -4,7 +4,7 @@ Parquet files cannot be edited, and late rows and corrections reach nearly every
 and removed rows are appended to a small table beside the large one, and laid over it on reading.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +35,7 @@ class AmendableTable(PartitionedTable):
         )
         self.amendments = PartitionedTable(spark, folder, changes)
 
-    def read(self, periods: Iterable[int] | None = None) -> DataFrame:
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all periods or of some."""
         stored, amended = super().read(periods), self.amendments.periods()
         if periods is not None:
