@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridetally.llm import arrays
@@ -45,11 +45,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     Adds `removed_spans` (maximal intervals of word positions, from `start` up to `stop`),
     `n_words`, `n_removed` and `kept_text`, the other words joined by one space.
     """
-    spans = (
-        removal_intervals(docs, window)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed_spans"))
-        .select(document_key(F.col("text_hash")).alias(KEY), "removed_spans")
+    spans = removal_intervals(docs, window).select(
+        document_key(F.col("text_hash")).alias(KEY), "removed_spans"
     )
     supply_library(docs.sparkSession)
     cut = F.arrow_udf(_cut_spans, "n_words long, n_removed long, kept_text string")
@@ -65,28 +62,37 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
 
 
 def removal_intervals(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Merge the repeated windows that overlap or touch: `doc_id`, `text_hash`, `start`, `stop`."""
-    in_order = Window.partitionBy("text_hash", "doc_id").orderBy("start")
-    apart = F.col("start") - F.lag("start").over(in_order) > window
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    """Merge repeated windows that overlap or touch: `doc_id`, `text_hash` and `removed_spans`."""
+    starts = F.col("starts")
+
+    def apart_from(step: int) -> Column:
+        def is_apart(start: Column, n: Column) -> Column:
+            return F.coalesce(F.abs(F.get(starts, n + step) - start) > window, F.lit(True))
+
+        return F.filter(starts, is_apart)
+
+    def span(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("start"), (last + window).alias("stop"))
+
     return (
         _repeated_windows(docs, window)
-        .withColumn("interval", F.count_if(apart).over(so_far))
-        .groupBy("doc_id", "text_hash", "interval")
-        .agg(F.min("start").alias("start"), (F.max("start") + window).alias("stop"))
-        .drop("interval")
+        .groupBy("text_hash", "doc_id")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+        .withColumn("removed_spans", F.zip_with(apart_from(-1), apart_from(1), span))
+        .drop("starts")
     )
 
 
 def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """Count each window's earlier occurrences, and keep the windows that have any.
 
-    Windows cross the shuffle as arrays, which takes half the space of a row each.
+    Windows cross the shuffle as arrays, which takes half the space of a row each. Texts are
+    sorted first, so that a task that is run again deals out its windows exactly as before.
     """
     partitions = shuffle_partitions(docs.sparkSession)
     texts = docs.select(
         F.col("doc_id").cast("long"), text_hash().alias("text_hash"), whole_text().alias("text")
-    )
+    ).sortWithinPartitions("doc_id", "text_hash")
     blocks = map_batches(texts, partial(_window_blocks, window, partitions), _BLOCKS)
     windows = blocks.repartitionById(partitions, "partition").select(
         "partition", "settled", F.inline(F.arrays_zip("digest", "doc_id", "text_hash", "start"))
@@ -101,14 +107,13 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 def _window_blocks(window: int, partitions: int, batches: Batches) -> Batches:
     for batch in batches:
         for part in arrays.text_slices(batch["text"], _HASHED_BYTES):
-            yield _hash_windows(_distinct_in_order(batch[part]), window, partitions)
+            yield _hash_windows(_without_repeated_rows(batch[part]), window, partitions)
 
 
-def _distinct_in_order(docs: pa.RecordBatch) -> pa.RecordBatch:
+def _without_repeated_rows(docs: pa.RecordBatch) -> pa.RecordBatch:
     has_id = docs["doc_id"].is_valid().to_numpy(zero_copy_only=False)
     keys = (has_id, docs["doc_id"].fill_null(0).to_numpy(), docs["text_hash"].to_numpy())
-    order = np.lexsort(keys[::-1])
-    return docs.take(order[arrays.run_starts(*(key[order] for key in keys))])
+    return docs.take(arrays.run_starts(*keys))
 
 
 def _hash_windows(docs: pa.RecordBatch, window: int, partitions: int) -> pa.RecordBatch:
