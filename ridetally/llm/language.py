@@ -108,9 +108,12 @@ def _has_letter() -> Column:
 
 
 def _training_sample(labelled: DataFrame, training: Training) -> pa.Table:
-    """Excerpts, sorted by language. Spark applies the limit per language before it shuffles."""
-    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
-    drawn = usable.select(F.col("lang").cast("string"), "text", text_hash().alias("draw"))
+    """Excerpts, sorted by language. A large language is thinned out before its rows are ranked."""
+    rows = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
+    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
+    sized = rows.join(F.broadcast(sizes.limit(training.max_documents)), "lang")
+    in_reach = F.pmod("draw", "count") < 4 * training.documents_per_language
+    drawn = sized.withColumn("draw", text_hash()).where(in_reach & _has_letter())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     spare = F.greatest(F.length("text") - training.excerpt_chars, F.lit(0))
     start = (F.pmod("draw", spare + 1) + 1).cast("int")
