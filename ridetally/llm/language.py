@@ -93,6 +93,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its probability `score`, from the text alone and with no shuffle.
 
     A null text, or one without a letter, gets `und` and 0. Ties go to the first language by name.
+    Long texts are read whole, repeated rows get the same result, an empty table stays empty, and
+    columns named like the two new ones are replaced.
     """
     readable = F.when(_has_letter(), F.col("text"))
     return add_text_columns(docs, readable, model.predict, "lang_pred string, score double")

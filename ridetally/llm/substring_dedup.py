@@ -43,7 +43,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     text shorter than a window loses nothing.
 
     Adds `removed_spans` (maximal intervals of word positions, from `start` up to `stop`),
-    `n_words`, `n_removed` and `kept_text`, the other words joined by one space.
+    `n_words`, `n_removed` and `kept_text`, the other words joined by one space. Columns of those
+    names are replaced. A null or empty text has no words, a long one is read whole, and an empty
+    table stays empty.
     """
     spans = removal_intervals(docs, window).select(
         document_key(F.col("text_hash")).alias(KEY), "removed_spans"
