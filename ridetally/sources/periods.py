@@ -4,7 +4,8 @@ A period is a month (201107) or a year (2011). Rows without a plausible date sha
 table has 1,321 periods at most, however wrong its dates are, and lists of periods stay small.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,3 +64,15 @@ def clustered(rows: DataFrame, spread_by: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.pmod(F.xxhash64(spread_by), F.lit(max(1, tasks // _USUAL_PERIODS)))
     return rows.withColumn("_share", share).hint("rebalance", PERIOD, "_share").drop("_share")
+
+
+def dealt_into(rows: DataFrame, files: Mapping[int, int], spread_by: str) -> DataFrame:
+    """Shuffle rows into one task per file, given how many files each of their periods may have."""
+
+    def of_period(numbers: Iterable[int]) -> Column:
+        pairs = zip(files, numbers, strict=False)
+        return F.create_map(*(F.lit(value) for pair in pairs for value in pair))[F.col(PERIOD)]
+
+    first = of_period(accumulate(files.values(), initial=0))
+    task = first + F.pmod(F.xxhash64(spread_by), of_period(files.values()))
+    return rows.repartitionById(sum(files.values()), task.cast("int"))

@@ -63,6 +63,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return [entry.getPath().toString() for entry in file_system.globStatus(path) or []]
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """The number of locations that match a Hadoop glob pattern."""
+    file_system, path = _locate(spark, pattern)
+    return len(file_system.globStatus(path) or [])
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a new location, whose parent folder must exist."""
     file_system, path = _locate(spark, source)

@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridetally.sources import storage
-from ridetally.sources.periods import NO_PERIOD, PERIOD, clustered, no_period, periods_named
+from ridetally.sources.periods import (
+    NO_PERIOD,
+    PERIOD,
+    clustered,
+    dealt_into,
+    no_period,
+    periods_named,
+)
 
 
 def parquet_writer(rows: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
@@ -67,12 +74,25 @@ class PartitionedTable:
         """The periods that have a folder."""
         return periods_named(storage.list_names(self.spark, self.path))
 
+    def folder_of(self, period: int) -> str:
+        """Where a period's files lie."""
+        return f"{self.path}/{PERIOD}={period}"
+
     def read(self, periods: Iterable[int] | None = None) -> DataFrame:
-        """All rows, or those of some periods; other periods' files are not even listed."""
-        if periods is None:
-            return read_table(self.spark, self.layout.schema, self.path).drop(PERIOD)
-        present = sorted(self.periods().intersection(periods))
-        return read_table(self.spark, self.layout.schema, *map(self._folder, present))
+        """All rows, or those of some periods; other periods' files are not even listed.
+
+        Periods whose rewrite is being published, or was interrupted, come from its staged copy.
+        """
+        schema, unpublished = self.layout.schema, self._unpublished()
+        if periods is None and not unpublished:
+            return read_table(self.spark, schema, self.path).drop(PERIOD)
+        stored = self.periods().difference(*unpublished.values())
+        wanted = stored.union(*unpublished.values()) if periods is None else set(periods)
+        rows = read_table(self.spark, schema, *map(self.folder_of, sorted(stored & wanted)))
+        for staged in unpublished:
+            copy = read_table(self.spark, schema, staged).where(self.layout.period().isin(*wanted))
+            rows = rows.unionByName(self.layout.derive(copy) if self.layout.derive else copy)
+        return rows
 
     def stored_columns(self) -> list[str]:
         """The column names that the files hold."""
@@ -80,7 +100,7 @@ class PartitionedTable:
 
     def size_in_bytes(self) -> int:
         """The space that the table's periods take."""
-        return sum(storage.size_in_bytes(self.spark, self._folder(p)) for p in self.periods())
+        return sum(storage.size_in_bytes(self.spark, self.folder_of(p)) for p in self.periods())
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, and return the stored copy.
@@ -103,19 +123,21 @@ class PartitionedTable:
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**30) + 1)
         writer.parquet(self.path, partitionBy=PERIOD)
 
-    def replace(self, periods: set[int], rows: DataFrame) -> None:
-        """Make `rows` the content of `periods`.
+    def replace(
+        self, periods: set[int], rows: DataFrame, files: Mapping[int, int] | None = None
+    ) -> None:
+        """Make `rows` the content of `periods`, each in at most its number of `files` if given.
 
         A crash while folders are being swapped can leave a period missing. Use `rewrite` if the
         rows come from this table and could not be made again.
         """
         old_files = {
-            period: f"{self._folder(period)}/{name}"
+            period: f"{self.folder_of(period)}/{name}"
             for period in periods
-            for name in storage.list_names(self.spark, self._folder(period), limit=1)
+            for name in storage.list_names(self.spark, self.folder_of(period), limit=1)
         }
-        writer = parquet_writer(self._arranged(rows)).option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, partitionBy=PERIOD)
+        writer = parquet_writer(self._arranged(rows, files))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=PERIOD)
         # Spark only replaces periods for which it has rows; the others still hold their old files.
         for period, old_file in old_files.items():
             if storage.exists(self.spark, old_file):
@@ -127,27 +149,45 @@ class PartitionedTable:
         nothing = self._arranged(read_table(self.spark, self.layout.schema))
         parquet_writer(nothing).parquet(self.path, partitionBy=PERIOD)
 
-    def rewrite(self, periods: set[int], rows: DataFrame) -> None:
+    def rewrite(
+        self,
+        periods: set[int],
+        rows: DataFrame,
+        files: Mapping[int, int] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         """Make `rows`, which are derived from this table, the content of `periods`.
 
-        The periods' new content is stored in full before any of it is published. If the process
-        dies while folders are being swapped, `recover` finishes the work from that copy.
+        The periods' new content is stored in full before any of it is published, and `check` may
+        refuse that copy by raising. If the process dies while folders are being swapped, `recover`
+        finishes the work from the copy.
         """
         with storage.scratch_folder(self.spark, "rewrite", self._staging) as staged:
-            parquet_writer(self._given(rows)).parquet(staged)
+            copy = write_table(self._given(rows), staged)
+            if check:
+                check(copy)
             storage.write_text(self.spark, f"{staged}/_PERIODS", json.dumps(sorted(periods)))
-            self._publish_staged(staged)
+            self._publish_staged(staged, periods, files)
 
     def recover(self) -> None:
         """Finish an interrupted rewrite. Call it before reading rows in order to change them."""
-        for name in storage.list_names(self.spark, self._staging):
-            markers = storage.list_names(self.spark, f"{self._staging}/{name}")
-            if "_PERIODS" in markers and "_PUBLISHED" not in markers:
-                self._publish_staged(f"{self._staging}/{name}")
-
-    def _publish_staged(self, staged: str) -> None:
-        periods = set(json.loads(storage.read_text(self.spark, f"{staged}/_PERIODS")))
-        self.replace(periods, read_table(self.spark, self.layout.schema, staged))
+        for staged, periods in self._unpublished().items():
+            self._publish_staged(staged, periods)
+
+    def _unpublished(self) -> dict[str, set[int]]:
+        """The complete staged copies that are not wholly published, each with its periods."""
+        names = storage.list_names(self.spark, self._staging)
+        return {
+            staged: set(json.loads(storage.read_text(self.spark, f"{staged}/_PERIODS")))
+            for staged in (f"{self._staging}/{name}" for name in names)
+            if storage.exists(self.spark, f"{staged}/_PERIODS")
+            and not storage.exists(self.spark, f"{staged}/_PUBLISHED")
+        }
+
+    def _publish_staged(
+        self, staged: str, periods: set[int], files: Mapping[int, int] | None = None
+    ) -> None:
+        self.replace(periods, read_table(self.spark, self.layout.schema, staged), files)
         storage.write_text(self.spark, f"{staged}/_PUBLISHED")
 
     def _replace_with_nothing(self, period: int) -> None:
@@ -161,7 +201,7 @@ class PartitionedTable:
         """Give a table without rows one empty file, so that other tools can still open it."""
         if not self.periods():
             nothing = read_table(self.spark, self.layout.schema)
-            parquet_writer(nothing, "append").parquet(self._folder(NO_PERIOD))
+            parquet_writer(nothing, "append").parquet(self.folder_of(NO_PERIOD))
 
     def _given(self, rows: DataFrame) -> DataFrame:
         """The table's columns other than the derived ones."""
@@ -170,13 +210,11 @@ class PartitionedTable:
         filled = rows.withColumns({n: F.lit(None).cast(schema[n].dataType) for n in absent})
         return filled.selectExpr(*(n for n in schema.names if n not in self.layout.derived))
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame, files: Mapping[int, int] | None = None) -> DataFrame:
         """Complete rows with their period, in the tasks and the order in which to write them."""
         rows = self._given(rows).withColumn(PERIOD, self.layout.period())
-        rows = clustered(rows, spread_by=self.layout.key[0])
+        spread_by = self.layout.key[0]
+        rows = dealt_into(rows, files, spread_by) if files else clustered(rows, spread_by)
         if self.layout.derive:
             rows = self.layout.derive(rows.sortWithinPartitions(PERIOD))
         return rows.selectExpr(*self.layout.schema.names, PERIOD)
-
-    def _folder(self, period: int) -> str:
-        return f"{self.path}/{PERIOD}={period}"

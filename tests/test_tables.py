@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from ridetally.schemas import DATE, LONG, fields, schema_of
 from ridetally.sources.amendments import AmendableTable
+from ridetally.sources.compaction import CompactionError, compact_files, footprint
 from ridetally.sources.periods import month_of
-from ridetally.sources.tables import Layout
+from ridetally.sources.tables import Layout, write_table
 from tests.support import as_arrow, data_files, frame, hour, values
 
 SCHEMA = schema_of(fields(LONG, "station_id", "cnt"), fields(DATE, "dteday"))
@@ -106,17 +107,64 @@ def test_amendments_are_folded_in_once_they_outgrow_the_table(table, rows):
 def test_a_compaction_that_dies_while_swapping_folders_is_finished_once(table, rows):
     replace = table.replace
 
-    def lose_the_period_and_die(periods, _):
+    def lose_the_period_and_die(periods, *_):
         replace(periods, rows())
         raise OSError("power cut")
 
     table.amend(rows((2, 21, JUNE)))
     with patch.object(table, "replace", lose_the_period_and_die), pytest.raises(OSError):
         table.compact()
-    assert values(table.read(), "cnt") == [(10,), (21,)]
+    assert pq.read_table(table.path)["cnt"].to_pylist() == [10]
+    assert values(table.read(), "cnt") == [(10,), (21,), (30,)]
+    assert values(table.read([201105]), "cnt") == [(10,)]
+    assert values(table.read([]), "cnt") == []
 
     table.recover()
     table.append(rows((5, 50, JUNE)))
     table.recover()
 
     assert values(table.read(), "cnt") == [(10,), (21,), (30,), (50,)]
+
+
+def test_small_files_are_merged_once_and_hold_only_current_rows(table, rows):
+    table.append(rows((4, 40, JUNE)))
+    table.amend(rows((2, 21, JUNE)), outdated=rows((3, 0, JUNE), (9, 0, date(2012, 1, 1))))
+    may = data_files(table.folder_of(201105))
+
+    assert compact_files(table) == {201106, 201201}
+
+    assert sorted(pq.read_table(table.path)["cnt"].to_pylist()) == [10, 21, 40]
+    assert footprint(table).n_files == 2
+    assert data_files(table.folder_of(201105)) == may
+    merged = data_files(table.path)
+    assert compact_files(table) == set()
+    assert data_files(table.path) == merged
+
+
+def test_the_file_size_decides_how_many_files_are_left(table, rows):
+    for load in range(1, 6):
+        table.append(rows(*((100 * load + n, n, JUNE) for n in range(20))))
+    third = footprint(table, 201106).n_bytes // 3 + 1
+
+    assert compact_files(table, file_bytes=1) == set()
+    assert compact_files(table, third) == {201106}
+    assert footprint(table, 201106).n_files == 3
+    assert compact_files(table, third) == set()
+    assert compact_files(table) == {201106}
+    assert footprint(table, 201106).n_files == 1
+    assert table.read().count() == 103
+
+
+def test_a_compacted_copy_that_differs_is_not_published(table, rows):
+    def write_damaged(staged, path):
+        return write_table(staged.withColumn("cnt", F.col("cnt") + 1), path)
+
+    table.append(rows((4, 40, JUNE)))
+    before = data_files(table.folder_of(201106))
+    with patch("ridetally.sources.tables.write_table", write_damaged):
+        with pytest.raises(CompactionError):
+            compact_files(table)
+    table.recover()
+
+    assert data_files(table.folder_of(201106)) == before
+    assert values(table.read(), "cnt") == [(10,), (20,), (30,), (40,)]
