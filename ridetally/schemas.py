@@ -91,6 +91,15 @@ UPLOADED_HOURLY = schema_of(fields(LONG, "file_id", "line_no"), SENDER, SOURCE,
 AMENDED_HOURLY = schema_of(HOURLY, fields(LONG, "file_id", "line_no", "correction_id"))
 ORIGINS = ("row_no", "file_id", "line_no", "correction_id")
 
+HISTORY = schema_of(
+    HOURLY,
+    fields(INT, "version"),
+    fields(LONG, "correction_id"),
+    fields(BOOLEAN, "withdrawn"),
+    fields(TIMESTAMP, "valid_from", "valid_to"),
+    fields(LONG, "cnt_change"),
+)
+
 _PERIOD_FIGURES = schema_of(
     fields(LONG, "total_rentals", "casual_users", "registered_users"),
     fields(DOUBLE, "avg_temp_celsius", "avg_humidity_pct", "avg_windspeed_kmh"),
