@@ -78,6 +78,20 @@ def weekly_totals(daily: DataFrame, by: Sequence[str] = STATION) -> DataFrame:
     )
 
 
+def pooled_days(daily: DataFrame) -> DataFrame:
+    """The whole network's `total_rentals` per day, from the stations' daily summary."""
+    return daily.groupBy("date").agg(total("total_rentals").alias("total_rentals"))
+
+
+def pooled_weeks(weekly: DataFrame) -> DataFrame:
+    """The whole network's `total_rentals` per week, from the stations' weekly summary."""
+    return weekly.groupBy("year", "week").agg(
+        F.min("week_start").alias("week_start"),
+        F.max("week_end").alias("week_end"),
+        total("total_rentals").alias("total_rentals"),
+    )
+
+
 def _days_seen() -> list[Column]:
     return [F.min("date").alias("week_start"), F.max("date").alias("week_end")]
 

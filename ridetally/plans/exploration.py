@@ -10,7 +10,7 @@ from ridetally.execution import run_together
 from ridetally.functions.aggregates import Grain
 from ridetally.operators.quantiles import describe
 from ridetally.operators.ranking import first_rows
-from ridetally.operators.summaries import daily_totals, weekly_totals
+from ridetally.operators.summaries import daily_totals, pooled_days, pooled_weeks, weekly_totals
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.reports import profiles, rankings, shares, statistics
 from ridetally.schemas import COUNTS, ORIGINS, STATION
@@ -51,6 +51,14 @@ def explore(
     `report` beside the tables.
     """
     report_dir = report_dir or f"{tables_dir}/report"
+    headlines = _headlines(write_report_parts(spark, tables_dir, report_dir, by), by)
+    return write_table(headlines, f"{report_dir}/insights/headlines")
+
+
+def write_report_parts(
+    spark: SparkSession, tables_dir: str, report_dir: str, by: Sequence[str]
+) -> dict[str, DataFrame]:
+    """Replace each part of the report, and return the stored copies by name."""
     warehouse = Warehouse(spark, tables_dir, AMENDED_HOURLY)
     with scratch_folder(spark, "report-cells") as scratch:
         cells = write_table(_cells(warehouse.hourly.read(), by), scratch)
@@ -60,8 +68,7 @@ def explore(
             return write_table(parts[name](), f"{report_dir}/{name}")
 
         written = run_together(spark, *(partial(write_part, name) for name in parts))
-    headlines = _headlines(dict(zip(parts, written, strict=True)), by)
-    return write_table(headlines, f"{report_dir}/insights/headlines")
+    return dict(zip(parts, written, strict=True))
 
 
 def shape_of(table: PartitionedTable) -> DataFrame:
@@ -99,8 +106,8 @@ def _report_parts(
     describe_hours = statistics.describe_station_hours
     if by != STATION:
         # The stored summaries are per station, and only a station's hours fit in one task.
-        daily = daily_totals(dates, by)
-        weekly = weekly_totals(daily, by)
+        daily = daily_totals(dates, by) if by else pooled_days(daily)
+        weekly = weekly_totals(daily, by) if by else pooled_weeks(weekly)
         describe_hours = partial(describe, by=by, measures=statistics.HOURLY_MEASURES)
     arrival = [F.asc_nulls_last(origin) for origin in ORIGINS]
     shown, weather = profiles.PREVIEW_ROWS, ["weather_desc"]
