@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +13,15 @@ from ridetally.functions.dates import SERVICE_YEARS, Years
 from ridetally.operators.validation import ValidationError
 from ridetally.plans.corrections import restate
 from ridetally.plans.exploration import explore
+from ridetally.plans.history import hours_as_of
 from ridetally.plans.journal import RunOptions
+from ridetally.plans.network import report_on_network
 from ridetally.plans.refresh import full_refresh, refresh_from_csv
-from ridetally.plans.uploads import backfill, refresh_from_uploads
+from ridetally.plans.uploads import backfill, refresh_from_files, refresh_from_uploads
 from ridetally.plans.warehouse import AMENDED_HOURLY, UPLOADED_HOURLY, Warehouse
 from ridetally.schemas import CITY, STATION
 from ridetally.session import build_session
-from ridetally.sources.amendments import AmendableTable
+from ridetally.sources.compaction import FILE_BYTES, compact_files
 from ridetally.sources.csv_files import read_csv_feed, read_csv_uploads
 from ridetally.sources.inputs import CORRECTIONS, RENTALS, UPLOADS
 from ridetally.sources.tables import parquet_writer, write_table
@@ -59,9 +62,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     options = RunOptions(args.strict, args.run_id, args.retries, args.retry_delay)
     log.info("if this run fails, resume it with --run-id %s", options.run_id)
     years = Years(*args.years)
-    if args.csv:
+    if args.csv or args.files:
+        refresh = refresh_from_csv if args.csv else refresh_from_files
         sender = args.city_id, args.station_id
-        return refresh_from_csv(spark, args.data_dir, args.tables_dir, options, years, *sender)
+        return refresh(spark, args.data_dir, args.tables_dir, options, years, *sender)
     if args.uploads:
         warehouse = Warehouse(spark, args.tables_dir, UPLOADED_HOURLY)
         return refresh_from_uploads(warehouse, UPLOADS.read(spark, args.data_dir), options, years)
@@ -81,9 +85,9 @@ def _correct(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fold pending amendments into the stored tables, so that any Parquet reader sees them."""
+    """Merge the stored tables' small files and fold their pending amendments in."""
     warehouse = Warehouse(spark, args.tables_dir, AMENDED_HOURLY)
-    warehouse.for_each_table(AmendableTable.compact)
+    warehouse.for_each_table(lambda table: compact_files(table, args.file_mb << 20))
     return warehouse.manifest()
 
 
@@ -92,6 +96,17 @@ def _explore(spark: SparkSession, args: Namespace) -> DataFrame:
     return explore(spark, args.tables_dir, args.report_dir, GROUPINGS[args.by])
 
 
+def _network_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the report on all stations together, and list its findings."""
+    return report_on_network(spark, args.tables_dir, args.report_dir)
+
+
+def _as_of(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the hours as they stood at some time from a stored version history."""
+    hours = hours_as_of(spark, args.history_dir, args.moment)
+    return write_table(hours, f"{args.out_dir}/hours_as_of") if args.out_dir else hours
+
+
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run any job, report or model that `list` names."""
     job = jobs()[args.name]
@@ -136,6 +151,7 @@ def _parser() -> ArgumentParser:
     source = sub.add_mutually_exclusive_group()
     source.add_argument("--uploads", action="store_true", help="load the uploads, not the feed")
     source.add_argument("--csv", action="store_true", help="data_dir is a CSV file or folder")
+    source.add_argument("--files", action="store_true", help="like --csv, but skip broken files")
     sub.add_argument("--strict", action="store_true", help="write nothing if a source is rejected")
     sub.add_argument("--run-id", default=RunOptions().run_id, help="a failed run's id resumes it")
     sub.add_argument("--retries", type=int, default=RunOptions.retries)
@@ -143,7 +159,16 @@ def _parser() -> ArgumentParser:
 
     command("backfill", _backfill, "data_dir", "tables_dir", dated=True)
     command("correct", _correct, "data_dir", "tables_dir")
-    command("compact", _compact, "tables_dir")
+
+    sub = command("compact", _compact, "tables_dir")
+    sub.add_argument("--file-mb", type=int, default=FILE_BYTES >> 20, help="file size to aim for")
+
+    sub = command("as-of", _as_of, "history_dir")
+    sub.add_argument("moment", type=datetime.fromisoformat, help="such as 2012-07-01T00:00")
+    sub.add_argument("--out-dir", help="where to store the hours")
+
+    sub = command("network-report", _network_report, "tables_dir")
+    sub.add_argument("--report-dir")
 
     sub = command("explore", _explore, "tables_dir")
     sub.add_argument("--report-dir")

@@ -45,3 +45,32 @@ def test_a_refresh_from_csv_can_be_run_every_day(spark, tmp_path, out_dir):
 def test_run_stores_a_report(spark, awkward_dir, out_dir):
     assert main(["run", "rentals_by_day_type", awkward_dir, "--out-dir", out_dir]) == 0
     assert spark.read.parquet(f"{out_dir}/rentals_by_day_type").count() == 2
+
+
+def test_a_folder_is_judged_file_by_file_and_refused_if_none_is_fit(spark, tmp_path, out_dir):
+    def reasons(table):
+        listed = values(spark.read.parquet(f"{out_dir}/{table}"), "path", "reason")
+        return {path.rpartition("/")[2]: reason for path, reason in listed}
+
+    def daily_rentals():
+        return values(spark.read.parquet(f"{out_dir}/daily"), "total_rentals")
+
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    refresh = ["refresh", str(inbox), out_dir, "--files"]
+    (inbox / "june.csv").write_text(csv_text(hour(), hour(hr=9)))
+    (inbox / "future.csv").write_text(csv_text(hour("2030-01-01")))
+    (inbox / "blank.csv").touch()
+    broken = {"future.csv": "out_of_range", "blank.csv": "bad_header"}
+
+    assert main(refresh) == 0
+    assert (daily_rentals(), reasons("rejected_files")) == ([(20,)], broken)
+
+    (inbox / "june.csv").write_text(csv_text())
+    assert main(refresh) == 1
+    assert (daily_rentals(), reasons("rejected_files")) == ([(20,)], broken)
+    assert reasons("refused_files") == broken | {"june.csv": "no_dates"}
+
+    (inbox / "june.csv").write_text(csv_text(hour("2012-03-01", cnt=7)))
+    assert main(["refresh", str(inbox / "june.csv"), out_dir, "--files"]) == 0
+    assert (daily_rentals(), reasons("rejected_files")) == ([(7,)], {})
