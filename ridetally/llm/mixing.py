@@ -5,8 +5,7 @@ released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Each slo
 released block with the earliest deadline. After any t slots, a source has then had less than one
 block more or fewer than w * t.
 
-With weights that are fractions of one denominator, the schedule repeats after that many slots. Only
-one period is worked out; every block finds its slot in it by arithmetic.
+Weights are exact fractions of one denominator, the period, however long that is.
 """
 
 import math
@@ -16,15 +15,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridetally.llm.columns import ceil_div, floor_div, let, text_hash
+from ridetally.llm.columns import ceil_div, floor_div, text_hash
 from ridetally.llm.runtime import shuffle_partitions, store
+from ridetally.llm.scheduling import assign_slots
 
 Weights = Mapping[str | None, float]
 
-MAX_PERIOD = 2000
 BLOCK_DOCUMENTS = 4
-_STREAM, _RANGE, _DRAW, _TURN = "_llm_stream", "_llm_range", "_llm_draw", "_llm_turn"
-_BEFORE, _SLOTS, _PHASE = "_llm_before", "_llm_slots", "_llm_phase"
+_WHOLE = "decimal(38, 0)"
+_LISTED_BLOCKS = 1024
+_STREAM, _RANGE, _DRAW, _BEFORE = "_llm_stream", "_llm_range", "_llm_draw", "_llm_before"
+_NAME, _BLOCK, _PLACE = "_llm_name", "_llm_block", "_llm_place"
 
 
 def mix_sources(
@@ -33,55 +34,49 @@ def mix_sources(
     """Give each document its place in a stream that follows the target weights of its `source`.
 
     The weight under the key None is shared by null sources and all that are not named. Weights need
-    not add up to 1; those of sources without documents are ignored, and `slots_per_period` says how
-    they are rounded. The mix ends at the first slot whose source has no block left, since the
-    targets cannot hold beyond it. Only a source's last block may be short. Repeated rows each get a
+    not add up to 1 and are never rounded; those of sources without documents are ignored. The mix
+    ends at the first slot whose source has no block left, since the targets cannot hold beyond it.
+    Only a source's last block may be short. It is due as late as a full one, so it belongs to the
+    mix if it is released by the end. Slots after the end may be empty. Repeated rows each get a
     place of their own, and a tie between deadlines goes to the source named first.
 
     Adds `target_weight`, `block`, `release`, `deadline`, `slot`, `position` (unique, the order of
-    the stream) and `selected` (before the end of the mix). Documents of a source without weight
+    the stream) and `selected` (part of the mix). Documents of a source without weight
     have weight 0, no slot and are not selected. Columns of those names are replaced. Ids and
     texts, null, empty or long, only seed the shuffle. An empty table stays empty.
     """
-    names = list(weights)
-    drawn = _with_draws(docs, names, seed)
+    streams = store(_streams(docs.sparkSession, weights), "mix-streams")
+    drawn = _with_draws(docs, streams, seed)
     counts = store(drawn.groupBy(_STREAM, _RANGE).count(), "mix-ranges")
-    sizes = dict(counts.groupBy(_STREAM).agg(F.sum("count")).collect())
-    slots = slots_per_period([weights[name] * (n in sizes) for n, name in enumerate(names)])
-    period = max(sum(slots), 1)
-    schedule = store(period_schedule(docs.sparkSession, slots), "mix-period")
-
-    block, own = F.col("block"), F.col(_SLOTS)
-    slot = floor_div(block, own) * period + F.col(_PHASE)
-    own_slots = F.nullif(_of_stream(slots), F.lit(0))
-    first_missing = _of_stream([-(-sizes.get(n, 0) // block_documents) for n in range(len(names))])
-    shortages = schedule.withColumns({_SLOTS: own_slots, "block": first_missing})
-    end = shortages.where(F.col(_TURN) == block % own).agg(F.min(slot)).first()[0] or 0
+    sizes = counts.groupBy(_STREAM).agg(F.sum("count").alias("size"))
+    served = sizes.join(streams.where(F.col("weight") > 0), _STREAM)
+    served = store(served.select(F.col(_STREAM).alias("stream"), "size", "weight"), "mix-sizes")
 
+    place = F.col(_PLACE)
     added = {
-        "target_weight": F.coalesce(own / period, F.lit(0.0)),
-        "release": _release(block, own, period),
-        "deadline": _deadline(block, own, period),
-        "slot": slot,
-        "position": slot * block_documents + F.col(_BEFORE) % block_documents,
-        "selected": F.coalesce(slot < end, F.lit(False)),
+        "block": F.col(_BLOCK),
+        "target_weight": F.coalesce(place.target_weight, F.lit(0.0)),
+        "release": place.release,
+        "deadline": place.deadline,
+        "slot": place.slot,
+        "position": place.slot * block_documents + F.col(_BEFORE) % block_documents,
+        "selected": F.coalesce(place.selected, F.lit(False)),
     }
     return (
-        _with_ranks(drawn.drop(_PHASE), counts)
-        .withColumns({_SLOTS: own_slots, "block": floor_div(F.col(_BEFORE), block_documents)})
-        .withColumn(_TURN, block % own)
-        .join(F.broadcast(schedule), [_STREAM, _TURN], "left")
+        _with_ranks(drawn.drop(_PLACE), counts)
+        .withColumn(_BLOCK, floor_div(F.col(_BEFORE), block_documents))
+        .join(_places(served, block_documents), [_STREAM, _BLOCK], "left")
         .withColumns(added)
-        .drop(_STREAM, _RANGE, _DRAW, _TURN, _BEFORE, _SLOTS, _PHASE)
+        .drop(_STREAM, _RANGE, _DRAW, _BEFORE, _BLOCK, _PLACE)
     )
 
 
 def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> dict[str | None, float]:
     """Weights in proportion to the sources' documents, but at most `max_ratio` times their mean.
 
-    Sources too small for ten slots of a period are pooled under None, which bounds the result.
+    Sources with under 0.5% of the documents are pooled under None, which bounds the result.
     """
-    least = 10 * docs.count() / MAX_PERIOD
+    least = docs.count() / 200
     sources = docs.groupBy("source").count()
     pooled = sources.groupBy(F.when(F.col("count") >= least, F.col("source")).alias("name"))
     sizes = dict(pooled.agg(F.sum("count")).collect())
@@ -90,65 +85,70 @@ def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> dict[str | None,
 
 
 def slots_per_period(weights: Sequence[float]) -> list[int]:
-    """Whole numbers in the proportions of the weights that add up to `MAX_PERIOD` at most.
-
-    They are exact if that is possible. If not, shares are rounded down to parts in `MAX_PERIOD`.
-    """
+    """The smallest whole numbers in exactly the proportions of the weights."""
     if any(weight < 0 for weight in weights):
         raise ValueError("weights cannot be negative")
     exact = [Fraction(str(weight)) for weight in weights]
     total = sum(exact) or 1
-    period = min(math.lcm(*((weight / total).denominator for weight in exact)), MAX_PERIOD)
-    return [math.floor(weight / total * period) for weight in exact]
-
-
-def period_schedule(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
-    """Earliest-deadline-first over one period: the slot of each turn of each stream."""
-    period, shares = sum(slots), F.lit(list(slots)).cast("array<long>")
-
-    def due(now: Column, done: Column, share: Column) -> Column:
-        released = (done < share) & (_release(done, F.nullif(share, F.lit(0)), period) <= now)
-        return F.when(released, _deadline(done, share, period))
-
-    def serve(state: Column, stream: Column) -> Column:
-        done = F.transform(state.done, lambda count, n: count + (n == stream).cast("long"))
-        served = F.struct(stream.alias(_STREAM), state.done[stream].alias(_TURN))
-        return F.struct(done.alias("done"), F.array_append(state.served, served).alias("served"))
-
-    def step(state: Column, now: Column) -> Column:
-        deadlines = F.zip_with(state.done, shares, lambda done, share: due(now, done, share))
-        earliest = let(deadlines, lambda all_: F.array_position(all_, F.array_min(all_)) - 1)
-        return let(earliest.cast("int"), lambda stream: serve(state, stream))
-
-    nothing_served = F.struct(F.array_repeat(F.lit(0), len(slots)), F.array()).cast(
-        f"struct<done: array<long>, served: array<struct<{_STREAM}: int, {_TURN}: long>>>"
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
+
+
+def _streams(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each source's name and whole `weight`, and a number that settles its ties."""
+    names = F.lit(list(weights)).cast("array<string>")
+    slots = F.lit([str(own) for own in slots_per_period(list(weights.values()))])
+    named = spark.range(1, numPartitions=1).select(F.posexplode(names).alias(_STREAM, _NAME))
+    weight = F.get(slots.cast("array<string>"), F.col(_STREAM)).try_cast(_WHOLE)
+    weight = F.coalesce(weight, F.raise_error("weights need more than 38 digits"))
+    return named.select(F.col(_STREAM).cast("long"), _NAME, weight.alias("weight"))
+
+
+def _places(streams: DataFrame, block_documents: int) -> DataFrame:
+    """Where each block lies in the mix, for streams with a `size` and a positive `weight`."""
+    block, size, weight = F.col("block"), F.col("size"), F.col("weight")
+    missing = ceil_div(size, block_documents)
+    extremes = F.max(missing + 2), F.max((missing + 1) / weight.cast("double"))
+    total, most, periods = (value or 0 for value in streams.agg(F.sum(weight), *extremes).first())
+    if most * int(total) >= 10**38 or periods * int(total) * block_documents >= 2**62:
+        raise ValueError("weights are too far apart for positions of 64 bits")
+    period = F.lit(str(total)).cast(_WHOLE)
+
+    blocks = store(_blocks(streams, missing, period), "mix-blocks")
+    schedule = store(assign_slots(blocks).join(streams, "stream"), "mix-schedule")
+    end = schedule.where(block == missing).agg(F.min("slot")).first()[0] or 0
+    short = (block + 1) * block_documents > size
+    selected = ((F.col("slot") < end) | (short & (F.col("release") <= end))).alias("selected")
+    target = (weight.cast("double") / period.cast("double")).alias("target_weight")
+    place = F.struct(target, "release", "deadline", "slot", selected)
+    return schedule.select("stream", "block", place).toDF(_STREAM, _BLOCK, _PLACE)
+
+
+def _blocks(streams: DataFrame, last: Column, period: Column) -> DataFrame:
+    """The release and deadline of each stream's blocks, up to and including the `last`."""
+    block, weight, first = F.col("block"), F.col("weight"), F.col("first")
+    firsts = F.sequence(F.lit(0).cast("long"), last, F.lit(_LISTED_BLOCKS).cast("long"))
+    numbers = F.sequence(first, F.least(first + _LISTED_BLOCKS - 1, last))
+    release = F.call_function("div", block * period, weight)
+    deadline = F.call_function("div", (block + 1) * period + weight - 1, weight)
+    return (
+        streams.withColumn("first", F.explode(firsts))
+        .repartition("stream", "first")
+        .withColumn("block", F.explode(numbers))
+        .select("stream", "block", release.alias("release"), deadline.alias("deadline"))
     )
-    times = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    served = F.aggregate(times, nothing_served, step).served
-    turns = spark.range(1, numPartitions=1).select(F.posexplode(served).alias(_PHASE, "turn"))
-    return turns.select(_PHASE, "turn.*")
-
-
-def _release(block: Column, slots: Column, period: int) -> Column:
-    return floor_div(block * period, slots)
-
-
-def _deadline(block: Column, slots: Column, period: int) -> Column:
-    return ceil_div((block + 1) * period, slots)
-
-
-def _of_stream(values: Sequence[int]) -> Column:
-    return F.get(F.lit(list(values)).cast("array<long>"), F.col(_STREAM))
 
 
-def _with_draws(docs: DataFrame, names: list[str | None], seed: int) -> DataFrame:
+def _with_draws(docs: DataFrame, streams: DataFrame, seed: int) -> DataFrame:
     """Add the source's number, a repeatable random draw, and which range of draws that lies in."""
-    named = F.array_position(F.lit(names).cast("array<string>"), F.col("source").cast("string"))
-    others = names.index(None) if None in names else len(names)
+    others = streams.where(F.col(_NAME).isNull()).agg(F.min(_STREAM)).first()[0]
+    same_name = F.col("source").cast("string") == F.col(_NAME)
+    named = docs.drop(_NAME, _STREAM).join(streams.select(_NAME, _STREAM), same_name, "left")
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", text_hash(), F.lit(seed)), 2)
     width = (1 << 62) // (4 * shuffle_partitions(docs.sparkSession))
-    stream = F.when(named > 0, named - 1).otherwise(others).cast("int")
-    return docs.withColumns({_STREAM: stream, _DRAW: draw, _RANGE: floor_div(draw, width)})
+    stream = F.coalesce(_STREAM, F.lit(others), F.lit(-1))
+    added = {_STREAM: stream, _DRAW: draw, _RANGE: floor_div(draw, width)}
+    return named.withColumns(added).drop(_NAME)
 
 
 def _with_ranks(drawn: DataFrame, counts: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from math import ceil, floor
 
 import pytest
 
-from ridetally.llm.mixing import capped_weights, mix_sources, period_schedule, slots_per_period
+from ridetally.llm.mixing import capped_weights, mix_sources, slots_per_period
 from tests.llm.support import TEXTS, assert_stays_in_the_jvm, table, with_clashes
 from tests.support import values
 
@@ -48,13 +48,31 @@ def test_the_mix_is_the_schedule_that_one_machine_would_make(spark, capsys):
 
 def test_a_long_period_stays_within_one_block_of_every_target(spark):
     slots, done = [1201, 0, 397, 211, 97, 53, 1, 1, 3], Counter()
-    for slot, stream, turn in values(period_schedule(spark, slots)):
+    sizes = {str(n): own for n, own in enumerate(slots)}
+    mixed = mix_sources(corpus(spark, sizes), sizes, block_documents=1)
+    for slot, stream, turn in values(mixed.selectExpr("slot", "int(source) AS stream", "block")):
         assert turn == done[stream]
         done[stream] += 1
         assert all(abs(done[n] - own * (slot + 1) / sum(slots)) < 1 for n, own in enumerate(slots))
     assert [done[n] for n in range(len(slots))] == slots
 
 
+def test_weights_of_any_period_are_followed_exactly(spark):
+    sizes = {"big": 4001, "rare": 1, **{f"s{n}": 2 + n * n % 97 for n in range(30)}}
+    weights = {name: size * 10**18 + 1 for name, size in sizes.items()}
+    mixed = mix_sources(corpus(spark, sizes), weights, block_documents=1)
+    stream = values(mixed.where("selected"), "slot", "source", "block", "release", "deadline")
+    assert stream == [(n, *slot) for n, slot in enumerate(earliest_deadline_first(weights, sizes))]
+    assert {row[1] for row in stream} == set(sizes)
+
+
+def test_weights_that_follow_the_sizes_keep_every_document(spark):
+    sizes = {"a": 2000, "b": 1501, "c": 703, "d": 6, None: 1}
+    mixed = mix_sources(corpus(spark, sizes), sizes).collect()
+    assert all(row.selected and row.release <= row.slot < row.deadline for row in mixed)
+    assert len({row.position for row in mixed}) == sum(sizes.values())
+
+
 def test_odd_rows(spark):
     rows = [(1, "x", "a"), (1, "x", "a"), (None, None, None)]
     rows += [(2, "y" * 10**6, "new"), (3, "", "off")]
@@ -77,6 +95,6 @@ def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
 
 def test_weights_become_slots():
     assert slots_per_period([0.5, 0.3, 0.2]) == [5, 3, 2]
-    assert slots_per_period([10**6, 10**6 + 1, 1]) == [999, 1000, 0]
+    assert slots_per_period([10**6, 10**6 + 1, 1]) == [10**6, 10**6 + 1, 1]
     with pytest.raises(ValueError, match="negative"):
         slots_per_period([1, -1])
