@@ -19,7 +19,7 @@ from ridetally.llm.columns import ceil_div, floor_div, text_hash
 from ridetally.llm.runtime import shuffle_partitions, store
 from ridetally.llm.scheduling import assign_slots
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 
 BLOCK_DOCUMENTS = 4
 _WHOLE = "decimal(38, 0)"
@@ -33,6 +33,9 @@ def mix_sources(
 ) -> DataFrame:
     """Give each document its place in a stream that follows the target weights of its `source`.
 
+    `weights` is a mapping, or a table with one row for each `source` and its whole `weight`, in
+    which sources count as named in ascending order, null last.
+
     The weight under the key None is shared by null sources and all that are not named. Weights need
     not add up to 1 and are never rounded; those of sources without documents are ignored. The mix
     ends at the first slot whose source has no block left, since the targets cannot hold beyond it.
@@ -71,17 +74,17 @@ def mix_sources(
     )
 
 
-def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> dict[str | None, float]:
+def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> DataFrame:
     """Weights in proportion to the sources' documents, but at most `max_ratio` times their mean.
 
-    Sources with under 0.5% of the documents are pooled under None, which bounds the result.
+    Returns `source` and `weight` for every source, the null one included. Weights are scaled by
+    the denominator of the cap, which makes them whole numbers.
     """
-    least = docs.count() / 200
-    sources = docs.groupBy("source").count()
-    pooled = sources.groupBy(F.when(F.col("count") >= least, F.col("source")).alias("name"))
-    sizes = dict(pooled.agg(F.sum("count")).collect())
-    cap = max_ratio * sum(sizes.values()) / max(len(sizes), 1)
-    return {name: min(sizes[name], cap) for name in sorted(sizes, key=repr)}
+    sizes = store(docs.groupBy("source").count(), "source-sizes")
+    sources, documents = sizes.agg(F.count("*"), F.sum("count")).first()
+    cap = Fraction(str(max_ratio)) * Fraction(documents or 0, sources or 1)
+    limit, scale = (F.lit(str(part)).cast(_WHOLE) for part in cap.as_integer_ratio())
+    return sizes.select("source", F.least(F.col("count") * scale, limit).alias("weight"))
 
 
 def slots_per_period(weights: Sequence[float]) -> list[int]:
@@ -96,6 +99,12 @@ def slots_per_period(weights: Sequence[float]) -> list[int]:
 
 def _streams(spark: SparkSession, weights: Weights) -> DataFrame:
     """Each source's name and whole `weight`, and a number that settles its ties."""
+    if isinstance(weights, DataFrame):
+        given, unfit = F.col("weight"), F.raise_error("weights must be whole and not negative")
+        weight = F.when((given >= 0) & (given % 1 == 0), given.cast(_WHOLE)).otherwise(unfit)
+        named = weights.select(F.col("source").cast("string").alias(_NAME), weight.alias("weight"))
+        in_order = named.orderBy(F.asc_nulls_last(_NAME))
+        return in_order.withColumn(_STREAM, F.monotonically_increasing_id())
     names = F.lit(list(weights)).cast("array<string>")
     slots = F.lit([str(own) for own in slots_per_period(list(weights.values()))])
     named = spark.range(1, numPartitions=1).select(F.posexplode(names).alias(_STREAM, _NAME))

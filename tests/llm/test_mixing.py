@@ -88,9 +88,22 @@ def test_no_documents(spark):
     assert mix_sources(docs, capped_weights(docs)).collect() == []
 
 
-def test_a_dominant_source_is_capped_and_tiny_ones_are_pooled(spark):
+def test_a_dominant_source_is_capped_and_tiny_ones_keep_their_weights(spark):
     docs = corpus(spark, {"hot": 800, "a": 100, "b": 94, "tiny": 4, None: 2})
-    assert capped_weights(docs) == {"hot": 500, "a": 100, "b": 94, None: 6}
+    weights = dict(capped_weights(docs).collect())
+    assert weights == {"hot": 400, "a": 100, "b": 94, "tiny": 4, None: 2}
+
+
+def test_many_small_sources_are_not_capped_as_one(spark):
+    sizes = {"hot": 300, **{f"s{n}": 3 + n % 3 for n in range(250)}}
+    docs, cap = corpus(spark, sizes), Fraction(2 * sum(sizes.values()), len(sizes))
+    kept = mix_sources(docs, capped_weights(docs)).where("selected").collect()
+    weights = {name: min(sizes[name], cap) for name in sorted(sizes)}
+    slots = earliest_deadline_first(weights, {name: ceil(n / 4) for name, n in sizes.items()})
+    hot = 4 * sum(name == "hot" for name, *_ in slots)
+    assert Counter(row.source for row in kept) == {**sizes, "hot": hot}
+    targets = {name: float(weight / sum(weights.values())) for name, weight in weights.items()}
+    assert {row.source: row.target_weight for row in kept} == pytest.approx(targets)
 
 
 def test_weights_become_slots():
