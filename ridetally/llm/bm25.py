@@ -37,26 +37,70 @@ def term_counts(
     return document, term, np.diff(heads, append=len(pairs))
 
 
+@dataclass(frozen=True)
+class Postings:
+    """Posting lists over `documents` documents. That of term t starts at `bounds[t]`."""
+
+    documents: int
+    bounds: np.ndarray
+    hits: np.ndarray
+    weights: np.ndarray
+
+    def scores(self, queries: np.ndarray) -> np.ndarray:
+        """For each row of query terms, a row with every document's score."""
+        starts = self.bounds[queries]
+        lengths = self.bounds[1:][queries] - starts
+        postings = arrays.ranges(starts.ravel(), lengths.ravel())
+        cells = np.repeat(np.arange(len(queries)) * self.documents, lengths.sum(axis=1))
+        cells += self.hits[postings]
+        sums = np.bincount(cells, self.weights[postings], len(queries) * self.documents)
+        return sums.astype(float, copy=False).reshape(len(queries), self.documents)
+
+
 class ShardIndex:
     """The posting lists of some documents, weighted with the statistics of the whole corpus."""
 
     def __init__(self, ids: np.ndarray, bounds: np.ndarray, corpus: CorpusStatistics):
         lengths = np.diff(bounds)
         document, term, count = term_counts(ids, bounds, len(corpus.idf))
-        damping = K1 * (1 - B + B * lengths / corpus.mean_length)
-        self.documents = len(lengths)
-        self._terms = term
-        self._weights = corpus.idf[term] * count * (K1 + 1) / (count + damping[document])
-        self._term_bounds = np.searchsorted(document, np.arange(len(bounds)))
         by_term = np.argsort(term, kind="stable")
-        self._posted_documents, self._posted_weights = document[by_term], self._weights[by_term]
-        self._list_lengths = np.bincount(term, minlength=len(corpus.idf))
-        self._list_starts = arrays.bounds_of(self._list_lengths)
+        self.documents = len(lengths)
+        self._idf = corpus.idf
+        self._damping = K1 * (1 - B + B * lengths / corpus.mean_length)
+        self._posted_documents = document.astype(np.min_scalar_type(self.documents))[by_term]
+        self._posted_counts = count.astype(np.min_scalar_type(count.max()))[by_term]
+        self._list_lengths = np.bincount(term, minlength=len(corpus.idf)).astype(np.int32)
+
+    def queries(self, query_terms: int) -> np.ndarray:
+        """A row of each document's weightiest terms, filled up with an id that no term has."""
+        absent = len(self._idf)
+        term, document, weight = self._weighted(np.arange(absent), np.ones(self.documents, bool))
+        by_document = np.argsort(document, kind="stable")
+        rows = np.full((self.documents, query_terms), absent, np.min_scalar_type(absent))
+        for row, own in zip(rows, np.split(by_document, np.cumsum(np.bincount(document)))):
+            best = own[np.argsort(weight[own], kind="stable")[-query_terms:]]
+            row[: len(best)] = term[best]
+        return rows
+
+    def postings(self, documents: np.ndarray, queries: np.ndarray) -> Postings:
+        """The lists of the queries' terms, over some of the documents in ascending order."""
+        wanted, asked = np.zeros(self.documents, bool), np.zeros(len(self._idf) + 1, bool)
+        wanted[documents] = asked[queries] = True
+        term, document, weight = self._weighted(np.flatnonzero(asked[:-1]), wanted)
+        bounds = arrays.bounds_of(np.bincount(term, minlength=len(asked)))
+        return Postings(len(documents), bounds, (np.cumsum(wanted) - 1).take(document), weight)
 
     def scores(self, seed: int, query_terms: int) -> np.ndarray:
         """Every document's score for a query of the seed document's weightiest terms."""
-        own = slice(self._term_bounds[seed], self._term_bounds[seed + 1])
-        query = self._terms[own][np.argsort(self._weights[own], kind="stable")[-query_terms:]]
-        postings = arrays.ranges(self._list_starts[query], self._list_lengths[query])
-        hits, weights = self._posted_documents[postings], self._posted_weights[postings]
-        return np.bincount(hits, weights, self.documents)
+        query = self.queries(query_terms)[[seed]]
+        return self.postings(np.arange(self.documents), query).scores(query)[0]
+
+    def _weighted(self, terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The term, document and weight of the terms' postings for the wanted documents."""
+        lengths = self._list_lengths[terms]
+        postings = arrays.ranges(arrays.bounds_of(self._list_lengths)[terms], lengths)
+        kept = np.flatnonzero(wanted.take(self._posted_documents[postings]))
+        term, postings = np.repeat(terms, lengths)[kept], postings[kept]
+        document, count = self._posted_documents[postings], self._posted_counts[postings]
+        weight = self._idf[term] * count * (K1 + 1) / (count + self._damping.take(document))
+        return term, document, weight

@@ -1,13 +1,17 @@
 """Packing documents into training sequences, next to those that are worded most like them.
 
-The index is sharded by document. A document's topic, the MinHash of its tokens, decides its shard,
-so documents with a similar vocabulary tend to meet. Shards are cut by size: small topics share one
-and a large topic is spread over many.
+The index is sharded by document, and every seed's query goes to all shards. Sequences form chains,
+in which the rest of a cut document is the next seed. Many chains grow side by side, so that one
+pass over the index serves a block of seeds. The search costs seeds times documents.
 """
 
+import pickle
+from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +20,27 @@ from pyspark.sql import functions as F
 
 from ridetally.llm import arrays
 from ridetally.llm.bm25 import CorpusStatistics, ShardIndex, term_counts
-from ridetally.llm.columns import floor_div, text_hash
+from ridetally.llm.columns import text_hash
+from ridetally.llm.neighbours import best_unused
 from ridetally.llm.runtime import SLICE_BYTES, Batches, add_text_columns, map_batches, store
-from ridetally.llm.skew import salt_counts
 from ridetally.llm.tokens import Vocabulary
+from ridetally.sources.storage import scratch_folder
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, score double"
 )
+_PLACE = pa.struct(
+    [(name, pa.int64()) for name in ("document", "start", "length", "sequence_id", "offset")]
+    + [("score", pa.float64())]
+)
 # A document takes up this much of a shard besides its tokens, which bounds a shard's documents.
 _DOCUMENT_LOAD = 128
 _TOKENIZED_BYTES = 6 << 20
+# About how many seeds of a chain need a search, and so how many passes go over the index.
+_CHAIN_SEARCHES = 32
+# The neighbours that a seed asks for at first. If they do not fill its sequence, it asks for more.
+_FIRST_DEPTH = 16
 
 
 @dataclass(frozen=True)
@@ -44,35 +57,51 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the documents' token ids into pieces, and place each piece in a sequence.
 
-    A sequence starts with a seed and is filled with its unused neighbours, best first and the
-    lowest id on a tie. A document that does not fit is cut, and its rest is the next seed, so only
-    the last sequence of a shard has room left. A null or empty text is the end id alone. Every row
-    is packed, also one with a null id and each repeat of a row. A long text fills many sequences.
-    Other columns are ignored, whatever their names, and an empty table gives no pieces.
+    A sequence starts with a seed and is filled with its unused neighbours in the whole corpus, best
+    first and the lowest id on a tie. A document that does not fit is cut, and its rest is the next
+    seed. Once all documents are used, the unfinished sequences fill each other, so only one has
+    room left. A null or empty text is the end id alone. Every row is packed, also one with a null
+    id and each repeat of a row. A long text fills many sequences. Other columns are ignored,
+    whatever their names, and an empty table gives no pieces. The size of shards changes nothing.
 
     Returns `PIECES`: `start` counts in the document and `offset` in the sequence, `ids` holds
     little-endian unsigned 32-bit ids, and `score` is the BM25 score that drew the piece in, null
-    for a seed. Sequence ids are unique but not consecutive.
+    for a seed or a piece from an unfinished sequence. Sequence ids are unique but not consecutive.
     """
+    spark, id_type = docs.sparkSession, vocabulary.id_type
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", text_hash()).alias("draw"), "text"
     )
-    encode, schema = partial(_tokenize, vocabulary), "tokens binary, doc_tokens long, topic long"
+    encode, schema = partial(_tokenize, vocabulary), "tokens binary, doc_tokens long"
     encoded = add_text_columns(texts, F.col("text"), encode, schema, _TOKENIZED_BYTES).drop("text")
     tokenized = store(encoded.withColumn("row_no", F.monotonically_increasing_id()), "tokens")
-    topics = tokenized.groupBy("topic").agg(
-        F.count("*").alias("documents"), F.sum("doc_tokens").alias("tokens")
-    )
-    topics = topics.toArrow().sort_by("topic")
-    totals = (int(topics[name].to_numpy().sum()) for name in ("documents", "tokens"))
-    corpus = CorpusStatistics.of(_document_frequencies(tokenized, vocabulary), *totals)
-    id_type = vocabulary.id_type
+    in_order = [("doc_id", "ascending"), ("draw", "ascending")]
+    listed = tokenized.drop("tokens").toArrow().sort_by(in_order)
+    if not len(listed):
+        return spark.createDataFrame([], PIECES)
+    rows, lengths = listed["row_no"].to_numpy(), listed["doc_tokens"].to_numpy()
+    frequencies = _document_frequencies(tokenized, vocabulary)
+    corpus = CorpusStatistics.of(frequencies, len(lengths), int(lengths.sum()))
 
-    def pack(shard: pa.Table) -> pa.Table:
-        return _pack_shard(shard, id_type, corpus, packing)
+    with scratch_folder(spark, "packing") as folder:
+        shards = store(_index(tokenized, rows, lengths, id_type, corpus, packing), "index", folder)
+        stored = shards.select("first", "queries").toArrow().sort_by("first")["queries"]
+        queries = np.concatenate([pickle.loads(part.as_buffer()) for part in stored])
+        filled = _fill_sequences(shards.select("first", "index"), queries, lengths, packing)
+        chunks = iter(lambda: list(islice(filled, 1 << 16)), [])
+        places = pa.Table.from_struct_array(pa.chunked_array(pa.array(c, _PLACE) for c in chunks))
 
-    shards = _with_shards(tokenized, topics, packing.shard_tokens)
-    return shards.groupBy("shard").applyInArrow(pack, PIECES)
+    places = places.set_column(0, "row_no", pa.array(rows[places["document"].to_numpy()]))
+    own = F.collect_list(F.struct(*places.column_names[1:])).alias("places")
+    placed = store(spark.createDataFrame(places).groupBy("row_no").agg(own), "places")
+    width = np.dtype(id_type).itemsize
+    ids = F.expr(f"substring(tokens, start * {width} + 1, length * {width})").alias("ids")
+    pieces = (
+        tokenized.join(placed, "row_no")
+        .select("doc_id", "doc_tokens", "tokens", F.inline("places"))
+        .select("doc_id", "start", "length", ids, "doc_tokens", "sequence_id", "offset", "score")
+    )
+    return map_batches(pieces, partial(_widen_ids, id_type), PIECES)
 
 
 def assemble_sequences(
@@ -97,9 +126,7 @@ def assemble_sequences(
 
 def _tokenize(vocabulary: Vocabulary, texts: pa.Array) -> list[pa.Array]:
     ids, bounds = vocabulary.encode(texts)
-    ranks = arrays.scramble(np.arange(1, vocabulary.size + 1, dtype=np.uint64)).astype(np.uint32)
-    topic = np.minimum.reduceat(ranks[ids], bounds[:-1]).astype(np.int64)
-    return [arrays.binary_array(ids, bounds), pa.array(np.diff(bounds)), pa.array(topic)]
+    return [arrays.binary_array(ids, bounds), pa.array(np.diff(bounds))]
 
 
 def _document_frequencies(tokenized: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -120,65 +147,128 @@ def _count_terms(n_terms: int, id_type: np.dtype, batches: Batches) -> Batches:
     yield pa.record_batch({"term": term, "documents": documents[term]})
 
 
-def _with_shards(tokenized: DataFrame, topics: pa.Table, shard_tokens: int) -> DataFrame:
-    """Lay the topics end to end, scatter each one's documents over its stretch, and cut shards.
+def _widen_ids(id_type: np.dtype, batches: Batches) -> Batches:
+    for batch in batches:
+        for part in arrays.text_slices(batch["ids"], SLICE_BYTES):
+            ids, bounds = arrays.flat_values(batch["ids"][part], id_type)
+            wide = arrays.binary_array(ids.astype("<u4"), bounds)
+            yield batch[part].set_column(batch.schema.get_field_index("ids"), "ids", wide)
+
+
+def _index(
+    tokenized: DataFrame,
+    rows: np.ndarray,
+    lengths: np.ndarray,
+    id_type: np.dtype,
+    corpus: CorpusStatistics,
+    packing: Packing,
+) -> DataFrame:
+    """Number the documents in the order of `rows`, and cut that order into shards by size."""
+    shard = arrays.bounds_of(lengths + _DOCUMENT_LOAD)[:-1] // packing.shard_tokens
+    layout = pa.table({"row_no": rows, "document": np.arange(len(rows)), "shard": shard})
+
+    def build(members: pa.Table) -> pa.Table:
+        members = members.sort_by("document")
+        index = ShardIndex(*arrays.flat_values(members["tokens"].combine_chunks(), id_type), corpus)
+        parts = {"index": index, "queries": index.queries(packing.query_terms)}
+        pickled = {name: [pickle.dumps(part)] for name, part in parts.items()}
+        return pa.table({"first": members["document"][:1], **pickled})
+
+    numbered = tokenized.join(tokenized.sparkSession.createDataFrame(layout), "row_no")
+    by_shard = numbered.select("shard", "document", "tokens").groupBy("shard")
+    return by_shard.applyInArrow(build, "first long, index binary, queries binary")
 
-    There are no more topics than terms, which bounds their broadcast.
-    """
-    load = topics["tokens"].to_numpy() + _DOCUMENT_LOAD * topics["documents"].to_numpy()
-    layout = {"topic": topics["topic"], "before": arrays.bounds_of(load)[:-1], "load": load}
-    stretches = tokenized.sparkSession.createDataFrame(pa.table(layout))
-    salts = salt_counts(tokenized.groupBy("draw").count(), "draw", "count")
-    draw = F.xxhash64("draw", F.col("row_no") % salts)
-    shard = floor_div(F.col("before") + F.pmod(draw, F.col("load")), shard_tokens)
-    placed = tokenized.join(F.broadcast(stretches), "topic")
-    return placed.select(shard.alias("shard"), "doc_id", "draw", "tokens")
-
-
-def _pack_shard(
-    shard: pa.Table, id_type: np.dtype, corpus: CorpusStatistics, packing: Packing
-) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("draw", "ascending")])
-    ids, bounds = arrays.flat_values(shard["tokens"].combine_chunks(), id_type)
-    doc_tokens = np.diff(bounds)
-    pieces = _fill_sequences(ShardIndex(ids, bounds, corpus), doc_tokens.tolist(), packing)
-    document, start, length, score = (np.array(column) for column in zip(*pieces))
-    piece_bounds = arrays.bounds_of(length)
-    sequence, offset = np.divmod(piece_bounds[:-1], packing.sequence_tokens)
-    in_order, _ = arrays.flat_values(shard["tokens"].take(document[start == 0]).chunk(0), id_type)
-    return pa.table(
-        {
-            "doc_id": shard["doc_id"].take(document),
-            "start": start,
-            "length": length,
-            "ids": arrays.binary_array(in_order.astype("<u4"), piece_bounds),
-            "doc_tokens": doc_tokens[document],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
-            "offset": offset,
-            "score": pa.array(score, mask=offset == 0),
-        }
-    )
+
+class _Piece(NamedTuple):
+    document: int
+    start: int
+    length: int
+    score: float | None
+
+
+@dataclass
+class _Chain:
+    """A run of sequences, with the pieces of the one that is being filled."""
+
+    sequence_id: int
+    size: int
+    depth: int = _FIRST_DEPTH
+    filled: int = 0
+    pieces: list[_Piece] = field(default_factory=list)
+
+    def add(self, piece: _Piece) -> Iterator[tuple]:
+        """Append a piece, cut where it must be, and yield the places of the sequences it ends."""
+        document, start, left, score = piece
+        while left:
+            length = min(left, self.size - self.filled)
+            self.pieces.append(_Piece(document, start, length, score if self.filled else None))
+            start, left, self.filled = start + length, left - length, self.filled + length
+            if self.filled == self.size:
+                yield from self.close()
+
+    def take(self, most: int) -> _Piece:
+        """Remove the last piece, or the `most` last tokens of it."""
+        last = self.pieces.pop()
+        length = min(most, last.length)
+        if length < last.length:
+            self.pieces.append(last._replace(length=last.length - length))
+        self.filled -= length
+        return _Piece(last.document, last.start + last.length - length, length, None)
+
+    def close(self) -> Iterator[tuple]:
+        """Yield the `_PLACE` of each piece, and begin the next sequence."""
+        offset = 0
+        for document, start, length, score in self.pieces:
+            yield document, start, length, self.sequence_id, offset, score
+            offset += length
+        self.sequence_id, self.filled, self.pieces = self.sequence_id + 1, 0, []
 
 
 def _fill_sequences(
-    index: ShardIndex, lengths: list[int], packing: Packing
-) -> Iterator[tuple[int, int, int, float]]:
-    """The document, start, length and score of each piece, in the order of the sequences."""
+    shards: DataFrame, queries: np.ndarray, lengths: np.ndarray, packing: Packing
+) -> Iterator[tuple]:
+    """The `_PLACE` of each piece.
+
+    Chains choose in turn and skip what others have taken. One that uses up its list of neighbours
+    waits for the next search, so each choice is the best of all documents unused at that moment.
+    """
+    size = packing.sequence_tokens
+    # However many sequences a long document fills, it needs only one search.
+    n_chains = -(-int(np.minimum(lengths, size).sum()) // (size * _CHAIN_SEARCHES))
+    chains = [_Chain(n << 32, size) for n in range(n_chains)]
     used = np.zeros(len(lengths), bool)
-    room, seed, scores = packing.sequence_tokens, None, None
-    for _ in lengths:
-        if seed is None:
-            document, score = int(used.argmin()), 0.0
-        else:
-            if scores is None:
-                scores = np.where(used, -1, index.scores(seed, packing.query_terms))
-            document = int(scores.argmax())
-            score, scores[document] = scores[document], -1
-        used[document], start = True, 0
-        while start < lengths[document]:
-            length = min(room, lengths[document] - start)
-            yield document, start, length, score
-            seed = document if seed is None else seed
-            start, room = start + length, room - length
-            if not room:
-                room, seed, scores = packing.sequence_tokens, None, None
+    seeds = (document for document in range(len(lengths)) if not used[document])
+    while True:
+        for chain in chains:
+            while not chain.pieces and (seed := next(seeds, None)) is not None:
+                used[seed] = True
+                yield from chain.add(_Piece(seed, 0, int(lengths[seed]), None))
+        if used.all():
+            break
+        asked = queries[[chain.pieces[0].document for chain in chains]]
+        found = best_unused(shards, asked, np.array([chain.depth for chain in chains]), used)
+        for chain, (documents, scores) in zip(chains, found, strict=True):
+            sequence_id, needed = chain.sequence_id, len(documents)
+            for rank in np.flatnonzero(~used[documents]).tolist():
+                document = int(documents[rank])
+                used[document] = True
+                yield from chain.add(_Piece(document, 0, int(lengths[document]), scores[rank]))
+                if chain.sequence_id != sequence_id:
+                    needed = rank
+                    break
+            chain.depth = max(_FIRST_DEPTH, 4 * needed)
+    yield from _join_unfinished(chains)
+
+
+def _join_unfinished(chains: list[_Chain]) -> Iterator[tuple]:
+    """Fill the fullest of the unfinished sequences from the emptiest."""
+    waiting = deque(sorted((c for c in chains if c.pieces), key=lambda chain: -chain.filled))
+    while len(waiting) > 1:
+        fullest, emptiest = waiting[0], waiting[-1]
+        yield from fullest.add(emptiest.take(fullest.size - fullest.filled))
+        if not fullest.pieces:
+            waiting.popleft()
+        if not emptiest.pieces:
+            waiting.pop()
+    for chain in waiting:
+        yield from chain.close()

@@ -67,6 +67,27 @@ def test_documents_on_one_subject_share_a_sequence(spark, vocabulary):
     assert placed == {(0, 0), (1, 1), (2, 2)}
 
 
+def test_neighbours_are_the_best_unused_ones_of_all_shards(spark, vocabulary):
+    words = "cat dog horse cow red green blue yellow one two three four".split()
+    texts = [" ".join(random.Random(n).choices(words, k=1 + n % 4)) for n in range(70)]
+    docs = table(spark, list(enumerate(texts)))
+    pieces = pack_documents(docs, vocabulary, Packing(sequence_tokens=80, shard_tokens=600))
+    placed = values(pieces, "sequence_id", "offset", "doc_id", "score")
+
+    ids, bounds = vocabulary.encode(pa.array(texts))
+    terms = [term for document in plain_ids(vocabulary, texts) for term in set(document)]
+    corpus = CorpusStatistics.of(np.bincount(terms, minlength=vocabulary.size), 70, len(ids))
+    whole, unused = ShardIndex(ids, bounds, corpus), set(range(70))
+    for _, offset, document, score in placed:
+        if offset == 0:
+            scores = whole.scores(document, query_terms=25)
+        else:
+            assert document == min(unused, key=lambda other: (-scores[other], other))
+            assert score == pytest.approx(scores[document])
+        unused.discard(document)
+    assert not unused
+
+
 @pytest.mark.parametrize("extra, length, padding", [([], 8, 0), ([(2, None)], 9, 2039)])
 def test_repeated_rows_are_all_packed_and_padded(spark, vocabulary, extra, length, padding):
     docs = table(spark, [(1, "cat"), (1, "cat"), (1, "dog"), (None, "cat"), *extra])
