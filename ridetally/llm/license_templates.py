@@ -80,16 +80,66 @@ _GRANTS = (
         "This is free and unencumbered software released into the public domain.",
     ),
 )
+# What follows those sentences in the full texts.
+_MIT_TERMS = (
+    ", including without limitation the rights to use, copy, modify, merge, publish, distribute, "
+    "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software "
+    "is furnished to do so, subject to the following conditions: The above copyright notice and "
+    "this permission notice shall be included in all copies or substantial portions of the "
+    "Software."
+)
+_MIT_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+    "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+    "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE "
+    "FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+    "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER "
+    "DEALINGS IN THE SOFTWARE."
+)
+_ISC_DISCLAIMER = (
+    'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS '
+    "SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL "
+    "THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY "
+    "DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+    "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE "
+    "OR PERFORMANCE OF THIS SOFTWARE."
+)
+_BSD_NOTICES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce "
+    "the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the organization."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
+)
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS '
+    "OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF "
+    "MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE "
+    "COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF "
+    "SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) "
+    "HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR "
+    "TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, "
+    "EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
 
 
 def standard_templates() -> tuple[Template, ...]:
-    """Short notices, SPDX tags and standard headers of the common software and content licenses."""
+    """Notices, SPDX tags and headers of common licenses, and the full MIT, ISC and BSD texts."""
     commons = [
         (f"CC-{short}-{number}", kind, f"CC {short} {number}", f"Creative Commons {full} {number}")
         for short, full, kind in _COMMONS
         for number in ("3.0", "4.0")
     ]
-    templates = list(_GRANTS)
+    templates = [*_GRANTS, *_full_texts()]
     for license_, category, *names in (*_NAMES, *commons):
         tag = f"SPDX-License-Identifier: {license_}"
         templates.append(Template(license_, category, tag, tag))
@@ -104,3 +154,22 @@ def standard_templates() -> tuple[Template, ...]:
         text = f"you can redistribute it and/or modify it under the terms of the {anchor}"
         templates.append(Template(license_, "copyleft", anchor, f"{text} of the License"))
     return tuple(templates)
+
+
+def _full_texts() -> list[Template]:
+    """Each license with its disclaimer and, where there is more than the grant, without it."""
+    grants = {grant.license: grant for grant in _GRANTS}
+    four_clauses = f" {_BSD_NOTICES} 3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}"
+    sequels = (
+        ("MIT", grants["MIT"], _MIT_TERMS, _MIT_DISCLAIMER),
+        ("ISC", grants["ISC"], "", _ISC_DISCLAIMER),
+        ("BSD-2-Clause", grants["BSD"], f" {_BSD_NOTICES}", _BSD_DISCLAIMER),
+        ("BSD-3-Clause", grants["BSD"], f" {_BSD_NOTICES} 3. {_BSD_ENDORSEMENT}", _BSD_DISCLAIMER),
+        ("BSD-4-Clause", grants["BSD"], four_clauses, _BSD_DISCLAIMER),
+    )
+    return [
+        grant._replace(license=license_, text=grant.text + rest)
+        for license_, grant, terms, disclaimer in sequels
+        for rest in (f"{terms} {disclaimer}", terms)
+        if rest
+    ]

@@ -3,12 +3,15 @@
 Text around a cue word is a candidate block. It is compressed once by itself and once with each
 template as a raw zstandard dictionary: a template that the block quotes makes it smaller. Templates
 are tried in the order of their savings, and confirmed by comparing their words with the block's.
+A template too long for such a block gets its own, from its anchor to where the quotation ends.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -36,6 +39,8 @@ NOTICES = (
 )
 
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
+# So many of a template's words in a row are a quotation rather than chance.
+_QUOTED_RUN = 6
 
 
 class Notice(NamedTuple):
@@ -83,13 +88,20 @@ class Scanner:
         self.conditional = {
             template: _compressor(_spelled(words)) for template, words in self.wordings.items()
         }
+        self.short = [template for template in templates if len(template.text) <= CONTEXT_CHARS]
+        self.long = defaultdict(list)
+        for template in templates:
+            if template not in self.short:
+                self.long[tuple(_words(template.anchor))].append(template)
 
     def notices(self, text: str) -> list[Notice]:
-        """All notices in a text. Where two overlap, the template that saved more wins."""
+        """All notices in a text. A long template wins an overlap, else the one that saved more."""
         found, claimed = [], bytearray(len(text))
-        for start, stop in self._blocks(text):
+        blocks = [(start, stop, _words(text[start:stop])) for start, stop in self._blocks(text)]
+        if any(_spelled(anchor) in _spelled(words) for *_, words in blocks for anchor in self.long):
+            found += self._long_notices(text, claimed)
+        for start, stop, words in blocks:
             spans = [word.span() for word in _WORD.finditer(text, start, stop)]
-            words = _words(text[start:stop])
             for saved, template in self.ranking(words):
                 for first, last, *wording in self._quotations(template, words):
                     begin, end = spans[first][0], spans[last][1]
@@ -98,13 +110,15 @@ class Scanner:
                         found.append(Notice(*template[:2], begin, end, saved, *wording))
         return sorted(found, key=lambda notice: notice.start)
 
-    def ranking(self, words: list[str]) -> list[tuple[int, Template]]:
-        """The templates that save `MIN_SAVING` of their own length on a block, best first."""
+    def ranking(
+        self, words: list[str], templates: Sequence[Template] = ()
+    ) -> list[tuple[int, Template]]:
+        """The given or else short templates that save `MIN_SAVING` of their length, best first."""
         block = _spelled(words)
         alone = len(self.plain.compress(block))
         savings = (
-            (alone - len(compressor.compress(block)), template)
-            for template, compressor in self.conditional.items()
+            (alone - len(self.conditional[template].compress(block)), template)
+            for template in templates or self.short
         )
         winners = [pair for pair in savings if pair[0] >= MIN_SAVING * len(pair[1].text)]
         return sorted(winners, key=lambda pair: -pair[0])
@@ -127,14 +141,36 @@ class Scanner:
         for position in _occurrences(anchor, words):
             offset = max(position - lead - slack, 0)
             nearby = words[offset : position - lead + len(wording) + slack]
-            runs = SequenceMatcher(None, wording, nearby, autojunk=False).get_matching_blocks()
-            matched = {run.a + n: run.b + n for run in runs for n in range(run.size)}
-            similarity, quoted = len(matched) / len(wording), set(matched.values())
-            if similarity >= MIN_SIMILARITY:
-                first, last = min(quoted), max(quoted)
-                missing = [word for n, word in enumerate(wording) if n not in matched]
-                added = [nearby[n] for n in range(first, last) if n not in quoted]
-                yield offset + first, offset + last, similarity, missing, added
+            matched = _matches(wording, nearby)
+            if len(matched) / len(wording) >= MIN_SIMILARITY:
+                first, last = min(matched.values()), max(matched.values())
+                yield offset + first, offset + last, *_differences(wording, nearby, matched)
+
+    def _long_notices(self, text: str, claimed: bytearray) -> Iterator[Notice]:
+        """At each anchor, the long template with the most words quoted less words missing.
+
+        Only quoted words are claimed, so a notice inside an added clause is still found.
+        """
+        words, spans = _words(text), [word.span() for word in _WORD.finditer(text)]
+        anchors = sorted((n, own) for own in self.long for n in _occurrences(list(own), words))
+        for (position, anchor), (limit, _) in pairwise([*anchors, (len(words), ())]):
+            fits = []
+            for template in self.long[anchor]:
+                wording = self.wordings[template]
+                offset = max(position - 2 * next(_occurrences(list(anchor), wording)), 0)
+                block = _quoting_part(wording, words[offset:limit])
+                for saved, _ in self.ranking(block, [template]):
+                    matched = _matches(wording, block)
+                    if len(matched) / len(wording) >= MIN_SIMILARITY:
+                        quoted = [spans[offset + n] for n in matched.values()]
+                        changes = _differences(wording, block, matched)
+                        notice = Notice(*template[:2], quoted[0][0], quoted[-1][1], saved, *changes)
+                        fits.append((len(matched) - len(notice.missing_words), notice, quoted))
+            if fits:
+                _, notice, quoted = max(fits, key=lambda fit: fit[0])
+                for begin, end in quoted:
+                    claimed[begin:end] = b"\1" * (end - begin)
+                yield notice
 
 
 _scanner = lru_cache(maxsize=1)(Scanner)
@@ -162,6 +198,28 @@ def _occurrences(phrase: list[str], words: list[str]) -> Iterator[int]:
     return (n for n in starts if words[n : n + len(phrase)] == phrase)
 
 
+def _quoting_part(wording: list[str], words: list[str]) -> list[str]:
+    """The words up to the last run quoted from a wording, and enough after it for the rest."""
+    runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
+    ends = [(run.a + run.size, run.b + run.size) for run in runs if run.size >= _QUOTED_RUN]
+    covered, stop = max(ends, default=(0, 0))
+    return words[: stop + len(wording) - covered + 2 + len(wording) // 5]
+
+
+def _matches(wording: list[str], words: list[str]) -> dict[int, int]:
+    """For each quoted word of a wording, in order, where it stands among the words."""
+    runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
+    return {run.a + n: run.b + n for run in runs for n in range(run.size)}
+
+
+def _differences(wording: list[str], words: list[str], matched: dict[int, int]) -> tuple:
+    """The similarity of a quotation, and its missing and added words."""
+    quoted = set(matched.values())
+    missing = [word for n, word in enumerate(wording) if n not in matched]
+    added = [words[n] for n in range(min(quoted), max(quoted)) if n not in quoted]
+    return len(matched) / len(wording), missing, added
+
+
 def _compressor(template: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = template and zstandard.ZstdCompressionDict(template, zstandard.DICT_TYPE_RAWCONTENT)
     # This mode leaves unmatched bytes as they are, so a saving is close to the length quoted.

@@ -13,6 +13,42 @@ SENTENCES = {
     "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
     "All rights reserved.": "All-rights-reserved",
 }
+MIT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction,
+including without limitation the rights to use, copy, modify, merge, publish, distribute,
+sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this
+permission notice shall be included in all copies or substantial portions of the Software. {} THE
+SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+BSD = """
+Redistribution and use in source and binary forms, with or without modification, are permitted
+provided that the following conditions are met: 1. Redistributions of source code must retain the
+above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions
+in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+{} THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the organization.
+"""
+ENDORSEMENT = """
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+or promote products derived from this software without specific prior written permission.
+"""
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +79,28 @@ def test_changes_of_wording_are_listed(scanner):
     assert (notice.license, notice.start, notice.stop) == ("MIT", 5, len(text) - 3)
 
 
+@pytest.mark.parametrize("more_words", [0, 2000])
+def test_a_clause_added_deep_in_a_full_text_is_listed(scanner, more_words):
+    # A clause that was made up for this test.
+    clause = f"Commercial use is forbidden {prose(1, more_words)}"
+    altered, verbatim = scanner.notices(MIT.format(clause) + MIT.format(""))
+    assert (altered.license, altered.missing_words) == ("MIT", [])
+    assert (altered.added_words, verbatim.added_words) == (clause.lower().split(), [])
+
+
+def test_a_notice_inside_a_full_text_is_found_too(scanner):
+    # A license that was altered for this test.
+    notices = scanner.notices(MIT.format("All rights reserved."))
+    assert [notice.license for notice in notices] == ["MIT", "All-rights-reserved"]
+
+
+def test_full_bsd_texts_are_told_apart_by_their_clauses(scanner):
+    clauses = ["", f"3. {ENDORSEMENT}", f"3. {ADVERTISING} 4. {ENDORSEMENT}"]
+    notices = scanner.notices("".join(BSD.format(more) for more in clauses))
+    found = [(notice.license, notice.similarity, notice.added_words) for notice in notices]
+    assert found == [(f"BSD-{n}-Clause", 1.0, []) for n in (2, 3, 4)]
+
+
 def test_talk_of_licenses_is_no_notice(scanner):
     assert scanner.notices("Drivers licensed under the old law ask what a MIT License is.") == []
 
