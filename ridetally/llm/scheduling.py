@@ -3,7 +3,7 @@
 The result is the schedule that one machine would make. A block that stays unserved when its range
 of slots starts with an empty queue also does when others are waiting. Of all other blocks that wait
 in a range, the most urgent are served, as many as it has slots. So a trial of each range by itself
-and one pass over the ranges tell in which range a block is served, and each is then scheduled alone.
+and one pass over the ranges tell in which range a block is served. Each is then scheduled alone.
 """
 
 import math

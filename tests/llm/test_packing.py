@@ -112,3 +112,13 @@ def test_index_scores_agree_with_the_formula():
 
     expected = [sum(weight(term, other) for term in set(documents[9])) for other in documents]
     assert index.scores(9, query_terms=25) == pytest.approx(expected)
+
+
+def test_chains_that_compete_for_copies_place_each_token_once(spark, vocabulary):
+    docs = table(spark, [(n, "cat dog horse cow") for n in range(700)])
+    pieces = pack_documents(docs, vocabulary, Packing(sequence_tokens=8, shard_tokens=9000))
+    rows = pieces.collect()
+    tokens = sorted((row.doc_id, row.start + n) for row in rows for n in range(row.length))
+    assert tokens == [(document, n) for document in range(700) for n in range(5)]
+    cells = {(row.sequence_id, row.offset + n) for row in rows for n in range(row.length)}
+    assert sorted(Counter(sequence for sequence, _ in cells).values()) == [4] + [8] * 437
