@@ -9,6 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 6
+FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The partitions that a shuffle has before Spark merges the small ones."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    return int(spark.conf.get(FIRST_PARTITIONS, None) or usual)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

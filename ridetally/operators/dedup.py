@@ -1,7 +1,7 @@
 """Keeping one row per key, chosen by an explicit order rather than by chance.
 
-Both forms drop repeats inside each task before the shuffle, so an hour that was sent a billion
-times reaches its reducer as one row per task.
+Repeats are thinned out before the shuffle, so an hour that was sent a billion times does not flood
+its reducer.
 """
 
 from collections.abc import Sequence
@@ -12,18 +12,31 @@ from pyspark.sql import functions as F
 from ridetally.operators.ranking import Order, first_rows
 from ridetally.schemas import HOUR_KEY
 
+# One row in this many is probed, and an hour with this many probed rows counts as a flood.
+_PROBED_ONE_IN, _FLOOD_PROBES = 1024, 16
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """The first row of each key in the given order. Nulls in the key are equal."""
     return first_rows(rows, key, order, 1).drop("position")
 
 
-def first_reports(feed: DataFrame) -> DataFrame:
+def first_reports(
+    feed: DataFrame, together: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """The row with the lowest `row_no` for each station hour, whatever its repeats hold.
 
     `row_no` is unique, so every column can be picked on its own. That needs no sort, and lets
     Spark prune the columns a query does not use all the way down to the scan.
+
+    It also sends `row_no` along once per column and scatters the hours. So a job that keeps many
+    columns names those whose rows its next step needs `together`; they must follow from the station
+    hour. Whole rows then cross one shuffle, into `tasks` if given, which serves both steps.
     """
+    if together:
+        rows = _without_floods(feed)
+        dealt = rows.repartition(tasks, *together) if tasks else rows.repartition(*together)
+        return keep_first(dealt, list(dict.fromkeys([*together, *HOUR_KEY])), ["row_no"])
     picked = [
         F.expr(f"min_by(`{name}`, row_no) AS `{name}`")
         for name in feed.columns
@@ -31,3 +44,16 @@ def first_reports(feed: DataFrame) -> DataFrame:
     ]
     firsts = feed.groupBy(*HOUR_KEY).agg(F.min("row_no").alias("row_no"), *picked)
     return firsts.selectExpr(*(f"`{name}`" for name in feed.columns))
+
+
+def _without_floods(feed: DataFrame) -> DataFrame:
+    """Drop the rows of much-repeated hours that follow a probed row, and so cannot be first."""
+    floods = (
+        feed.where(F.xxhash64("row_no") % _PROBED_ONE_IN == 0)
+        .groupBy(*(F.col(name).alias(f"_flood_{name}") for name in HOUR_KEY))
+        .agg(F.min("row_no").alias("_earliest"), F.count("*").alias("_probes"))
+        .where(F.col("_probes") >= _FLOOD_PROBES)
+    )
+    same_hour = [F.col(name).eqNullSafe(F.col(f"_flood_{name}")) for name in HOUR_KEY]
+    later = F.col("row_no") > F.col("_earliest")
+    return feed.join(F.broadcast(floods), [*same_hour, later], "left_anti")

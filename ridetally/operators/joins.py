@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,24 @@ def join_nulls_equal(
     renamed = {name: f"_right_{name}" for name in on}
     condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def without_keys(
+    rows: DataFrame, keys: DataFrame, period: Column, broadcast: bool = False
+) -> DataFrame:
+    """The rows that match no row of `keys` in all of its columns; null matches null.
+
+    Keys are listed per value of their first column and `period`, which must follow from the key.
+    That keeps a broadcast small, and a shuffle leaves a station's month together and in order.
+    """
+    owner, *others = keys.columns
+    rest = F.struct(*others or [owner])
+    listed = keys.groupBy(F.col(owner).alias("_owner"), period.alias("_period")).agg(
+        F.collect_list(rest).alias("_listed")
+    )
+    matches = [
+        F.col(owner).eqNullSafe(F.col("_owner")),
+        period == F.col("_period"),
+        F.array_contains("_listed", rest),
+    ]
+    return rows.join(F.broadcast(listed) if broadcast else listed, matches, "left_anti")

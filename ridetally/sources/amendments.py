@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridetally.operators.dedup import keep_first
-from ridetally.operators.joins import join_nulls_equal
+from ridetally.operators.joins import without_keys
 from ridetally.schemas import BOOLEAN, LONG, fields, schema_of
+from ridetally.sources import storage
 from ridetally.sources.tables import Layout, PartitionedTable
 
 # Amendments may outgrow their table by this much before a stream folds them in.
 TOLERATED_BYTES = 64 << 20
+# Up to this size, the keys of amendments are sent to the table's rows, which then need no shuffle.
+BROADCAST_BYTES = 64 << 20
 
 
 class AmendableTable(PartitionedTable):
@@ -43,7 +46,8 @@ class AmendableTable(PartitionedTable):
         if not amended:
             return stored
         key, changes = self.layout.key, self.amendments.read(amended)
-        untouched = join_nulls_equal(stored, changes.select(*key), key, "left_anti")
+        few = sum(map(self._amended_bytes, amended)) <= BROADCAST_BYTES
+        untouched = without_keys(stored, changes.select(*key), self.layout.period(), few)
         latest = keep_first(changes, key, [F.desc("version")]).where("NOT removed")
         return untouched.unionByName(latest.drop("version", "removed"))
 
@@ -86,6 +90,22 @@ class AmendableTable(PartitionedTable):
         if excess > 0 and excess > self.size_in_bytes():
             self.compact()
 
+    def in_portions(self, periods: Collection[int]) -> list[list[int]]:
+        """Split periods into runs with few enough amendments to be read without a shuffle."""
+        portions, room = [], -1
+        amended = self.amendments.periods()
+        for period in sorted(periods):
+            size = self._amended_bytes(period) if period in amended else 0
+            if size > room:
+                portions.append([])
+                room = BROADCAST_BYTES
+            portions[-1].append(period)
+            room -= size
+        return portions
+
+    def _amended_bytes(self, period: int) -> int:
+        return storage.size_in_bytes(self.spark, self.amendments.folder_of(period))
+
     def _last_version(self) -> int:
         if not self.is_amended():
             return 0

@@ -1,6 +1,7 @@
 """Upkeep of a stored table: fewer and larger files that hold the current rows and nothing else."""
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -14,7 +15,7 @@ FILE_BYTES = 256 << 20
 
 
 class CompactionError(RuntimeError):
-    """The compacted rows differ from the table's, so the table was left as it was."""
+    """The compacted rows differ from the table's, so their periods were left as they were."""
 
 
 class Footprint(NamedTuple):
@@ -43,7 +44,7 @@ def compact_files(table: AmendableTable, file_bytes: int = FILE_BYTES) -> set[in
 
     Large files are not split, so no period gains files. A period is left alone if it has neither
     amendments nor surplus files, or has not changed since it was compacted to this size. The new
-    rows are staged and compared with the table before any file is replaced, and `table.read()`
+    rows are staged and compared with the table before their files are replaced, and `table.read()`
     gives the same rows at every step, also after a crash.
     """
     if file_bytes < 1:
@@ -58,8 +59,9 @@ def compact_files(table: AmendableTable, file_bytes: int = FILE_BYTES) -> set[in
             files[period] = needed
     if not files:
         return set()
-    rows = table.read(files)
-    table.rewrite(set(files), rows, files, check=lambda staged: _require_same(staged, rows))
+    for portion in table.in_portions(files):
+        rows, own = table.read(portion), {period: files[period] for period in portion}
+        table.rewrite(set(portion), rows, own, check=partial(_require_same, current=rows))
     if amended:
         table.amendments.clear()
     for period in files:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridetally.operators.dedup import first_reports
 from ridetally.operators.features import enrich
 from ridetally.sources.inputs import RENTALS
+from ridetally.sources.periods import PERIOD, SHARE, month_of, with_share
 
 
 def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,3 +15,14 @@ def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     and hour reach the scan.
     """
     return enrich(first_reports(RENTALS.read(spark, data_dir)))
+
+
+def load_hourly_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of `load_hourly`, laid out for a table that is stored by month."""
+    return enrich(first_reports_by_month(RENTALS.read(spark, data_dir)))
+
+
+def first_reports_by_month(feed: DataFrame) -> DataFrame:
+    """Each hour's first row with its `period`, in the task and the order in which to store it."""
+    placed = with_share(feed.withColumn(PERIOD, month_of()), "station_id")
+    return first_reports(placed, together=(PERIOD, SHARE)).drop(SHARE)

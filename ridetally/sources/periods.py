@@ -10,9 +10,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridetally.execution import shuffle_tasks
 from ridetally.functions.dates import Years, in_years
 
 PERIOD = "period"
+# Which of its period's files a row goes to.
+SHARE = "_share"
 NO_PERIOD = 0
 PLAUSIBLE_YEARS = Years(1990, 2099)
 
@@ -58,12 +61,15 @@ def periods_named(folder_names: Iterable[str]) -> set[int]:
 def clustered(rows: DataFrame, spread_by: str) -> DataFrame:
     """Shuffle rows so that writing them by `period` gives few, evenly sized files.
 
-    A period is spread by a column over more tasks the larger the cluster is. Spark then splits what
-    is still too large and merges what is too small.
+    Spark splits a share that is still too large and merges those that are too small.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64(spread_by), F.lit(max(1, tasks // _USUAL_PERIODS)))
-    return rows.withColumn("_share", share).hint("rebalance", PERIOD, "_share").drop("_share")
+    return with_share(rows, spread_by).hint("rebalance", PERIOD, SHARE).drop(SHARE)
+
+
+def with_share(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add `SHARE`, which spreads a period by a column over more tasks the more a shuffle has."""
+    shares = max(1, shuffle_tasks(rows.sparkSession) // _USUAL_PERIODS)
+    return rows.withColumn(SHARE, F.pmod(F.xxhash64(spread_by), F.lit(shares)))
 
 
 def dealt_into(rows: DataFrame, files: Mapping[int, int], spread_by: str) -> DataFrame:

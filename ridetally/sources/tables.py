@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ridetally.execution import configured
 from ridetally.sources import storage
 from ridetally.sources.periods import (
     NO_PERIOD,
@@ -19,6 +20,9 @@ from ridetally.sources.periods import (
     periods_named,
 )
 
+# A task that holds a single period need not sort it, which Spark skips only with this setting.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 def parquet_writer(rows: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
     """A writer whose compression and manner of overwriting do not depend on the session."""
@@ -61,7 +65,8 @@ class Layout:
 class PartitionedTable:
     """A table with one folder per period, so that a change rewrites only the periods it touches.
 
-    It expects one writer at a time.
+    It expects one writer at a time. Rows that bring their `period` are taken to be in the right
+    tasks already, and are written without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, folder: str, layout: Layout):
@@ -137,7 +142,9 @@ class PartitionedTable:
             for name in storage.list_names(self.spark, self.folder_of(period), limit=1)
         }
         writer = parquet_writer(self._arranged(rows, files))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, partitionBy=PERIOD)
+        writer.option("partitionOverwriteMode", "dynamic")
+        with configured(self.spark, _UNSORTED_WRITE if files else {}):
+            writer.parquet(self.path, partitionBy=PERIOD)
         # Spark only replaces periods for which it has rows; the others still hold their old files.
         for period, old_file in old_files.items():
             if storage.exists(self.spark, old_file):
@@ -203,18 +210,21 @@ class PartitionedTable:
             nothing = read_table(self.spark, self.layout.schema)
             parquet_writer(nothing, "append").parquet(self.folder_of(NO_PERIOD))
 
-    def _given(self, rows: DataFrame) -> DataFrame:
-        """The table's columns other than the derived ones."""
+    def _given(self, rows: DataFrame, *also: str) -> DataFrame:
+        """The table's columns other than the derived ones, and `also` some more."""
         schema = self.layout.schema
         absent = set(self.layout.optional) - set(rows.columns)
         filled = rows.withColumns({n: F.lit(None).cast(schema[n].dataType) for n in absent})
-        return filled.selectExpr(*(n for n in schema.names if n not in self.layout.derived))
+        return filled.selectExpr(*(n for n in schema.names if n not in self.layout.derived), *also)
 
     def _arranged(self, rows: DataFrame, files: Mapping[int, int] | None = None) -> DataFrame:
         """Complete rows with their period, in the tasks and the order in which to write them."""
-        rows = self._given(rows).withColumn(PERIOD, self.layout.period())
-        spread_by = self.layout.key[0]
-        rows = dealt_into(rows, files, spread_by) if files else clustered(rows, spread_by)
+        if PERIOD in rows.columns and not files:
+            rows = self._given(rows, PERIOD)
+        else:
+            rows = self._given(rows).withColumn(PERIOD, self.layout.period())
+            spread_by = self.layout.key[0]
+            rows = dealt_into(rows, files, spread_by) if files else clustered(rows, spread_by)
         if self.layout.derive:
-            rows = self.layout.derive(rows.sortWithinPartitions(PERIOD))
+            rows = self.layout.derive(rows if files else rows.sortWithinPartitions(PERIOD))
         return rows.selectExpr(*self.layout.schema.names, PERIOD)
