@@ -14,7 +14,8 @@ from ridetally.operators.summaries import daily_totals, pooled_days, pooled_week
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.reports import profiles, rankings, shares, statistics
 from ridetally.schemas import COUNTS, ORIGINS, STATION
-from ridetally.sources.feed import load_hourly
+from ridetally.sources.feed import load_hourly, load_hourly_by_month
+from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.storage import new_folder, scratch_folder
 from ridetally.sources.tables import PartitionedTable, write_table
 
@@ -34,10 +35,11 @@ def table_shape(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return reduce(DataFrame.unionByName, map(shape_of, warehouse.tables.values()))
 
 
+@sized_to_feed
 def exploration_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the three tables, write the full report on them and return each station's headlines."""
     out_dir = out_dir or new_folder(spark, "exploration")
-    Warehouse(spark, out_dir).load(load_hourly(spark, data_dir))
+    Warehouse(spark, out_dir).load(load_hourly_by_month(spark, data_dir))
     return explore(spark, out_dir)
 
 

@@ -1,10 +1,12 @@
 """How often jobs move the rows of the feed, which decides what they cost on large data."""
 
+import re
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from ridetally.catalog import jobs
 from ridetally.execution import configured, shuffle_tasks
 from ridetally.operators.dedup import first_reports, keep_first
 from ridetally.operators.joins import without_keys
@@ -65,3 +67,35 @@ def test_many_amendments_are_compacted_in_portions_that_need_no_shuffled_join(sp
         plans = [plan_of(call.args[1]) for call in rewrite.call_args_list]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, True]
     assert values(table.read(), "row_no", "cnt") == [(1, 11), (2, 11)]
+
+
+class Reached(BaseException):
+    """Ends a job at the step of interest, past any retries."""
+
+
+def shuffles_of(rows) -> list[str]:
+    """The first column of each shuffle, apart from that of the search for flooded hours."""
+    plan = re.sub(r"min\(row_no#\d+L\), count\(1\).*\n.*Exchange.*", "", plan_of(rows))
+    return re.findall(r"Exchange hashpartitioning\((\w+)", plan)
+
+
+def shuffles_before_the_first_monthly_write(name: str, spark, data_dir: str) -> list[str]:
+    def stop_at_months(rows, mode="overwrite"):
+        if PERIOD in rows.columns:
+            raise Reached(shuffles_of(rows))
+        return rows.write.mode(mode)
+
+    with patch("ridetally.sources.tables.parquet_writer", stop_at_months):
+        with pytest.raises(Reached) as reached:
+            jobs()[name](spark, data_dir)
+    return reached.value.args[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "exploration_report",
+    ],
+)
+def test_the_feed_is_shuffled_once_on_its_way_to_the_hourly_table(spark, awkward_dir, name):
+    assert shuffles_before_the_first_monthly_write(name, spark, awkward_dir) == [PERIOD]
