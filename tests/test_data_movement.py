@@ -3,6 +3,7 @@
 import re
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +18,8 @@ from ridetally.sources.compaction import compact_files
 from ridetally.sources.feed import load_hourly, load_hourly_by_month
 from ridetally.sources.periods import PERIOD, month_of
 from ridetally.sources.sizing import PARTITION_BYTES, bounded_tasks
-from tests.support import assert_same_rows, feed, frame, hour, values
+from ridetally.streaming.refresh import IncrementalRefresh
+from tests.support import as_arrow, assert_same_rows, feed, frame, hour, values
 
 
 def plan_of(rows) -> str:
@@ -99,3 +101,12 @@ def shuffles_before_the_first_monthly_write(name: str, spark, data_dir: str) ->
 )
 def test_the_feed_is_shuffled_once_on_its_way_to_the_hourly_table(spark, awkward_dir, name):
     assert shuffles_before_the_first_monthly_write(name, spark, awkward_dir) == [PERIOD]
+
+
+def test_a_stream_sizes_the_tasks_of_its_batches_to_the_inbox(spark, tmp_path, out_dir):
+    pq.write_to_dataset(as_arrow(feed(hour())), tmp_path / "inbox")
+    job, tasks = IncrementalRefresh(spark, out_dir), []
+    job.apply = lambda changes: tasks.append(shuffle_tasks(changes.rows.sparkSession))
+    with patch("ridetally.sources.sizing.PARTITION_BYTES", 100):
+        job.catch_up(str(tmp_path / "inbox"))
+    assert tasks[0] > shuffle_tasks(spark)
