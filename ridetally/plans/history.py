@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from ridetally import schemas
 from ridetally.execution import run_together
 from ridetally.operators.corrections import PRECEDENCE, names_an_hour, unusable_corrections
-from ridetally.operators.dedup import first_reports
 from ridetally.plans.warehouse import HOURLY
 from ridetally.schemas import HOUR_KEY, SOURCE
+from ridetally.sources.feed import first_reports_by_month
 from ridetally.sources.inputs import CORRECTIONS, RENTALS
+from ridetally.sources.periods import PERIOD, SHARE, month_of, with_share
+from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.storage import new_folder
 from ridetally.sources.tables import PartitionedTable, write_table
 
 HISTORY = replace(HOURLY, name="hourly_history", schema=schemas.HISTORY, key=(*HOUR_KEY, "version"))
 
 
+@sized_to_feed
 def hourly_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -28,7 +31,7 @@ def hourly_version_history(
     """
     out_dir = out_dir or new_folder(spark, "history")
     corrections = CORRECTIONS.read(spark, data_dir)
-    versions = number_versions(first_reports(RENTALS.read(spark, data_dir)), corrections)
+    versions = number_versions(first_reports_by_month(RENTALS.read(spark, data_dir)), corrections)
     unusable = unusable_corrections(corrections)
     history, _ = run_together(
         spark,
@@ -44,17 +47,20 @@ def number_versions(hourly: DataFrame, corrections: DataFrame) -> DataFrame:
 
     A version holds from `valid_from` until just before `valid_to`; null leaves that end open. A
     withdrawal is a version without content. Copies of a correction are dropped before the shuffle,
-    and rows that name no hour have no history.
+    and rows that name no hour have no history. Versions come with their `period`, ready to store.
     """
     content = [name for name in SOURCE.names if name not in HOUR_KEY]
     later = corrections.distinct().withColumns(
         {name: F.when(~F.col("withdrawn"), F.col(name)) for name in content}
     )
-    in_effect = Window.partitionBy(*HOUR_KEY).orderBy(*map(F.asc_nulls_first, PRECEDENCE))
+    hour = Window.partitionBy(PERIOD, SHARE, *HOUR_KEY)
+    in_effect = hour.orderBy(*map(F.asc_nulls_first, PRECEDENCE))
+    reported = hourly.withColumn("withdrawn", F.lit(False))
     return (
-        hourly.withColumn("withdrawn", F.lit(False))
-        .unionByName(later, allowMissingColumns=True)
+        with_share(reported.unionByName(later, allowMissingColumns=True), "station_id")
         .where(names_an_hour())
+        .withColumn(PERIOD, month_of())
+        .repartition(PERIOD, SHARE)
         .withColumns(
             {
                 "version": F.row_number().over(in_effect),

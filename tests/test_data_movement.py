@@ -111,3 +111,8 @@ def test_a_stream_sizes_the_tasks_of_its_batches_to_the_inbox(spark, tmp_path, o
     with patch("ridetally.sources.sizing.PARTITION_BYTES", 100):
         job.catch_up(str(tmp_path / "inbox"))
     assert tasks[0] > shuffle_tasks(spark)
+
+
+def test_versions_are_numbered_in_the_tasks_that_write_them(spark, awkward_dir):
+    shuffles = shuffles_before_the_first_monthly_write("hourly_version_history", spark, awkward_dir)
+    assert shuffles[:2] == [PERIOD, PERIOD] and len(shuffles) == 3
