@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ridetally.functions.aggregates import total
 from ridetally.operators.dedup import keep_first
 from ridetally.operators.features import enrich
+from ridetally.operators.joins import without_keys
 from ridetally.operators.summaries import dated
 from ridetally.schemas import HOUR_KEY
 
@@ -32,7 +33,8 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 def corrected(hourly: DataFrame, latest: DataFrame) -> DataFrame:
     """The hourly rows as they are once `latest` is applied."""
-    untouched = hourly.join(latest, list(HOUR_KEY), "left_anti")
+    hours = latest.where(F.isnotnull("station_id") & names_an_hour()).select(*HOUR_KEY)
+    untouched = without_keys(hourly, hours, F.trunc("dteday", "month"))
     replacements = enrich(latest.where("NOT withdrawn"))
     return untouched.unionByName(replacements, allowMissingColumns=True).select(*hourly.columns)
 
