@@ -14,7 +14,7 @@ from ridetally.operators.summaries import daily_totals, pooled_days, pooled_week
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.reports import profiles, rankings, shares, statistics
 from ridetally.schemas import COUNTS, ORIGINS, STATION
-from ridetally.sources.feed import load_hourly, load_hourly_by_month
+from ridetally.sources.feed import load_hourly_by_month
 from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.storage import new_folder, scratch_folder
 from ridetally.sources.tables import PartitionedTable, write_table
@@ -28,10 +28,11 @@ _BREAKDOWNS = {
 _CELLS = Grain("n_rows", "n_counts")
 
 
+@sized_to_feed
 def table_shape(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the three tables and catalogue them: rows, number of columns and each column's name."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "table-shape"))
-    warehouse.load(load_hourly(spark, data_dir))
+    warehouse.load(load_hourly_by_month(spark, data_dir))
     return reduce(DataFrame.unionByName, map(shape_of, warehouse.tables.values()))
 
 
