@@ -17,7 +17,7 @@ from ridetally.operators.corrections import (
 from ridetally.plans.warehouse import AMENDED_HOURLY, Warehouse
 from ridetally.schemas import HOUR_KEY
 from ridetally.sources.amendments import AmendableTable
-from ridetally.sources.feed import load_hourly, load_hourly_by_month
+from ridetally.sources.feed import load_hourly_by_month
 from ridetally.sources.inputs import CORRECTIONS
 from ridetally.sources.periods import months_in
 from ridetally.sources.sizing import sized_to_feed
@@ -25,10 +25,11 @@ from ridetally.sources.storage import new_folder
 from ridetally.sources.tables import write_table
 
 
+@sized_to_feed
 def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the hourly table from the feed, correct it in place and return its main columns."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "corrections"), AMENDED_HOURLY)
-    warehouse.hourly.overwrite(load_hourly(spark, data_dir))
+    warehouse.hourly.overwrite(load_hourly_by_month(spark, data_dir))
     correct_hours(warehouse, CORRECTIONS.read(spark, data_dir))
     return warehouse.hourly.read().select(
         *HOUR_KEY,
