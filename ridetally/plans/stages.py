@@ -14,8 +14,9 @@ from ridetally.operators.features import with_physical_units
 from ridetally.operators.summaries import summarise_city_hours, summarise_days, summarise_weeks
 from ridetally.plans.warehouse import Warehouse
 from ridetally.schemas import HOUR_KEY, MEASURES
-from ridetally.sources.feed import load_hourly
+from ridetally.sources.feed import load_hourly, load_hourly_by_month
 from ridetally.sources.inputs import RENTALS
+from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.storage import new_folder
 from ridetally.sources.tables import write_table
 
@@ -48,10 +49,11 @@ def clean_and_denormalize(
     return cleaned
 
 
+@sized_to_feed
 def hourly_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the hourly table: each hour's first row with units, flags, labels, year and week."""
     warehouse = Warehouse(spark, out_dir or new_folder(spark, "hourly-features"))
-    return warehouse.hourly.overwrite(load_hourly(spark, data_dir))
+    return warehouse.hourly.overwrite(load_hourly_by_month(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
