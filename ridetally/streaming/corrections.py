@@ -13,8 +13,9 @@ from ridetally.plans.corrections import merge_corrections
 from ridetally.plans.warehouse import AMENDED_HOURLY, DAILY
 from ridetally.schemas import DATE, LONG, fields, schema_of
 from ridetally.sources.amendments import AmendableTable
-from ridetally.sources.feed import load_hourly
+from ridetally.sources.feed import load_hourly_by_month
 from ridetally.sources.inputs import CORRECTIONS
+from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.tables import Layout
 from ridetally.streaming.winners import Changes, WinnerStream
 
@@ -30,13 +31,14 @@ DAILY_TOTALS = Layout(
 )
 
 
+@sized_to_feed
 def stream_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, progress_dir: str | None = None
 ) -> DataFrame:
     """Store the hourly table from the feed, stream the corrections into it; return daily totals."""
     job = CorrectionStream(spark, out_dir, progress_dir)
     if not job.has_started():
-        job.hourly.overwrite(load_hourly(spark, data_dir))
+        job.hourly.overwrite(load_hourly_by_month(spark, data_dir))
     return job.run(data_dir)
 
 

@@ -106,6 +106,7 @@ def shuffles_before_the_first_monthly_write(name: str, spark, data_dir: str) ->
         "full_refresh",
         "filter_by_flag",
         "network_report",
+        "stream_corrections",
     ],
 )
 def test_the_feed_is_shuffled_once_on_its_way_to_the_hourly_table(spark, awkward_dir, name):
