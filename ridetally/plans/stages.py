@@ -13,7 +13,7 @@ from ridetally.operators.dedup import first_reports
 from ridetally.operators.features import with_physical_units
 from ridetally.operators.summaries import summarise_city_hours, summarise_days, summarise_weeks
 from ridetally.plans.warehouse import Warehouse
-from ridetally.schemas import HOUR_KEY, MEASURES
+from ridetally.schemas import HOUR_KEY, MEASURES, STATION
 from ridetally.sources.feed import load_hourly, load_hourly_by_month
 from ridetally.sources.inputs import RENTALS
 from ridetally.sources.sizing import sized_to_feed
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 EXTRACT_COLUMNS = ("row_no", *HOUR_KEY, *MEASURES, "cnt")
 
 
+@sized_to_feed
 def clean_and_denormalize(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -36,12 +37,13 @@ def clean_and_denormalize(
     out_dir = out_dir or new_folder(spark, "cleaning")
     feed = RENTALS.read(spark, data_dir).drop("received_at")
     report = write_table(_cleaning_report(feed), f"{out_dir}/cleaning_report")
-    failed = report.where("null_code").select("station_id", F.lit("null_code").alias("reason"))
-    passed = first_reports(feed).join(failed, "station_id", "left_anti").select(*feed.columns)
-    cleaned, _, (duplicates,) = run_together(
+    reasons = report.where("null_code").select("station_id", F.lit("null_code").alias("reason"))
+    failed = write_table(reasons, f"{out_dir}/failed_stations")
+    firsts = first_reports(feed, together=STATION)
+    passed = firsts.join(failed, "station_id", "left_anti").select(*feed.columns)
+    cleaned, (duplicates,) = run_together(
         spark,
         lambda: write_table(with_physical_units(passed), f"{out_dir}/cleaned"),
-        lambda: write_table(failed, f"{out_dir}/failed_stations"),
         report.agg(total("duplicates_removed")).first,
     )
     level = logging.WARNING if duplicates else logging.INFO

@@ -125,3 +125,15 @@ def test_a_stream_sizes_the_tasks_of_its_batches_to_the_inbox(spark, tmp_path, o
 def test_versions_are_numbered_in_the_tasks_that_write_them(spark, awkward_dir):
     shuffles = shuffles_before_the_first_monthly_write("hourly_version_history", spark, awkward_dir)
     assert shuffles[:2] == [PERIOD, PERIOD] and len(shuffles) == 3
+
+
+def arguments_at(step: str, name: str, spark, data_dir: str) -> tuple:
+    with patch(f"ridetally.{step}", side_effect=Reached) as stopped, pytest.raises(Reached):
+        jobs()[name](spark, data_dir)
+    return stopped.call_args.args
+
+
+def test_cleaning_does_not_shuffle_a_row_number_for_every_column(spark, awkward_dir):
+    step = "plans.stages.with_physical_units"
+    (passed,) = arguments_at(step, "clean_and_denormalize", spark, awkward_dir)
+    assert "min_by" not in plan_of(passed) and shuffles_of(passed) == ["station_id"]
