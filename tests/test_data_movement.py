@@ -19,7 +19,17 @@ from ridetally.sources.feed import load_hourly, load_hourly_by_month
 from ridetally.sources.periods import PERIOD, month_of
 from ridetally.sources.sizing import PARTITION_BYTES, bounded_tasks
 from ridetally.streaming.refresh import IncrementalRefresh
-from tests.support import as_arrow, assert_same_rows, feed, frame, hour, values
+from tests.support import (
+    as_arrow,
+    assert_same_rows,
+    csv_text,
+    feed,
+    frame,
+    hour,
+    upload,
+    values,
+    write_inputs,
+)
 
 
 def plan_of(rows) -> str:
@@ -137,3 +147,10 @@ def test_cleaning_does_not_shuffle_a_row_number_for_every_column(spark, awkward_
     step = "plans.stages.with_physical_units"
     (passed,) = arguments_at(step, "clean_and_denormalize", spark, awkward_dir)
     assert "min_by" not in plan_of(passed) and shuffles_of(passed) == ["station_id"]
+
+
+def test_only_uploaded_hours_of_the_feed_reach_the_comparison(spark, tmp_path):
+    rentals, uploads = feed(hour(hr=9), hour(), hour()), [upload(1, csv_text(hour()))]
+    data_dir = write_inputs(tmp_path, rentals=rentals, uploads=uploads)
+    _, fed = arguments_at("plans.uploads.compare_channels", "upload_agreement", spark, data_dir)
+    assert values(fed, "row_no") == [(2,)]
