@@ -16,8 +16,9 @@ from ridetally.schemas import HOUR_KEY, STATION
 from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.compaction import compact_files
 from ridetally.sources.feed import load_hourly, load_hourly_by_month
-from ridetally.sources.periods import PERIOD, month_of
+from ridetally.sources.periods import PERIOD, clustered, month_of
 from ridetally.sources.sizing import PARTITION_BYTES, bounded_tasks
+from ridetally.streaming.hourly import HourlyTable
 from ridetally.streaming.refresh import IncrementalRefresh
 from tests.support import (
     as_arrow,
@@ -154,3 +155,17 @@ def test_only_uploaded_hours_of_the_feed_reach_the_comparison(spark, tmp_path):
     data_dir = write_inputs(tmp_path, rentals=rentals, uploads=uploads)
     _, fed = arguments_at("plans.uploads.compare_channels", "upload_agreement", spark, data_dir)
     assert values(fed, "row_no") == [(2,)]
+
+
+def test_a_large_batch_is_stored_without_another_shuffle(spark, tmp_path, out_dir):
+    job, rows = HourlyTable(spark, out_dir), feed(hour(), hour(None), hour(), hour("2011-07-01"))
+    with (
+        patch("ridetally.streaming.winners.BULK_FILE_BYTES", 0),
+        patch("ridetally.sources.tables.clustered", wraps=clustered) as shuffled,
+    ):
+        for batch in (rows[:2], rows[2:]):
+            pq.write_to_dataset(as_arrow(batch), tmp_path / "inbox")
+            job.catch_up(str(tmp_path / "inbox"))
+    assert all("reason" in call.args[0].columns for call in shuffled.call_args_list)
+    assert values(job.result(), "row_no") == [(1,), (2,), (4,)]
+    assert job.hourly.periods() == {0, 201106, 201107}
