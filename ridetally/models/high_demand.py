@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from ridetally.models.evaluation import report_error
 from ridetally.models.hourly_demand import DemandModel, build_examples, linear_predictor
 from ridetally.operators.reshape import named
+from ridetally.schemas import STATION
 from ridetally.sources.feed import load_hourly
+from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.storage import new_folder, scratch_folder
 from ridetally.sources.tables import write_table
 
@@ -25,13 +27,15 @@ HIGH = 2
 STEPS = {"margin": 0.05, "size": 0.25}
 
 
+@sized_to_feed
 def high_demand_classifier(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Train on each station's earlier days, store the classifier and score the latest fifth."""
     out_dir = out_dir or new_folder(spark, "high-demand")
     with scratch_folder(spark, "examples") as scratch:
-        examples = write_table(build_examples(load_hourly(spark, data_dir)), scratch)
+        hourly = load_hourly(spark, data_dir, together=STATION)
+        examples = write_table(build_examples(hourly), scratch)
         labelled = examples.withColumn("is_high", F.col("cnt") > HIGH * F.col("station_mean"))
         training = labelled.where("NOT held_out")
         classifier = HighDemandClassifier.train(training, f"{out_dir}/model")

@@ -17,8 +17,9 @@ from ridetally.execution import run_together
 from ridetally.functions.codes import is_known
 from ridetally.models.evaluation import hold_out_latest, report_error
 from ridetally.operators.reshape import named
-from ridetally.schemas import HOUR_KEY
+from ridetally.schemas import HOUR_KEY, STATION
 from ridetally.sources.feed import load_hourly
+from ridetally.sources.sizing import sized_to_feed
 from ridetally.sources.storage import new_folder, scratch_folder
 from ridetally.sources.tables import write_table
 
@@ -31,13 +32,15 @@ TYPICAL_READINGS = {"temp": 0.5, "hum": 0.6, "windspeed": 0.2}
 CONDITIONS = ("weathersit", *TYPICAL_READINGS)
 
 
+@sized_to_feed
 def hourly_demand_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Train on each station's earlier days, store the model and predict the latest fifth."""
     out_dir = out_dir or new_folder(spark, "hourly-model")
     with scratch_folder(spark, "examples") as scratch:
-        examples = write_table(build_examples(load_hourly(spark, data_dir)), scratch)
+        hourly = load_hourly(spark, data_dir, together=STATION)
+        examples = write_table(build_examples(hourly), scratch)
         DemandModel.train(examples.where("NOT held_out")).save(f"{out_dir}/model")
         model = DemandModel.load(spark, f"{out_dir}/model")
         scored = model.predict(examples.where("held_out"))

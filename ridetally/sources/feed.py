@@ -1,5 +1,7 @@
 """The raw feed as most jobs want it: one enriched row per station hour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridetally.operators.dedup import first_reports
@@ -8,13 +10,15 @@ from ridetally.sources.inputs import RENTALS
 from ridetally.sources.periods import PERIOD, SHARE, month_of, with_share
 
 
-def load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_hourly(
+    spark: SparkSession, data_dir: str, together: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
     """The first row of every station hour, with all derived columns. Nothing is rejected.
 
     This is only a plan: a query pays for the columns it uses, and its filters on station, date
-    and hour reach the scan.
+    and hour reach the scan. `together` and `tasks` are those of `first_reports`.
     """
-    return enrich(first_reports(RENTALS.read(spark, data_dir)))
+    return enrich(first_reports(RENTALS.read(spark, data_dir), together, tasks))
 
 
 def load_hourly_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridetally.catalog import jobs
 from ridetally.execution import configured, shuffle_tasks
+from ridetally.models.hourly_demand import build_examples
 from ridetally.operators.dedup import first_reports, keep_first
 from ridetally.operators.joins import without_keys
 from ridetally.plans.warehouse import HOURLY
@@ -169,3 +170,9 @@ def test_a_large_batch_is_stored_without_another_shuffle(spark, tmp_path, out_di
     assert all("reason" in call.args[0].columns for call in shuffled.call_args_list)
     assert values(job.result(), "row_no") == [(1,), (2,), (4,)]
     assert job.hourly.periods() == {0, 201106, 201107}
+
+
+def test_one_shuffle_serves_deduplication_and_the_training_examples(spark, awkward_dir):
+    step = "models.high_demand.build_examples"
+    (hourly,) = arguments_at(step, "high_demand_classifier", spark, awkward_dir)
+    assert shuffles_of(build_examples(hourly)) == ["station_id"]
