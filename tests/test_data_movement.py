@@ -12,16 +12,19 @@ from ridetally.execution import configured, shuffle_tasks
 from ridetally.models.hourly_demand import build_examples
 from ridetally.operators.dedup import first_reports, keep_first
 from ridetally.operators.joins import without_keys
+from ridetally.plans.uploads import refresh_from_files
 from ridetally.plans.warehouse import HOURLY
 from ridetally.schemas import HOUR_KEY, STATION
 from ridetally.sources.amendments import AmendableTable
 from ridetally.sources.compaction import compact_files
+from ridetally.sources.csv_files import read_whole_files
 from ridetally.sources.feed import load_hourly, load_hourly_by_month
 from ridetally.sources.periods import PERIOD, clustered, month_of
 from ridetally.sources.sizing import PARTITION_BYTES, bounded_tasks
 from ridetally.streaming.hourly import HourlyTable
 from ridetally.streaming.refresh import IncrementalRefresh
 from tests.support import (
+    HEADER,
     as_arrow,
     assert_same_rows,
     csv_text,
@@ -176,3 +179,17 @@ def test_one_shuffle_serves_deduplication_and_the_training_examples(spark, awkwa
     step = "models.high_demand.build_examples"
     (hourly,) = arguments_at(step, "high_demand_classifier", spark, awkward_dir)
     assert shuffles_of(build_examples(hourly)) == ["station_id"]
+
+
+def test_small_csv_files_share_few_tasks(spark, tmp_path, out_dir):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(64 * cores):
+        (tmp_path / f"{number}.csv").write_text(HEADER)
+
+    def count_tasks(*_):
+        raise Reached(read_whole_files(spark, str(tmp_path)).rdd.getNumPartitions())
+
+    with patch("ridetally.plans.uploads.checked_delivery", count_tasks):
+        with pytest.raises(Reached) as reached:
+            refresh_from_files(spark, str(tmp_path), out_dir)
+    assert reached.value.args[0] <= cores
