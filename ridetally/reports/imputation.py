@@ -3,16 +3,16 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridetally.functions.codes import is_known
 from ridetally.functions.dates import hour_number
-from ridetally.operators.joins import join_nulls_equal
-from ridetally.operators.quantiles import count_values, quantile, rank_values
 from ridetally.operators.reshape import as_rows
 from ridetally.schemas import MEASURES
 from ridetally.sources.feed import load_hourly
+from ridetally.sources.inputs import RENTALS
+from ridetally.sources.sizing import tasks_for
 
 # A station's series is completed in stretches of this many days, so no task holds all of it.
 _STRETCH_DAYS = 64
@@ -26,7 +26,8 @@ def hourly_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed value for every missing weather reading, from the city's other stations."""
-    return propose_readings(load_hourly(spark, data_dir))
+    tasks = tasks_for(spark, RENTALS.path(data_dir))
+    return propose_readings(load_hourly(spark, data_dir, ("dteday", "hr"), tasks))
 
 
 def complete_days(hourly: DataFrame, max_span_hours: int = 12) -> DataFrame:
@@ -76,39 +77,30 @@ def complete_days(hourly: DataFrame, max_span_hours: int = 12) -> DataFrame:
 
 
 def propose_readings(hourly: DataFrame) -> DataFrame:
-    """For each missing reading, the exact median of those sent in its city for the same hour."""
-    group = [*_CITY_HOUR, "measure"]
-    # Donors merge into counts per value, while each missing reading keeps a row of its own.
-    owner = {name: F.when(F.isnull("value"), F.col(name)) for name in ("row_no", "station_id")}
-    counts = count_values(_incomplete_readings(hourly).withColumns(owner), [*group, *owner])
-    missing, donors = counts.where("occurrences = 0"), counts.where("occurrences > 0").drop(*owner)
-    medians = (
-        rank_values(donors, group)
-        .groupBy(*group)
-        .agg(F.max("n").alias("n"), quantile(0.5).alias("median"))
-    )
-    timed = F.isnotnull("dteday") & F.isnotnull("hr")
-    return join_nulls_equal(missing, medians, group, "left").select(
-        "row_no",
-        "measure",
-        "station_id",
-        F.zeroifnull(F.when(timed, F.col("n"))).alias("n_donors"),
-        F.when(timed, F.col("median")).alias("filled_value"),
-    )
-
+    """For each missing reading, the exact median of those sent in its city for the same hour.
 
-def _incomplete_readings(hourly: DataFrame) -> DataFrame:
-    """One row per hourly row and measure, if some row of that city and hour lacks the measure."""
-    first_lacking = (
-        hourly.where(reduce(or_, map(F.isnull, MEASURES)))
-        .groupBy(*_CITY_HOUR)
-        .agg(*(F.min(F.when(F.isnull(m), F.col("row_no"))).alias(f"lacks_{m}") for m in MEASURES))
-    )
-    readings = as_rows(
-        {"measure": m, "value": F.col(m), "needed": F.isnotnull(f"lacks_{m}")} for m in MEASURES
+    A city's hour has one row per station at most, so its values fit in a task.
+    """
+    city_hour = Window.partitionBy(*_CITY_HOUR)
+    timed = F.isnotnull("dteday") & F.isnotnull("hr")
+    donors = {
+        f"{kind}_{measure}": figure(F.when(timed, F.col(measure))).over(city_hour)
+        for measure in MEASURES
+        for kind, figure in (("n", F.count), ("median", F.median))
+    }
+    proposals = as_rows(
+        {
+            "measure": measure,
+            "missing": F.isnull(measure),
+            "n_donors": F.col(f"n_{measure}"),
+            "filled_value": F.col(f"median_{measure}"),
+        }
+        for measure in MEASURES
     )
     return (
-        join_nulls_equal(hourly, first_lacking, _CITY_HOUR)
-        .select("row_no", "station_id", *_CITY_HOUR, readings)
-        .where("needed")
+        hourly.withColumns(donors)
+        .where(reduce(or_, map(F.isnull, MEASURES)))
+        .select("row_no", "station_id", proposals)
+        .where("missing")
+        .select("row_no", "measure", "station_id", "n_donors", "filled_value")
     )

@@ -193,3 +193,7 @@ def test_small_csv_files_share_few_tasks(spark, tmp_path, out_dir):
         with pytest.raises(Reached) as reached:
             refresh_from_files(spark, str(tmp_path), out_dir)
     assert reached.value.args[0] <= cores
+
+
+def test_one_shuffle_serves_deduplication_and_the_medians(spark, awkward_dir):
+    assert shuffles_of(jobs()["fill_missing_readings"](spark, awkward_dir)) == ["dteday"]
