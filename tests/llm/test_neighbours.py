@@ -1,10 +1,13 @@
 import pickle
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from ridetally.llm import neighbours
+from ridetally.llm import arrays, neighbours
 from ridetally.llm.bm25 import CorpusStatistics, ShardIndex
 from ridetally.llm.runtime import map_batches
 
@@ -26,3 +29,49 @@ def test_the_hits_sent_for_a_query_do_not_grow_with_the_shards(spark):
         ((documents, _),) = neighbours.best_unused(shards, query, np.array([1]), used)
     assert documents.tolist() == [1]
     assert sent == [cores]
+
+
+def indexed(documents: list, n_terms: int, shard_size: int) -> tuple[ShardIndex, pa.Table]:
+    """One index of all documents, and the same in shards, the last shard first."""
+    frequencies = np.bincount([t for terms in documents for t in set(terms)], minlength=n_terms)
+    corpus = CorpusStatistics.of(frequencies, len(documents), sum(map(len, documents)))
+
+    def index(part: list) -> ShardIndex:
+        bounds = arrays.bounds_of([len(terms) for terms in part])
+        return ShardIndex(np.concatenate(part).astype(np.uint16), bounds, corpus)
+
+    firsts = list(range(0, len(documents), shard_size))[::-1]
+    shards = [pickle.dumps(index(documents[first : first + shard_size])) for first in firsts]
+    return index(documents), pa.table({"first": firsts, "index": shards})
+
+
+def test_hits_equal_those_of_scoring_every_pair(spark):
+    draw = np.random.default_rng(0)
+    documents = [draw.integers(0, 60, 1 + n % 40) for n in range(800)]
+    documents += [[1, 2, 3]] * 300 + [[60], [61], [60, 62]]
+    whole, shards = indexed(documents, 63, 150)
+    seeds, depths = [5, 39, 39, 400, 900, 1100, 1101, 7], np.array([1, 16, 90, 16, 16, 9, 4, 5000])
+    used = draw.random(len(documents)) < 0.3
+    queries, unused = whole.queries(25)[seeds], np.flatnonzero(~used)
+    found = neighbours.best_unused(spark.createDataFrame(shards), queries, depths, used)
+    for seed, depth, (hits, scores) in zip(seeds, depths, found, strict=True):
+        every = whole.scores(seed, 25)
+        best = unused[np.argsort(-every[unused], kind="stable")[:depth]]
+        assert (hits.tolist(), scores.tolist()) == (best.tolist(), every[best].tolist())
+
+
+@pytest.mark.parametrize("held_bytes, held_ties", [(32 << 20, 1 << 18), (1, 0)])
+def test_few_pairs_need_an_exact_score_however_little_a_task_holds(held_bytes, held_ties):
+    draw = np.random.default_rng(1)
+    whole, shards = indexed([draw.integers(0, 200, 30 + n % 50) for n in range(4000)], 200, 1100)
+    request = (whole.queries(25)[:10], np.full(10, 16), np.packbits(np.zeros(4000, bool)))
+    scoring = patch.object(
+        ShardIndex, "pair_scores", autospec=True, side_effect=ShardIndex.pair_scores
+    )
+    limits = {"_HELD_BYTES": held_bytes, "_HELD_TIES": held_ties, "_BUCKET_HITS": 50}
+    with patch.multiple(neighbours, **limits), scoring as scored:
+        sent = list(neighbours._search(SimpleNamespace(value=request), shards.to_batches()))
+    _, documents, _ = neighbours._unpacked(pa.Table.from_batches(sent))
+    best = [np.argsort(-whole.scores(seed, 25), kind="stable")[:16] for seed in range(10)]
+    assert documents.tolist() == np.concatenate(best).tolist()
+    assert sum(len(call.args[2]) for call in scored.call_args_list) < 1000

@@ -2,6 +2,7 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +12,9 @@ from tokenizers import Tokenizer
 from ridetally.llm import arrays
 from ridetally.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
 from ridetally.llm.packing import Packing, assemble_sequences, pack_documents
+from ridetally.llm.runtime import store
 from ridetally.llm.tokens import Vocabulary
-from tests.llm.support import prose, table, with_clashes
+from tests.llm.support import physical_plan, prose, table, with_clashes
 from tests.support import values
 
 
@@ -122,3 +124,13 @@ def test_chains_that_compete_for_copies_place_each_token_once(spark, vocabulary)
     assert tokens == [(document, n) for document in range(700) for n in range(5)]
     cells = {(row.sequence_id, row.offset + n) for row in rows for n in range(row.length)}
     assert sorted(Counter(sequence for sequence, _ in cells).values()) == [4] + [8] * 437
+
+
+def test_tokens_reach_their_shards_in_one_shuffle_whatever_their_ids(spark, vocabulary, capsys):
+    ids = [None, 3, -(2**63), 3, None, 2**63 - 1, 0, 3]
+    docs = table(spark, [(doc_id, prose(n, 5)) for n, doc_id in enumerate(ids)] * 2)
+    with patch("ridetally.llm.packing.store", wraps=store) as stored:
+        pieces = pack_documents(docs, vocabulary, Packing(shard_tokens=200)).collect()
+    assert Counter(pieces) == Counter(pack_documents(docs, vocabulary).collect())
+    (index,) = (call.args[0] for call in stored.call_args_list if call.args[1] == "index")
+    assert physical_plan(index, capsys).count("Exchange") == 1
