@@ -12,6 +12,7 @@ from ridetally.execution import configured, shuffle_tasks
 from ridetally.models.hourly_demand import build_examples
 from ridetally.operators.dedup import first_reports, keep_first
 from ridetally.operators.joins import without_keys
+from ridetally.operators.validation import station_verdicts
 from ridetally.plans.uploads import refresh_from_files
 from ridetally.plans.warehouse import HOURLY
 from ridetally.schemas import HOUR_KEY, STATION
@@ -128,6 +129,14 @@ def test_the_feed_is_shuffled_once_on_its_way_to_the_hourly_table(spark, awkward
     assert shuffles_before_the_first_monthly_write(name, spark, awkward_dir) == [PERIOD]
 
 
+def test_verdicts_do_not_scatter_the_hours_or_days_of_a_station(spark):
+    rows = feed(hour(), hour(season=None), hour(hr=9), hour(None), hour("2011-07-01"))
+    verdicts = station_verdicts(frame(spark, rows))
+    counts = ("raw_records", "duplicates_removed", "full_records", "daily_records")
+    assert not re.search(r"hashpartitioning\(station_id#\d+L, dteday", plan_of(verdicts))
+    assert values(verdicts, "status", *counts) == [("success", 5, 1, 4, 2)]
+
+
 def test_a_stream_sizes_the_tasks_of_its_batches_to_the_inbox(spark, tmp_path, out_dir):
     pq.write_to_dataset(as_arrow(feed(hour())), tmp_path / "inbox")
     job, tasks = IncrementalRefresh(spark, out_dir), []
