@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ridetally.llm import arrays, neighbours
+from ridetally.llm import arrays, estimates, neighbours
 from ridetally.llm.bm25 import CorpusStatistics, ShardIndex
 from ridetally.llm.runtime import map_batches
 
@@ -75,3 +75,30 @@ def test_few_pairs_need_an_exact_score_however_little_a_task_holds(held_bytes, h
     best = [np.argsort(-whole.scores(seed, 25), kind="stable")[:16] for seed in range(10)]
     assert documents.tolist() == np.concatenate(best).tolist()
     assert sum(len(call.args[2]) for call in scored.call_args_list) < 1000
+
+
+@pytest.mark.parametrize("query_terms", [1, 25, 40])
+def test_queries_pass_over_unlike_documents_and_lose_no_hit(query_terms):
+    draw = np.random.default_rng(2)
+    subjects = [50 * (n % 4) + np.append([0] * 9, draw.integers(0, 50, 30)) for n in range(12_000)]
+    documents = [np.append(terms, draw.integers(200, 205, 2)) for terms in subjects]
+    # A near copy of the first seed that is filed under another subject.
+    documents.append(np.append(documents[0], [50] * 15))
+    whole, shards = indexed(documents, 205, 1100)
+    used = np.zeros(len(documents), bool)
+    request = (whole.queries(query_terms)[:8], np.full(8, 16), np.packbits(used))
+    with patch.object(estimates, "_sums", wraps=estimates._sums) as summed:
+        sent = list(neighbours._search(SimpleNamespace(value=request), shards.to_batches()))
+    _, found, _ = neighbours._unpacked(pa.Table.from_batches(sent))
+    best = [np.argsort(-whole.scores(seed, query_terms), kind="stable")[:16] for seed in range(8)]
+    assert found.tolist() == np.concatenate(best).tolist()
+    pairs = sum(call.args[0].shape[1] * call.args[1].shape[1] for call in summed.call_args_list)
+    assert pairs < 0.6 * 8 * len(documents)
+
+
+def test_hits_are_ranked_by_the_last_bit_of_their_scores_and_then_by_document():
+    draw = np.random.default_rng(3)
+    query, document = draw.integers(0, 7, 5000, np.int32), draw.permutation(5000) << 20
+    score = draw.choice([1e-12, 0.5, 3.0, 170.0], 5000) * (1 + draw.integers(0, 3, 5000) * 2.0**-52)
+    _, ranked, _ = neighbours._best((query, document, score), np.full(7, 5000))
+    assert ranked.tolist() == document[np.lexsort((document, -score, query))].tolist()

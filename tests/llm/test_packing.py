@@ -10,7 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from ridetally.llm import arrays
-from ridetally.llm.bm25 import K1, B, CorpusStatistics, ShardIndex
+from ridetally.llm.bm25 import K1, POSTINGS, B, CorpusStatistics, ShardIndex, posting_columns
+from ridetally.llm.neighbours import best_unused
 from ridetally.llm.packing import Packing, assemble_sequences, pack_documents
 from ridetally.llm.runtime import store
 from ridetally.llm.tokens import Vocabulary
@@ -134,3 +135,39 @@ def test_tokens_reach_their_shards_in_one_shuffle_whatever_their_ids(spark, voca
     assert Counter(pieces) == Counter(pack_documents(docs, vocabulary).collect())
     (index,) = (call.args[0] for call in stored.call_args_list if call.args[1] == "index")
     assert physical_plan(index, capsys).count("Exchange") == 1
+
+
+def test_searches_read_less_of_the_index_as_it_is_used_up(spark, vocabulary):
+    words, read = prose(0, 60).split(), []
+    docs = table(spark, [(n, " ".join(random.Random(n).sample(words, 30))) for n in range(60)])
+
+    def measured(shards, *request):
+        read.append(shards.selectExpr("sum(length(index))").first()[0])
+        return best_unused(shards, *request)
+
+    with patch("ridetally.llm.packing.best_unused", measured):
+        pieces = pack_documents(docs, vocabulary, Packing(512, shard_tokens=4000)).collect()
+    assert read[-1] < 0.75 * read[0]
+    assert Counter(pieces) == Counter(pack_documents(docs, vocabulary, Packing(512)).collect())
+
+
+def test_the_index_is_built_without_reading_the_tokens_again(spark, vocabulary, capsys):
+    with patch("ridetally.llm.packing.store", wraps=store) as stored:
+        pack_documents(table(spark, [(1, "cat dog")]), vocabulary)
+    (index,) = (call.args[0] for call in stored.call_args_list if call.args[1] == "index")
+    assert "tokens#" not in physical_plan(index, capsys)
+
+
+def test_counts_beyond_a_byte_are_exact_in_stored_and_thinned_postings():
+    counts = np.array([254, 255, 1, 256, 70_000, 300])
+    ids = np.concatenate([[0] * count + [1] for count in counts]).astype(np.uint16)
+    corpus = CorpusStatistics.of(np.array([6, 6]), 6, len(ids))
+    stored = pa.table(posting_columns(ids, arrays.bounds_of(counts + 1), 2), POSTINGS)
+    index = ShardIndex.of_postings(stored, ids.dtype, corpus)
+    damping = K1 * (1 - B + B * (counts + 1) / corpus.mean_length)
+    expected = corpus.idf[0] * counts * (K1 + 1) / (counts + damping)
+    for wanted in (counts > 0, counts != 255, counts > 256):
+        index.retain(wanted)
+        documents = np.flatnonzero(wanted)
+        scores = index.pair_scores(np.array([[0]]), np.zeros_like(documents), documents)
+        assert scores.tolist() == expected[wanted].tolist()

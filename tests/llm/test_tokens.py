@@ -49,3 +49,18 @@ def test_an_added_token_is_found_inside_a_simple_word():
     tokenizer.add_tokens(["iddenq"])
     extended = replace(vocabulary, definition=tokenizer.to_str(), size=vocabulary.size + 1)
     assert_ids_are_the_tokenizers(extended, ["Bikes riddenquickly."])
+
+
+def test_a_word_is_encoded_once_whatever_its_capitals_and_closing_marks():
+    encoder = tokens._Encoder
+    with patch.object(encoder, "_learn", autospec=True, side_effect=encoder._learn) as learned:
+        assert_ids_are_the_tokenizers(Vocabulary.load(), ["Été, été. ÉTÉ"], ["(été) été)* Été"])
+    words = [word for call in learned.call_args_list for word in call.args[1].to_pylist()]
+    assert words == ["été", "(été)"]
+
+
+def test_every_latin_character_keeps_its_ids_anywhere_in_a_word():
+    shapes = ["{0}", "{0}{0}", "{0}ab", "Ab{0}", "a{0}b.", "ab{0}!", "ab<{0}", "É{0}s"]
+    texts = [shape.format(chr(code)) for code in range(0x370) for shape in shapes]
+    special = ["a<|endoftext|>", "<|ENDOFTEXT|>", "a<| endoftext|>"]
+    assert_ids_are_the_tokenizers(Vocabulary.load(), texts, special)
