@@ -92,7 +92,7 @@ def test_queries_pass_over_unlike_documents_and_lose_no_hit(query_terms):
     _, found, _ = neighbours._unpacked(pa.Table.from_batches(sent))
     best = [np.argsort(-whole.scores(seed, query_terms), kind="stable")[:16] for seed in range(8)]
     assert found.tolist() == np.concatenate(best).tolist()
-    pairs = sum(call.args[0].shape[1] * call.args[1].shape[1] for call in summed.call_args_list)
+    pairs = sum(call.args[0].shape[1] * len(call.args[1]) for call in summed.call_args_list)
     assert pairs < 0.6 * 8 * len(documents)
 
 
